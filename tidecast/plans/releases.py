@@ -1,0 +1,68 @@
+"""Putting the champions that runs have trained into service, next to imported bundles."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidecast.models.boosting import BoostedTrees
+from tidecast.models.scoring import Scorer, bundle_scorer
+from tidecast.operators.features import FEATURES
+from tidecast.plans.training import bundle_folder, tree_candidates
+from tidecast.settings import TrainingSettings
+from tidecast.sources.runs import Run
+from tidecast.sources.workspace import Workspace
+
+_ENTRY_SCHEMA = "bundle_id bigint, series_id bigint, saved_at timestamp_ntz, kind string, version bigint"
+
+
+class Releases:
+    """The published champions of all runs, in three tables however many runs there were."""
+
+    def __init__(self, workspace: Workspace):
+        folder = workspace.folder("releases")
+        self._entries = folder.table("entries", _ENTRY_SCHEMA)
+        self._members = folder.table("members")
+        self._forests = folder.table("forests")
+
+    def publish(self, run: Run, champions: DataFrame, settings: TrainingSettings) -> None:
+        """Serve a run's champions from their ``trained_at`` on. Publishing again does nothing."""
+
+        def global_id(*parts: Column | str) -> Column:
+            return F.xxhash64(F.lit(run.run_id), *parts)
+
+        trees = tree_candidates(settings)
+        for name in trees:
+            model, label = BoostedTrees.load(bundle_folder(run, name)), f"{run.run_id}-{name}"
+            forest_id = global_id(F.lit(name), "forest_id")
+            ids = {"forest_id": forest_id, "bundle_id": global_id("series_id")}
+            self._forests.append(model.forests.withColumn("forest_id", forest_id), label)
+            self._members.append(model.members.withColumns(ids).drop("series_id"), label)
+        # Entries come last, so no request is ever routed to a model that is not there yet.
+        entries = champions.select(
+            global_id("series_id").alias("bundle_id"),
+            "series_id",
+            F.col("trained_at").alias("saved_at"),
+            F.when(F.col("model_name").isin(trees), "regressor").otherwise("seasonal").alias("kind"),
+            "version",
+        )
+        self._entries.append(entries, run.run_id)
+
+    def catalog(self, imported: DataFrame) -> DataFrame:
+        """Everything that requests can be routed to: the ``imported`` bundles and the releases."""
+        entries = self._entries.read()
+        return imported.select(*entries.columns).unionByName(entries)
+
+    def scorer(self, imported: DataFrame) -> Scorer:
+        """Score rows with whichever bundle of the catalog they name."""
+        score_imported = bundle_scorer(imported)
+        if not self._members.exists():
+            return score_imported
+
+        def score(rows: DataFrame) -> DataFrame:
+            members = self._members.read().join(rows.select("bundle_id").distinct(), "bundle_id")
+            forests = self._forests.read().join(members, "forest_id", "left_semi")
+            released = BoostedTrees(members, forests, FEATURES).predict(rows, key="bundle_id")
+            return score_imported(rows.join(imported, "bundle_id", "left_semi")).unionByName(released)
+
+        return score
