@@ -26,6 +26,7 @@ from tidecast.sources.prediction_log import PredictionLog
 from tidecast.sources.workspace import Workspace
 from tidecast.streaming.runner import start_job
 
+STREAM_ENDPOINT = "stream"
 STREAMED_FEATURES = "streamed_features"
 DRIFT_STATUS = "drift_status"
 RETRAIN_TRIGGERS = "retrain_triggers"
@@ -53,7 +54,8 @@ def start_point_scoring(
 
     def emit(points: DataFrame, label: str) -> None:
         features = following_day_features(points).where("is_new")
-        log.add_points(score_with_champions(features, load_bundles(), like=points), "stream", label)
+        scored = score_with_champions(features, load_bundles(), like=points)
+        log.add_points(scored, STREAM_ENDPOINT, label)
 
     return _start_in_time_order(rows, workspace, "point_scoring", emit, interval)
 
