@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -46,6 +49,73 @@ def series_rows(values_by_series: dict[int, list[float | None]]) -> list[dict]:
     ]
 
 
+def ingest_request(
+    request_id: int, series_id: int, received_on: float, points: list[tuple], mode: str = "merge"
+) -> dict:
+    """An ``ingest_requests`` row that posts ``(day, value)`` points."""
+    rows = [{"ds": day(at).isoformat(), "y": y} for at, y in points]
+    return {
+        "request_id": request_id,
+        "series_id": series_id,
+        "received_at": day(received_on),
+        "body": json.dumps({"mode": mode, "rows": rows}),
+    }
+
+
+def stump_bundle(bundle_id: int, series_id: int, saved_on: float, base_score: float) -> dict:
+    """A ``model_bundles`` row that predicts its base score, plus 1 where ``lag_1`` is at least 0."""
+    nodes = [(0, 1, "lag_1", 0.0, None), (0, 2, None, None, 0.0), (0, 3, None, None, 1.0)]
+    return {
+        "bundle_id": bundle_id,
+        "series_id": series_id,
+        "saved_at": day(saved_on),
+        "kind": "regressor",
+        "version": bundle_id,
+        "feature_cols": ["lag_1"],
+        "base_score": base_score,
+        "nodes": nodes,
+    }
+
+
+def realtime_request(request_id: int, series_id: int, received_on: float, n_values: int = 30) -> dict:
+    """A ``predict_requests`` row that posts a list of fives."""
+    return {
+        "request_id": request_id,
+        "series_id": series_id,
+        "endpoint": "realtime",
+        "received_at": day(received_on),
+        "body": json.dumps({"latest_values": [5] * n_values}),
+    }
+
+
+def canary_report(report_id: int, series_id: int, written_on: float = 0, **canary) -> dict:
+    """A ``monitor_files`` row whose canary track equals the stable one except for ``canary``."""
+    stable = {"mape": 10, "p95_latency_ms": 100, "requests": 1000}
+    return {
+        "report_id": report_id,
+        "series_id": series_id,
+        "kind": "canary_metrics",
+        "written_at": day(written_on),
+        "body": json.dumps({"stable": stable, "canary": stable | canary}),
+    }
+
+
+def ks_by_definition(first: list[float], second: list[float]) -> float:
+    """The largest difference between two samples' shares of values up to some limit."""
+
+    def share(sample: list[float], limit: float) -> float:
+        return sum(value <= limit for value in sample) / len(sample)
+
+    return max(abs(share(first, limit) - share(second, limit)) for limit in {*first, *second})
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def expected_table(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:

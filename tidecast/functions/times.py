@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -78,3 +78,8 @@ def week_start(moment: Column) -> Column:
     """The date of the Monday on or before ``moment``."""
     day = moment.cast("date")
     return F.date_sub(day, F.weekday(day))
+
+
+def within_span(time: str, other: DataFrame) -> Column:
+    """Whether ``time`` lies between the first and last value of the same column of ``other``."""
+    return F.col(time).between(other.agg(F.min(time)).scalar(), other.agg(F.max(time)).scalar())

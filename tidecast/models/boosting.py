@@ -94,10 +94,13 @@ class BoostedTrees:
         )
         return cls(members, materialize(forests), tuple(names))
 
-    def predict(self, rows: DataFrame, key: str = "series_id") -> DataFrame:
+    def predict(
+        self, rows: DataFrame, key: str = "series_id", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace the features of distinct ``rows`` by a ``prediction``.
 
-        Rows whose ``key`` is not among the members are left out.
+        Rows whose ``key`` is not among the members are left out. Where a key may have very many
+        rows, ``spread_by`` names the columns by which to spread them over tasks.
         """
         missing = [name for name in self.feature_cols if name not in rows.columns]
         if missing:
@@ -107,8 +110,9 @@ class BoostedTrees:
             *kept, "forest_id", "scale", _LEVEL, _scaled_inputs(self.feature_cols).alias("inputs")
         )
         forests = self.forests.withColumn("input_names", F.lit(list(self.feature_cols)))
+        hot = HotKeys(routed, ["forest_id"]) if spread_by else None
         return (
-            apply_forests(routed, forests, "forest_id")
+            apply_forests(routed, forests, "forest_id", hot=hot, spread_by=spread_by)
             .groupBy(*kept)
             .agg(F.avg(F.col(_LEVEL) + F.col("scale") * F.col("prediction")).alias("prediction"))
         )

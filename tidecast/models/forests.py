@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidecast.operators.skew import SALT
+from tidecast.operators.skew import SALT, SLOT, HotKeys, deal_blocks
 
 NODES_TYPE = "array<struct<tree:int,node:int,feature:string,threshold:double,leaf:double>>"
 
@@ -115,26 +115,28 @@ def apply_forests(
     rows: DataFrame,
     forests: DataFrame,
     key: str,
+    *,
+    hot: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
     evaluate: Evaluate = sum_trees,
     result: str = "prediction double",
 ) -> DataFrame:
     """Replace each row's ``inputs`` by the ``result`` of the forest that has the same ``key``.
 
     ``forests`` holds ``key``, ``base_score``, ``nodes`` and ``input_names``, which names the
-    elements of ``inputs``. Every row must have a forest. If both sides carry the salt of
-    ``HotKeys``, the rows of a much-used forest are spread over several tasks.
+    elements of ``inputs``. Every row must have a forest. The rows of ``hot`` keys are spread over
+    several tasks by ``spread_by``, and each of those gets a copy of their forests.
     """
-    placement = [key, SALT] if SALT in rows.columns else [key]
+    placement = [key]
+    if hot:
+        rows, forests, placement = hot.salt(rows, spread_by), hot.replicate(forests), [key, SALT]
     slots = F.transform("nodes", lambda node: F.array_position("input_names", node["feature"]))
     models = forests.select(
         *placement, F.struct("base_score", "nodes", slots.alias("slots")).alias("forest")
     )
-    merged = (
-        rows.unionByName(models, allowMissingColumns=True)
-        .repartition(*placement)
-        .sortWithinPartitions(key, F.col("forest").isNull())
-        .drop(SALT)
-    )
+    merged = rows.unionByName(models, allowMissingColumns=True)
+    merged = deal_blocks(merged, [key], SALT) if hot else merged.repartition(key)
+    merged = merged.sortWithinPartitions(key, F.col("forest").isNull()).drop(SALT, SLOT)
     schema = merged.drop("inputs", "forest").schema.fields + StructType.fromDDL(result).fields
     return merged.mapInArrow(partial(_score_partition, evaluate), StructType(schema))
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidecast.operators.skew import SAMPLE_ROWS_PER_BLOCK, HotKeys
+from tidecast.operators.skew import SAMPLE_ROWS_PER_BLOCK, SLOT, HotKeys, deal_blocks
 
 _BLOCK = "_block"
 
@@ -51,17 +51,16 @@ class OrderedGroups:
         if blocks is None:
             return self._rows.withColumns(dict(columns(self._window())))
         return (
-            blocks.assign_with_overlap(self._rows)
-            .repartition(*self._keys, _BLOCK)
-            .withColumns(dict(columns(self._window(_BLOCK))))
+            deal_blocks(blocks.assign_with_overlap(self._rows), self._keys, _BLOCK)
+            .withColumns(dict(columns(self._window(_BLOCK, SLOT))))
             .where("_is_copy = 0")
-            .drop(_BLOCK, "_is_copy")
+            .drop(_BLOCK, SLOT, "_is_copy")
         )
 
     def running_sum(self, **values: Column) -> DataFrame:
         """Add each value's sum up to the row, and as ``<name>_total`` over its whole group."""
         blocks = self._cut()
-        window = self._window() if blocks is None else self._window(_BLOCK)
+        window = self._window() if blocks is None else self._window(_BLOCK, SLOT)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums = {}
@@ -76,7 +75,7 @@ class OrderedGroups:
     def running_max(self, name: str, value: Column, include_current: bool = True) -> DataFrame:
         """Add the greatest non-null ``value`` up to the row, or up to the row before it."""
         blocks = self._cut()
-        window = self._window() if blocks is None else self._window(_BLOCK)
+        window = self._window() if blocks is None else self._window(_BLOCK, SLOT)
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
         greatest = F.max(value).over(frame)
         if blocks is not None:
@@ -122,11 +121,10 @@ class OrderedGroups:
             return self._rows.withColumns(results)
         carried = blocks.carried_values(self._rows, combine, values)
         return (
-            blocks.assign(self._rows)
-            .repartition(*self._keys, _BLOCK)
+            deal_blocks(blocks.assign(self._rows), self._keys, _BLOCK)
             .join(F.broadcast(carried), [*self._keys, _BLOCK], "left")
             .withColumns(results)
-            .drop(_BLOCK, "_before", "_overall")
+            .select(*self._rows.columns, *results)
         )
 
 
@@ -157,10 +155,10 @@ class _Blocks:
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
             .selectExpr(*keys, "cuts.start AS _starts", "cuts.overlap AS _overlaps")
-            .toArrow()
         )
-        self._most_cuts = pc.max(pc.list_value_length(cuts["_starts"])).as_py() or 0
-        self._cuts = rows.sparkSession.createDataFrame(cuts)
+        collected = cuts.toArrow()
+        self._most_cuts = pc.max(pc.list_value_length(collected["_starts"])).as_py() or 0
+        self._cuts = rows.sparkSession.createDataFrame(collected, cuts.schema)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's block; keys that are not cut form block 0."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.accuracy import error_metrics, percentage_error
 from tidecast.functions.numbers import finite_or_null, is_finite
+from tidecast.functions.times import within_span
 from tidecast.operators.distributions import two_sample_test
 from tidecast.operators.ordering import OrderedGroups, max_as_of
 from tidecast.operators.points import latest_values
@@ -22,8 +23,7 @@ def with_actuals(logs: DataFrame, points: DataFrame) -> DataFrame:
     A prediction that is not finite becomes null.
     """
     # Logs cover days where the history covers years; the rest of it never reaches a shuffle.
-    logged_span = F.col("ds").between(logs.agg(F.min("ds")).scalar(), logs.agg(F.max("ds")).scalar())
-    actuals = latest_values(points.where(logged_span)).withColumnRenamed("y", "actual")
+    actuals = latest_values(points.where(within_span("ds", logs))).withColumnRenamed("y", "actual")
     actual, prediction = F.col("actual"), F.col("prediction")
     return (
         logs.withColumn("prediction", finite_or_null("prediction"))

@@ -14,11 +14,26 @@ BLOCK_ROWS_SETTING = "spark.tidecast.minBlockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 
 SALT = "_salt"
+SLOT = "_slot"
 SAMPLE_ROWS_PER_BLOCK = 256
 _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 32_768
 
 
+def deal_blocks(rows: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
+    """Shuffle each key's consecutive blocks to consecutive partitions, whose number is ``SLOT``.
+
+    Hashing the block number instead would let several large blocks meet in one task by chance.
+    """
+    partitions = _shuffle_partitions(rows)
+    slot = (F.pmod(F.xxhash64(*keys), F.lit(partitions)) + F.col(block)) % partitions
+    return rows.withColumn(SLOT, slot.cast("int")).repartitionById(partitions, SLOT)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotKeys:
     """The keys of ``rows`` that hold more than one block of rows.
 
@@ -34,27 +49,24 @@ class HotKeys:
         self.block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         self._salt_counts: DataFrame | None = None
 
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        max_blocks = min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)
+        max_blocks = min(_BLOCKS_PER_PARTITION * _shuffle_partitions(rows), _MAX_BLOCKS)
         fraction = min(1.0, SAMPLE_ROWS_PER_BLOCK / self.block_rows)
-        # The rollup adds the size of the whole input as the row without a key.
-        sizes = (
+        largest = (
             rows.select(*keys)
             .sample(fraction, seed=0)
-            .select(F.struct(*keys).alias("key"))
-            .rollup("key")
-            .agg((F.count("*") / fraction).alias("size"))
+            .groupingSets([self.keys, []], *keys)
+            .agg((F.count("*") / fraction).alias("size"), (F.grouping_id() == 0).alias("is_key"))
             .where(F.col("size") > self.block_rows)
             .orderBy(F.desc("size"))
             .limit(max_blocks + 1)
-            .toArrow()
         )
+        sizes = largest.toArrow()
         total = pc.max(sizes["size"]).as_py() or 0
         self.block_rows = max(self.block_rows, math.ceil(total / max_blocks))
-        hot = sizes.filter(pc.field("key").is_valid() & (pc.field("size") > self.block_rows))
+        hot = sizes.filter(pc.field("is_key") & (pc.field("size") > self.block_rows))
         if hot.num_rows:
-            self._salt_counts = spark.createDataFrame(hot).select(
-                "key.*", F.ceil(F.col("size") / self.block_rows).alias("_n_salts")
+            self._salt_counts = spark.createDataFrame(hot, largest.schema).select(
+                *keys, F.ceil(F.col("size") / self.block_rows).alias("_n_salts")
             )
 
     def __bool__(self) -> bool:

@@ -82,7 +82,7 @@ def update_run_states(workspace: Workspace, events: DataFrame) -> DataFrame:
     """Take in events, some of which may be known, and refold only the runs that they mention."""
     log = workspace.table("run_events")
     states = workspace.keyed_table(RUN_STATES, ["run_id"])
-    log.append_missing(events_of_runs(events), ["event_id"])
+    log.append_missing(events_of_runs(events), ["event_id"], "event_time")
     mentioned = events.select("run_id").distinct()
     states.upsert(run_states(log.read().join(mentioned, "run_id", "left_semi")))
     return states.read()

@@ -51,8 +51,9 @@ def ingest_json_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def ingest_table_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean points from the upstream table; a series with an unreadable timestamp fails whole."""
-    records = read_upstream_records(spark, data_dir)
-    return ingestion.ingest_records(Workspace.open(spark, output_dir), records)
+    with _as_view(read_input(spark, data_dir, "source_rows")) as table:
+        source = SourceSettings("table", table=table, order_field="arrival_seq")
+        return ingestion.ingest_source(Workspace.open(spark, output_dir), source)
 
 
 def ingest_query_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

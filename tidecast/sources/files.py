@@ -42,6 +42,11 @@ class Files:
         statuses = system.globStatus(location) or ()
         return {each.getPath().getName(): each.getModificationTime() / 1000 for each in statuses}
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def write_text(self, path: str, text: str) -> None:
         """Create or replace a small file."""
         system, location = self._locate(path)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidecast.functions.times import within_span
 from tidecast.session import literal_rows
 from tidecast.sources.files import Files, safe_name
 
@@ -69,9 +70,18 @@ class Table:
         if label is None or not self.has(label):
             self._write(rows, is_full=False, label=label)
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose ``keys`` the table does not hold yet."""
-        self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows)
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> None:
+        """Add the rows whose ``keys`` the table does not hold yet.
+
+        If rows with equal keys also agree in a column ``time``, only the stored rows within the
+        new rows' time span are compared, and file statistics skip the rest of a long log.
+        """
+        if self.exists():
+            known = self.read()
+            if time is not None:
+                known = known.where(within_span(time, rows))
+            rows = rows.join(known, list(keys), "left_anti")
+        self.append(rows)
 
     def read(self) -> DataFrame:
         """The content as of now; later writes do not change the returned DataFrame."""

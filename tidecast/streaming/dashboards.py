@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidecast.functions.accuracy import accuracy_percent
 from tidecast.functions.histograms import bucket_counts
 from tidecast.functions.numbers import is_finite
-from tidecast.functions.times import epoch_seconds, from_epoch_seconds, utc_now
+from tidecast.functions.times import epoch_seconds, from_epoch_seconds, utc_now, within_span
 from tidecast.operators.canary import gate_reports
 from tidecast.operators.points import POINT_COLUMNS, usable_points
 from tidecast.operators.reports import CANARY_METRICS, reports_of_kind
@@ -105,10 +105,9 @@ def start_forecast_accuracy(
     def handle(batch: DataFrame, label: str) -> None:
         seen.append(batch, label)
         day = list(TABLE_KEYS[name])
-        first_day, last_day = batch.agg(F.min("target_date"), F.max("target_date")).first()
         touched = materialize(
             seen.read()
-            .where(F.col("target_date").between(first_day, last_day))
+            .where(within_span("target_date", batch))
             .join(batch.select(*day).distinct(), day, "left_semi")
         )
         predictions = touched.dropna(subset=["prediction"]).drop("row_id", "y")

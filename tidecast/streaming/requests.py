@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.plans.serving import serve_requests
 from tidecast.plans.store_updates import apply_requests
-from tidecast.session import materialize
 from tidecast.sources.series_store import SeriesStore
 from tidecast.sources.workspace import Workspace
 from tidecast.streaming.runner import start_job
@@ -32,10 +31,13 @@ def start_realtime_scoring(
     load_bundles: Callable[[], DataFrame],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer and log each realtime request once. Bundles are loaded anew for every batch."""
-    unseen = requests.where(F.col("endpoint") == "realtime").dropDuplicates(["request_id"])
+    """Answer and log each realtime request once. Bundles are loaded anew for every batch.
 
-    def handle(batch: DataFrame, label: str) -> None:
-        serve_requests(workspace, materialize(batch), load_bundles(), label)
+    The log itself tells which requests were answered before, so the job keeps no state.
+    """
+
+    def handle(batch: DataFrame, _: str) -> None:
+        serve_requests(workspace, batch, load_bundles())
 
-    return start_job(unseen, workspace, "realtime_scoring", handle, interval)
+    realtime = requests.where(F.col("endpoint") == "realtime")
+    return start_job(realtime, workspace, "realtime_scoring", handle, interval)
