@@ -76,7 +76,7 @@ def test_refreshed_table_equals_a_full_rebuild(spark, make_data, workspace):
     ]
     data = make_data(series_points=history, source_rows=upstream)
     for _ in range(2):
-        fresh = refresh_features_after_upsert(spark, data, workspace.root)
+        fresh = refresh_features_after_upsert(spark, data, workspace.root, "load")
         assert_same_rows(fresh.groupBy("series_id").count(), [(1, 10), (2, 11), (3, 1)])
         store = SeriesStore(workspace)
         rebuilt = build_features(usable_points(with_row_id(store.read()))).drop("row_id")

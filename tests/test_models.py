@@ -79,9 +79,10 @@ def test_trees_use_but_never_exceed_their_size(settings, most_leaves):
 )
 def test_trees_beat_the_previous_value(spark, medium_data, workspace, query, statement, name, n_trees):
     expected = held_out(medium_data, statement, min_rows=15)
-    assert median_error_ratio(query(spark, medium_data, workspace.root), expected, "lag_1") < QUALITY_BAR
+    predictions = query(spark, medium_data, workspace.root, "trial")
+    assert median_error_ratio(predictions, expected, "lag_1") < QUALITY_BAR
 
-    run = Run(workspace, "manual")
+    run = Run(workspace, "trial")
     assert run.folder.table("tracking").read().count() == expected.series_id.nunique()
     saved = BoostedTrees.load(bundle_folder(run, name))
     assert list(saved.feature_cols) == list(expected.columns[4:-1])
@@ -181,3 +182,24 @@ def test_outlook_continues_a_clean_pattern_and_leaves_out_unsupported_cycles(spa
     np.testing.assert_allclose(found.weekly[:7], found.weekly[7:14])
     assert not found.daily.any()
     assert not found.yearly.any()
+
+
+def test_backtest_folds_meet_the_bar_at_every_origin(spark, small_data, workspace):
+    found = training.learned_rolling_backtest(spark, small_data, workspace.root, "trial")
+    folds = f"""
+        WITH input AS ({sql.statement("points")})
+        SELECT series_id, (n - pos) // 14 + 1 AS fold_no, min(previous_ds) AS origin_ds,
+               avg(abs(y - lag_1)) AS naive_mae
+        FROM (SELECT *, lag(ds) OVER (PARTITION BY series_id ORDER BY pos) AS previous_ds
+              FROM ({sql.statement("features_of_input")}))
+        WHERE n >= 71 AND fold_no <= 3
+        GROUP BY 1, 2"""
+    best = found.where("is_best").select("series_id", "fold_no", "origin_ds", "naive_mae")
+    assert_same_rows(best, expected_table(small_data, folds))
+
+    rows = found.toPandas()
+    assert (rows.rmse == rows.groupby(["series_id", "fold_no"]).rmse.transform("min"))[rows.is_best].all()
+    ratios = (rows.mae / rows.naive_mae).groupby([rows.fold_no, rows.model_name]).median()
+    assert len(ratios) == 6
+    assert (ratios < QUALITY_BAR).all()
+    assert Run(workspace, "trial").folder.table("predictions").read().count() == 14 * len(rows)

@@ -24,6 +24,7 @@ from tidecast.operators.drift import SUMMARY_SIZE, check_drift, drift_between_mo
 from tidecast.operators.service_metrics import hourly_latency_quantiles, scraped_prediction_rate
 from tidecast.queries import canary, drift, monitoring, sql
 from tidecast.settings import CanarySettings, DriftSettings
+from tidecast.sources.readers import read_report_files
 from tidecast.sources.runs import Run, recorded_events
 
 
@@ -125,6 +126,13 @@ def test_gate_decisions_at_their_limits(make_input, canary_track, outcome):
     assert (found.decision, found.reason) == outcome
 
 
+def test_gate_on_a_report_file(spark, tmp_path):
+    (tmp_path / "metrics.json").write_text(canary_report(1, 1, mape=9.2, p95_latency_ms=103)["body"])
+    found = gate_reports(read_report_files(spark, str(tmp_path), 7, "canary_metrics"))
+    expected = [(7, "promote", "canary_healthy", -0.08, 0.03, 1000, 90.8, 8.0)]
+    assert_same_rows(found.drop("report_id", "kind", "written_at"), expected)
+
+
 def test_gate_takes_its_limits_and_records_each_report(spark, make_data, workspace):
     data = make_data(monitor_files=[canary_report(1, 1, mape=10.5), canary_report(2, 1, mape=None)])
     found = canary.canary_gate(spark, data, workspace.root, settings=CanarySettings(max_error_delta=0.01))
@@ -174,7 +182,7 @@ def test_metric_text_groups_samples_under_their_family_and_escapes_labels(spark,
     events = [event(1, 0, "model_metrics", run_id='a"b\\c\nd', rmse=INF, model_version="7")]
     events.append(event(2, 0, "lock", run_id=None, wait_seconds=1.5, acquired=True))
     monitoring.metrics_export(spark, make_data(run_events=events), workspace.root)
-    lines = text_lines(workspace.root, "metrics_text/*/part-*")
+    lines = text_lines(workspace.root, "run_metrics/*/part-*")
     assert [sum(line.startswith(mark) for line in lines) for mark in ("# HELP", "# TYPE")] == [13, 13]
     assert r'model_rmse{run_id="a\"b\\c\nd"} +Inf' in lines
     assert r'model_version_promoted{run_id="a\"b\\c\nd",version="7"} 1.0' in lines
@@ -185,6 +193,20 @@ def test_metric_text_groups_samples_under_their_family_and_escapes_labels(spark,
         assert line.removeprefix("# HELP ").removeprefix("# TYPE ").startswith(family)
 
 
+def test_service_metric_text_lists_buckets_in_rising_order(spark, make_data, workspace):
+    served = [{"request_id": 1, "endpoint": "batch", "latency_s": 8.0, "n_predictions": 7}]
+    monitoring.service_metrics_export(spark, make_data(request_events=served), workspace.root)
+    lines = text_lines(workspace.root, "service_metrics/*/part-*")
+    assert [line.removeprefix("forecast_prediction_latency_seconds") for line in lines[14:19]] == [
+        '_bucket{endpoint="batch",le="7.5"} 0.0',
+        '_bucket{endpoint="batch",le="10.0"} 1.0',
+        '_bucket{endpoint="batch",le="+Inf"} 1.0',
+        '_count{endpoint="batch"} 1.0',
+        '_sum{endpoint="batch"} 8.0',
+    ]
+    assert lines[-1] == 'forecast_predictions_total{endpoint="batch"} 7.0'
+
+
 def test_alerts_name_the_run_and_its_last_failed_task(spark, make_data, workspace):
     events = [event(at, 9, "task", "stuck", task_name="train_model") for at in range(4)]
     events += [event(4, 7, "artifact", "on-the-limit"), event(5, 6, "artifact", "silent")]

@@ -104,5 +104,7 @@ def test_order_repetition_and_compaction_do_not_change_the_store(make_input, wor
 
 @pytest.mark.parametrize("load", [upsert_merge, upsert_replace])
 def test_repeating_a_bulk_load_changes_nothing(spark, small_data, workspace, load):
-    first = load(spark, small_data, workspace.root).toArrow()
-    assert_same_rows(load(spark, small_data, workspace.root), first)
+    first = load(spark, small_data, workspace.root, "load").toArrow()
+    assert_same_rows(load(spark, small_data, workspace.root, "load"), first)
+    points = ["series_id", "ds", "y"]
+    assert_same_rows(load(spark, small_data, workspace.root).select(points), first.select(points))

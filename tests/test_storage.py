@@ -49,6 +49,8 @@ def test_a_table_can_be_rewritten_from_its_own_content(workspace, pairs):
     before = table.overwrite(pairs((1, "a"), (2, "b")))
     table.overwrite(before.where("key = 2"))
     assert (before.count(), table.read().count()) == (2, 1)
+    [replaced] = table.superseded()
+    assert_same_rows(workspace.spark.read.parquet(replaced), before)
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(workspace):

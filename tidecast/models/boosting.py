@@ -13,7 +13,7 @@ values they have never seen.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 from tidecast.models.forests import NODES_TYPE, apply_forests, as_floats, input_array
 from tidecast.models.tree_growth import boost
 from tidecast.operators.features import CALENDAR_FEATURES, FEATURES, feature_names
-from tidecast.operators.skew import HotKeys
+from tidecast.operators.points import join_series
+from tidecast.operators.skew import HotKeys, shuffle_partitions
 from tidecast.session import materialize
 from tidecast.settings import BoostingSettings
 from tidecast.sources.workspace import Workspace
@@ -71,19 +72,15 @@ class BoostedTrees:
             first = F.pmod(F.xxhash64("series_id"), F.lit(n_cohorts))
             return ((first + piece) % n_cohorts).cast("int").alias("forest_id")
 
-        examples = (
-            HotKeys(rows, ["series_id"])
-            .join(rows, series, spread_by=["row_id"])
-            .select(
-                cohort(F.pmod(F.xxhash64("row_id"), F.col("n_pieces"))),
-                "row_id",
-                _scaled_inputs(names).alias("inputs"),
-                _in_scale_units(F.col("y") - F.col(_LEVEL)).alias("target"),
-            )
+        examples = join_series(rows, series).select(
+            cohort(F.pmod(F.xxhash64("row_id"), F.col("n_pieces"))),
+            "row_id",
+            _scaled_inputs(names).alias("inputs"),
+            _in_scale_units(F.col("y") - F.col(_LEVEL)).alias("target"),
         )
         schema = StructType.fromDDL(_FOREST_SCHEMA)
         forests = (
-            examples.repartitionById(n_cohorts, "forest_id")
+            examples.repartitionById(min(n_cohorts, 4 * shuffle_partitions(rows)), "forest_id")
             .groupBy("forest_id")
             .applyInArrow(_cohort_trainer(names, settings, to_arrow_schema(schema)), schema)
         )
@@ -157,7 +154,7 @@ def _scaled_inputs(names: Sequence[str]) -> Column:
     return input_array([scaled(name) for name in names])
 
 
-def _cohort_trainer(names: list[str], settings: BoostingSettings, schema: pa.Schema):
+def _cohort_trainer(names: list[str], settings: BoostingSettings, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
     def train(examples: pa.Table) -> pa.Table:
         # A fixed row order makes a retried task grow the same trees.
         examples = examples.sort_by("row_id")

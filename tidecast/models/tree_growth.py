@@ -1,4 +1,9 @@
-"""Squared-error gradient boosting on histograms, as one task runs it for one cohort."""
+"""Squared-error gradient boosting on histograms, as one task runs it for one cohort.
+
+Each input is cut into quantile bins, and a *cell* is one bin of one input. A leaf's histogram
+holds, per cell, the residual sum of its rows as the real part and their count as the imaginary
+part, so that one pass over the rows gathers both.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +16,11 @@ import numpy as np
 from tidecast.settings import BoostingSettings
 
 _BINS = 32
+_MIN_GAIN = 1e-9
 # Node numbers double with each level and must fit in 32 bits.
 _DEEPEST = 30
+# Rows are counted in chunks whose temporary arrays stay in cache.
+_CHUNK_ROWS = 512
 
 
 class Node(NamedTuple):
@@ -20,107 +28,116 @@ class Node(NamedTuple):
 
     tree: int
     node: int
-    feature: str | None
-    threshold: float | None
-    leaf: float | None
+    feature: str | None = None
+    threshold: float | None = None
+    leaf: float | None = None
 
 
 class _Leaf(NamedTuple):
-    """A leaf of a growing tree, ordered so that the most rewarding split comes first."""
+    """A leaf of a growing tree, ordered so that the most rewarding split comes first.
+
+    ``rows`` lists the sampled rows, which ``total`` and ``histogram`` cover, before the others.
+    """
 
     loss_change: float
     number: int
-    best_cell: int
     rows: np.ndarray
-    n_sampled: int
-    histogram: np.ndarray
+    total: complex
+    histogram: np.ndarray | None = None
+    best_cell: int = 0
 
 
 def boost(
     inputs: np.ndarray, target: np.ndarray, names: list[str], settings: BoostingSettings
 ) -> tuple[float, list[Node]]:
     """The base score and the nodes of all trees."""
-    random = np.random.default_rng(settings.seed)
-    n_rows, n_inputs = inputs.shape
-    edges = np.quantile(inputs, np.arange(1, _BINS) / _BINS, axis=0).T
-    # A rare value, such as a promotion flag, is still told apart from the common one.
-    edges = np.maximum(edges, np.nextafter(inputs.min(axis=0), np.inf)[:, None])
-    bins = np.column_stack(
-        [np.searchsorted(edges[i], inputs[:, i], side="right") for i in range(n_inputs)]
-    )
-    cells = bins + _BINS * np.arange(n_inputs)
-    by_input = np.ascontiguousarray(bins.T, dtype=np.uint8)
-
     base_score = float(target.mean())
-    residual = target - base_score
-    nodes = []
-    for tree in range(settings.n_trees):
-        sampled = random.random(n_rows) < settings.row_share
-        unused = random.permutation(n_inputs)[max(1, int(settings.feature_share * n_inputs)) :]
-        for number, cell, value in _grow(cells, by_input, residual, sampled, unused, settings):
-            feature = None if cell is None else names[cell // _BINS]
-            threshold = None if cell is None else edges[divmod(cell, _BINS)]
-            nodes.append(Node(tree, number, feature, threshold, value))
-    return base_score, nodes
-
-
-def _grow(
-    cells: np.ndarray,
-    by_input: np.ndarray,
-    residual: np.ndarray,
-    sampled: np.ndarray,
-    unused_inputs: np.ndarray,
-    settings: BoostingSettings,
-) -> Iterator[tuple[int, int | None, float | None]]:
-    """Grow one tree, best split first, and subtract it from ``residual``.
-
-    Only sampled rows shape the tree, but all rows are sent down it. Each leaf lists its sampled
-    rows first.
-    """
-    n_inputs = cells.shape[1]
-    last_level = 2 ** min(settings.max_depth or _DEEPEST, _DEEPEST)
-    penalty = max(settings.l2_penalty, 1e-9)
-
-    def histogram(rows: np.ndarray) -> np.ndarray:
-        """The residual sum and the count of the rows up to each bin of each input."""
-        hit = cells.take(rows, axis=0).ravel()
-        sums = np.bincount(hit, residual.take(rows).repeat(n_inputs), n_inputs * _BINS)
-        counts = np.bincount(hit, minlength=n_inputs * _BINS)
-        return np.array((sums, counts), dtype=float).reshape(2, n_inputs, _BINS).cumsum(axis=2)
-
-    def new_leaf(number: int, rows: np.ndarray, n_sampled: int, left: np.ndarray) -> _Leaf:
-        if number >= last_level or n_sampled < 2 * settings.min_leaf_rows:
-            return _Leaf(0.0, number, 0, rows, n_sampled, left)
-        right = left[:, :, -1:] - left
-        scores = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
-        scores *= np.minimum(left[1], right[1]) >= settings.min_leaf_rows
-        scores[unused_inputs] = 0
+    grower = _Grower(inputs, target - base_score, names, settings)
+    return base_score, [node for tree in range(settings.n_trees) for node in grower.grow(tree)]
+
+
+class _Grower:
+    """Binned inputs, and the part of the target that the trees so far have not explained."""
+
+    def __init__(
+        self, inputs: np.ndarray, residual: np.ndarray, names: list[str], settings: BoostingSettings
+    ):
+        edges = np.quantile(inputs, np.arange(1, _BINS + 1) / _BINS, axis=0).T
+        # A rare value, such as a promotion flag, is still told apart from the common one.
+        self._edges = np.maximum(edges, np.nextafter(inputs.min(axis=0), np.inf)[:, None])
+        cells = [
+            at * _BINS + np.searchsorted(self._edges[at, :-1], column, side="right")
+            for at, column in enumerate(inputs.T)
+        ]
+        self._cells_by_input = np.array(cells, dtype=np.uint16)
+        self._cells_by_row = np.ascontiguousarray(self._cells_by_input.T)
+        self._residual = residual
+        self._names = names
+        self._settings = settings
+        self._penalty = max(settings.l2_penalty, 1e-9)
+        self._last_level = 2 ** min(settings.max_depth or _DEEPEST, _DEEPEST)
+        self._random = np.random.default_rng(settings.seed)
+
+    def grow(self, tree: int) -> Iterator[Node]:
+        """Grow one tree, best split first, on a sample of the rows and inputs.
+
+        All rows are sent down the tree, which is then subtracted from their residuals.
+        """
+        settings, (n_rows, n_inputs) = self._settings, self._cells_by_row.shape
+        is_sampled = self._random.random(n_rows) < settings.row_share
+        is_used = self._random.permutation(n_inputs) < max(1, int(settings.feature_share * n_inputs))
+        min_rows = np.where(is_used, settings.min_leaf_rows, np.inf).repeat(_BINS)
+
+        sample = np.flatnonzero(is_sampled)
+        rows = np.concatenate([sample, np.flatnonzero(~is_sampled)])
+        leaves = [self._assess(1, rows, self._histogram(sample), min_rows)]
+        while leaves[0].loss_change < -_MIN_GAIN and len(leaves) != settings.max_leaves:
+            parent = heapq.heappop(leaves)
+            cell = parent.best_cell
+            yield Node(tree, parent.number, self._names[cell // _BINS], self._edges.item(cell))
+            for child in self._split(parent, min_rows):
+                heapq.heappush(leaves, child)
+        for leaf in leaves:
+            value = settings.learning_rate * leaf.total.real / (leaf.total.imag + self._penalty)
+            np.subtract.at(self._residual, leaf.rows, value)
+            yield Node(tree, leaf.number, leaf=value)
+
+    def _histogram(self, rows: np.ndarray) -> np.ndarray:
+        """Per cell, the total of the ``rows`` in that or a lower bin of the cell's input."""
+        n_inputs = len(self._names)
+        totals = np.zeros(n_inputs * _BINS, dtype=complex)
+        for start in range(0, len(rows), _CHUNK_ROWS):
+            chunk = rows[start : start + _CHUNK_ROWS]
+            amounts = (self._residual.take(chunk) + 1j).repeat(n_inputs)
+            np.add.at(totals, self._cells_by_row.take(chunk, axis=0).ravel(), amounts)
+        return totals.reshape(n_inputs, _BINS).cumsum(axis=1).ravel()
+
+    def _assess(self, number: int, rows: np.ndarray, left: np.ndarray, min_rows: np.ndarray) -> _Leaf:
+        """A leaf with the histogram ``left`` and its best split that leaves enough rows each side."""
+
+        def score(totals: np.ndarray | complex) -> np.ndarray | float:
+            return totals.real * totals.real / (totals.imag + self._penalty)
+
+        total = left.item(_BINS - 1)
+        right = total - left
+        scores = (score(left) + score(right)) * (np.minimum(left.imag, right.imag) >= min_rows)
         cell = int(scores.argmax())
-        unsplit = left.item(0, 0, -1) ** 2 / (n_sampled + penalty)
-        return _Leaf(unsplit - scores.item(cell), number, cell, rows, n_sampled, left)
-
-    def split(leaf: _Leaf) -> Iterator[_Leaf]:
-        column, last_bin = divmod(leaf.best_cell, _BINS)
-        goes_left = by_input[column].take(leaf.rows) <= last_bin
-        rows = leaf.rows.compress(goes_left), leaf.rows.compress(~goes_left)
-        n_left = np.count_nonzero(goes_left[: leaf.n_sampled])
-        sizes = n_left, leaf.n_sampled - n_left
-        # Only the smaller child is counted; the other is what remains of the parent.
-        smaller = int(sizes[1] < sizes[0])
-        counted = histogram(rows[smaller][: sizes[smaller]])
-        for side in (0, 1):
-            totals = counted if side == smaller else leaf.histogram - counted
-            yield new_leaf(2 * leaf.number + side, rows[side], sizes[side], totals)
-
-    in_sample = np.flatnonzero(sampled)
-    all_rows = np.concatenate((in_sample, np.flatnonzero(~sampled)))
-    leaves = [new_leaf(1, all_rows, len(in_sample), histogram(in_sample))]
-    while leaves[0].loss_change < -1e-9 and len(leaves) != settings.max_leaves:
-        parent = heapq.heappop(leaves)
-        yield parent.number, parent.best_cell, None
-        for child in split(parent):
-            heapq.heappush(leaves, child)
-    for leaf in leaves:
-        value = settings.learning_rate * leaf.histogram.item(0, 0, -1) / (leaf.n_sampled + penalty)
-        residual[leaf.rows] -= value
-        yield leaf.number, None, value
+        return _Leaf(score(total) - scores.item(cell), number, rows, total, left, cell)
+
+    def _split(self, leaf: _Leaf, min_rows: np.ndarray) -> list[_Leaf]:
+        cell, first = leaf.best_cell, 2 * leaf.number
+        goes_left = self._cells_by_input[cell // _BINS].take(leaf.rows) <= cell
+        on_left = leaf.histogram.item(cell)
+        children = [
+            _Leaf(0.0, first, leaf.rows.compress(goes_left), on_left),
+            _Leaf(0.0, first + 1, leaf.rows.compress(~goes_left), leaf.total - on_left),
+        ]
+        if first >= self._last_level:
+            return children
+        # Only the smaller child is counted; the other's histogram is what remains of the parent's.
+        smaller, larger = sorted(children, key=lambda child: child.total.imag)
+        counted = self._histogram(smaller.rows[: int(smaller.total.imag)])
+        return [
+            self._assess(smaller.number, smaller.rows, counted, min_rows),
+            self._assess(larger.number, larger.rows, leaf.histogram - counted, min_rows),
+        ]

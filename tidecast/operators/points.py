@@ -43,10 +43,14 @@ def latest_values(rows: DataFrame) -> DataFrame:
     return rows.groupBy("series_id", "ds").agg(F.max_by("y", "row_id").alias("y"))
 
 
+def join_series(rows: DataFrame, series: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stored rows to one row per series, with the largest series spread over many tasks."""
+    return HotKeys(rows, ["series_id"]).join(rows, series, ["row_id"], how)
+
+
 def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """The rows whose ``series_id`` occurs in ``series``."""
-    wanted = series.select("series_id")
-    return HotKeys(rows, ["series_id"]).join(rows, wanted, ["row_id"], "left_semi")
+    """The stored rows whose ``series_id`` occurs in ``series``."""
+    return join_series(rows, series.select("series_id"), "left_semi")
 
 
 def recent_points(points: DataFrame, count: int) -> DataFrame:

@@ -25,12 +25,13 @@ def deal_blocks(rows: DataFrame, keys: Sequence[str], block: str) -> DataFrame:
 
     Hashing the block number instead would let several large blocks meet in one task by chance.
     """
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     slot = (F.pmod(F.xxhash64(*keys), F.lit(partitions)) + F.col(block)) % partitions
     return rows.withColumn(SLOT, slot.cast("int")).repartitionById(partitions, SLOT)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session runs after a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -49,7 +50,7 @@ class HotKeys:
         self.block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
         self._salt_counts: DataFrame | None = None
 
-        max_blocks = min(_BLOCKS_PER_PARTITION * _shuffle_partitions(rows), _MAX_BLOCKS)
+        max_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MAX_BLOCKS)
         fraction = min(1.0, SAMPLE_ROWS_PER_BLOCK / self.block_rows)
         largest = (
             rows.select(*keys)

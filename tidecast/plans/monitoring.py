@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.times import utc_now
+from tidecast.operators import exposition
 from tidecast.operators.canary import gate_reports, metrics_reports, rollout_plan
 from tidecast.operators.drift import check_drift
-from tidecast.operators.exposition import exposition_lines, metric_samples
+from tidecast.operators.service_metrics import latency_histogram
 from tidecast.operators.telemetry import (
     FINAL_TASK,
     events_of_runs,
@@ -88,11 +89,19 @@ def update_run_states(workspace: Workspace, events: DataFrame) -> DataFrame:
     return states.read()
 
 
-def export_metrics(workspace: Workspace, events: DataFrame) -> DataFrame:
-    """Write the telemetry as metric text, in order across the part files; return the samples."""
-    samples = materialize(metric_samples(run_states(events), lock_summary(events)))
-    text = exposition_lines(samples).toDF("value")
-    workspace.table("metrics_text", file_format="text").overwrite(text)
+def export_run_metrics(workspace: Workspace, events: DataFrame) -> DataFrame:
+    """Write run telemetry as metric text, in order across the part files; return the samples."""
+    samples = materialize(exposition.run_samples(run_states(events), lock_summary(events)))
+    text = exposition.run_metrics_text(samples)
+    workspace.table("run_metrics", file_format="text").overwrite(text)
+    return samples
+
+
+def export_service_metrics(workspace: Workspace, request_events: DataFrame) -> DataFrame:
+    """Write the prediction counter and the latency histogram as metric text; return the samples."""
+    samples = materialize(exposition.service_samples(latency_histogram(request_events)))
+    text = exposition.service_metrics_text(samples)
+    workspace.table("service_metrics", file_format="text").overwrite(text)
     return samples
 
 

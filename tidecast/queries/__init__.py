@@ -1,6 +1,7 @@
 """Ready-made entry points that run one job on the input tables of a folder.
 
 Every query takes a session and ``data_dir``, and returns a DataFrame. Queries that write also take
-``output_dir``. Without it they write to a new folder under ``spark.checkpoint.dir``; given the
-same one again, they continue or repeat their work without doing anything twice.
+``output_dir``, the workspace whose store, registry and logs they update; without it they start from
+a new folder under ``spark.checkpoint.dir``. Where a query takes a ``run_id``, calling it again with
+the same id continues that run and does nothing twice.
 """

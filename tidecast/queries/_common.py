@@ -14,10 +14,8 @@ from tidecast.sources.runs import Run
 from tidecast.sources.series_store import SeriesStore
 from tidecast.sources.workspace import Workspace
 
-DEFAULT_RUN_ID = "manual"
 
-
-def open_run(spark: SparkSession, output_dir: str | None, run_id: str = DEFAULT_RUN_ID) -> Run:
+def open_run(spark: SparkSession, output_dir: str | None, run_id: str | None) -> Run:
     """A run in the workspace at ``output_dir``, or in a new one."""
     return Run(Workspace.open(spark, output_dir), run_id)
 

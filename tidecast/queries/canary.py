@@ -8,7 +8,7 @@ from tidecast.operators import canary, service_metrics
 from tidecast.operators.reports import CANARY_METRICS, latest_reports
 from tidecast.operators.served import with_actuals
 from tidecast.plans.monitoring import canary_task, rollout_task, write_canary_reports
-from tidecast.queries._common import DEFAULT_RUN_ID, open_run, read_points, read_reports
+from tidecast.queries._common import open_run, read_points, read_reports
 from tidecast.settings import CanarySettings, DriftSettings
 from tidecast.sources.inputs import read_input
 from tidecast.sources.workspace import Workspace
@@ -18,7 +18,7 @@ def canary_gate(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str | None = None,
     settings: CanarySettings = CanarySettings(),
 ) -> DataFrame:
     """Decide promote, hold or rollback from each canary report, and derive the business KPIs."""
@@ -31,7 +31,7 @@ def rollout_plan(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str | None = None,
     settings: CanarySettings = CanarySettings(),
 ) -> DataFrame:
     """The scaling steps that each series' latest canary report calls for, as a dry run."""
@@ -53,7 +53,7 @@ def canary_decision_from_logs(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str | None = None,
     settings: CanarySettings = CanarySettings(),
 ) -> DataFrame:
     """Gate every series' canary straight from serving logs, and write the rollout plan."""

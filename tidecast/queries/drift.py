@@ -9,7 +9,7 @@ from tidecast.operators.reports import DRIFT_OUTPUT
 from tidecast.operators.served import version_shift
 from tidecast.plans.monitoring import drift_task
 from tidecast.plans.retraining import extract_training_input
-from tidecast.queries._common import DEFAULT_RUN_ID, open_run, read_points, read_reports
+from tidecast.queries._common import open_run, read_points, read_reports
 from tidecast.settings import DriftSettings
 from tidecast.sources.inputs import read_input
 from tidecast.sources.workspace import Workspace
@@ -19,7 +19,7 @@ def drift_check(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str | None = None,
     settings: DriftSettings = DriftSettings(),
 ) -> DataFrame:
     """Test every series for a shift between its latest 90 values and the 90 before."""
@@ -61,7 +61,7 @@ def drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_to_retrain(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Extract the training input of the series whose latest drift report calls for retraining."""
     return extract_training_input(

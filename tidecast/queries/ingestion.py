@@ -28,9 +28,9 @@ DAILY_TOTALS_QUERY = """
 """
 
 
-def ingest_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Run every configured ingestion with the reader for its type, and report on each."""
-    run = open_run(spark, output_dir)
+    run = open_run(spark, output_dir, run_id)
     sources = read_input(spark, data_dir, "source_files")
     database = read_upstream_records(spark, data_dir)
     report = ingestion.Ingestions(run.workspace).run(run, sources, database)
@@ -78,9 +78,9 @@ def load_series(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return series_store.load_series(table)
 
 
-def upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Merge the upstream table into the store, and tell for every point what that changed."""
-    run = open_run(spark, output_dir)
+    run = open_run(spark, output_dir, run_id)
     store = open_store(run.workspace, data_dir)
     incoming = normalize(read_upstream_records(spark, data_dir), ["series_id"]).points
     changes = store_updates.merge_load(run, store, incoming).drop("y")
@@ -88,9 +88,9 @@ def upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return merged.select("series_id", "ds", "y", "change_kind").fillna({"change_kind": "untouched"})
 
 
-def upsert_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Replace each stored series that the upstream table has points for."""
-    run = open_run(spark, output_dir)
+    run = open_run(spark, output_dir, run_id)
     store = open_store(run.workspace, data_dir)
     incoming = normalize(read_upstream_records(spark, data_dir), ["series_id"]).points
     store_updates.replace_load(run, store, incoming)

@@ -21,7 +21,13 @@ def run_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish run and promotion-lock telemetry as labelled metric samples."""
     events = read_input(spark, data_dir, "run_events")
-    return monitoring.export_metrics(Workspace.open(spark, output_dir), events)
+    return monitoring.export_run_metrics(Workspace.open(spark, output_dir), events)
+
+
+def service_metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each endpoint's prediction counter and latency histogram as metric samples."""
+    events = read_input(spark, data_dir, "request_events")
+    return monitoring.export_service_metrics(Workspace.open(spark, output_dir), events)
 
 
 def promotion_lock_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.models.boosting import BoostedTrees
 from tidecast.operators import baselines, selection
-from tidecast.operators.points import POINT_COLUMNS
 from tidecast.plans import forecasting, retraining, training
-from tidecast.queries._common import DEFAULT_RUN_ID, open_run, read_points
+from tidecast.queries._common import open_run, read_points
 from tidecast.settings import ERROR_METRICS, RunSettings, TrainingSettings
 from tidecast.sources.inputs import REGRESSORS, read_input
 from tidecast.sources.workspace import Workspace
@@ -18,7 +17,7 @@ def retrain_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str | None = None,
     settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """The daily run: snapshot, train and register, check drift, gate the canary, plan a rollout."""
@@ -36,7 +35,7 @@ def drift_triggered_retrain(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str | None = None,
     settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """The hourly monitor: check all series for drift and retrain only those that drifted."""
@@ -52,7 +51,7 @@ def train_and_register(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Train all candidates, rank them per series on the hold-out, and register the champions."""
@@ -70,10 +69,12 @@ def forecast_depthwise_trees(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    run_id: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Predict each series' hold-out, one step ahead, with depth-limited boosted trees."""
-    run, points = open_run(spark, output_dir), read_points(spark, data_dir, *settings.regressors)
+    run = open_run(spark, output_dir, run_id)
+    points = read_points(spark, data_dir, *settings.regressors)
     return training.forecast_holdout(run, points, "depthwise_trees", settings)
 
 
@@ -81,10 +82,12 @@ def forecast_leafwise_trees(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    run_id: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Predict each series' hold-out, one step ahead, with boosted trees grown best leaf first."""
-    run, points = open_run(spark, output_dir), read_points(spark, data_dir, *settings.regressors)
+    run = open_run(spark, output_dir, run_id)
+    points = read_points(spark, data_dir, *settings.regressors)
     return training.forecast_holdout(run, points, "leafwise_trees", settings)
 
 
@@ -92,30 +95,29 @@ def forecast_seasonal(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    run_id: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Predict each series' hold-out from timestamps alone, with a trend and seasonal cycles."""
-    run, points = open_run(spark, output_dir), read_points(spark, data_dir)
+    run, points = open_run(spark, output_dir, run_id), read_points(spark, data_dir)
     return training.forecast_holdout(run, points, "seasonal", settings)
 
 
-def forecast_with_regressors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_with_regressors(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None, settings: TrainingSettings = TrainingSettings(regressors=REGRESSORS)) -> DataFrame:
     """Predict each series' hold-out with boosted trees that also see price and promotion."""
-    run, points = open_run(spark, output_dir), read_points(spark, data_dir, *REGRESSORS)
-    settings = TrainingSettings(regressors=REGRESSORS)
-    predictions = training.forecast_holdout(run, points, "depthwise_trees", settings)
-    return predictions.select(*POINT_COLUMNS, "promo", "prediction")
+    return forecast_depthwise_trees(spark, data_dir, output_dir, run_id, settings).drop("price")
 
 
 def learned_rolling_backtest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    run_id: str | None = None,
     settings: TrainingSettings = TrainingSettings(candidates=("depthwise_trees", "seasonal")),
 ) -> DataFrame:
     """Retrain the candidates at three successive origins, to see whether the champion holds."""
     points = read_points(spark, data_dir, *settings.regressors)
-    return training.backtest(open_run(spark, output_dir), points, settings)
+    return training.backtest(open_run(spark, output_dir, run_id), points, settings)
 
 
 def train_save_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,7 +132,7 @@ def train_save_score(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def seasonal_future_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """The next 14 days of every series from its seasonal model, with the components."""
     run = open_run(spark, output_dir, run_id)
@@ -167,10 +169,10 @@ def candidate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.leaderboard(read_input(spark, data_dir, "training_runs"))
 
 
-def register_champions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def register_champions(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Give the champion of each logged training run its series' next version; move the alias."""
     return training.register_logged_champions(
-        open_run(spark, output_dir),
+        open_run(spark, output_dir, run_id),
         read_input(spark, data_dir, "training_runs"),
         read_input(spark, data_dir, "model_bundles"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import reduce
 from typing import Any
 
@@ -32,13 +33,16 @@ def recorded_events(workspace: Workspace) -> DataFrame:
 
 
 class Run:
-    """One execution of a job. Starting a run again under the same id continues it."""
+    """One execution of a job. Starting a run again under the same id continues it.
 
-    def __init__(self, workspace: Workspace, run_id: str):
+    Without an id, the run is a new one.
+    """
+
+    def __init__(self, workspace: Workspace, run_id: str | None = None):
         self.workspace = workspace
         self.spark = workspace.spark
-        self.run_id = run_id
-        self.folder = workspace.run_folder(run_id)
+        self.run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.folder = workspace.run_folder(self.run_id)
         self._events = self.folder.table("events", EVENT_SCHEMA)
 
     def event(self, kind: str, **fields: Any) -> DataFrame:

@@ -32,6 +32,10 @@ class _Part(NamedTuple):
     path: str
 
 
+def _last_overwrite(parts: list[_Part]) -> int:
+    return max((at for at, part in enumerate(parts) if part.is_full), default=0)
+
+
 class Table:
     """A folder of files that is overwritten or appended to in whole, atomic steps.
 
@@ -98,6 +102,11 @@ class Table:
         """Whether enough appends have piled up that rewriting the table pays off."""
         return len(self._current_parts()) > COMPACT_AFTER
 
+    def superseded(self) -> list[str]:
+        """The folders that a later overwrite has replaced, for a retention policy to expire."""
+        parts = self._parts()
+        return [part.path for part in parts[: _last_overwrite(parts)]]
+
     def _parts(self) -> list[_Part]:
         parts = []
         for marker in self._files.glob(f"{self.path}/*/_SUCCESS"):
@@ -108,7 +117,7 @@ class Table:
 
     def _current_parts(self) -> list[_Part]:
         parts = self._parts()
-        return parts[max((at for at, part in enumerate(parts) if part.is_full), default=0) :]
+        return parts[_last_overwrite(parts) :]
 
     def _next_number(self) -> int:
         return max((part.number for part in self._parts()), default=0) + 1

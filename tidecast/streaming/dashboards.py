@@ -13,7 +13,7 @@ from tidecast.functions.histograms import bucket_counts
 from tidecast.functions.numbers import is_finite
 from tidecast.functions.times import epoch_seconds, from_epoch_seconds, utc_now, within_span
 from tidecast.operators.canary import gate_reports
-from tidecast.operators.points import POINT_COLUMNS, usable_points
+from tidecast.operators.points import usable_points
 from tidecast.operators.reports import CANARY_METRICS, reports_of_kind
 from tidecast.operators.served import served_accuracy, with_actuals
 from tidecast.operators.service_metrics import LATENCY_WINDOW, rate_measures, read_p95
@@ -104,14 +104,11 @@ def start_forecast_accuracy(
 
     def handle(batch: DataFrame, label: str) -> None:
         seen.append(batch, label)
-        day = list(TABLE_KEYS[name])
-        touched = materialize(
-            seen.read()
-            .where(within_span("target_date", batch))
-            .join(batch.select(*day).distinct(), day, "left_semi")
-        )
-        predictions = touched.dropna(subset=["prediction"]).drop("row_id", "y")
-        scored = with_actuals(predictions, touched.dropna(subset=["y"]).select(*POINT_COLUMNS))
+        day, so_far = list(TABLE_KEYS[name]), seen.read()
+        predictions = so_far.where("prediction IS NOT NULL").select(*day, "ds", "prediction")
+        touched = batch.where(within_span("target_date", predictions)).select(*day).distinct()
+        affected = predictions.where(within_span("target_date", batch)).join(touched, day, "left_semi")
+        scored = with_actuals(materialize(affected), usable_points(so_far))
         errors = served_accuracy(scored.dropna(subset=["actual"]), *day).drop("n_predictions")
         accuracy.upsert(errors.withColumn("accuracy_percent", accuracy_percent(F.col("mape"))), label)
 
