@@ -63,7 +63,7 @@ def ingest_request(
 
 
 def stump_bundle(bundle_id: int, series_id: int, saved_on: float, base_score: float) -> dict:
-    """A ``model_bundles`` row that predicts its base score, plus 1 where ``lag_1`` is at least 0."""
+    """A ``model_bundles`` row that adds 1 to its base score unless ``lag_1`` is negative."""
     nodes = [(0, 1, "lag_1", 0.0, None), (0, 2, None, None, 0.0), (0, 3, None, None, 1.0)]
     return {
         "bundle_id": bundle_id,
@@ -77,7 +77,9 @@ def stump_bundle(bundle_id: int, series_id: int, saved_on: float, base_score: fl
     }
 
 
-def realtime_request(request_id: int, series_id: int, received_on: float, n_values: int = 30) -> dict:
+def realtime_request(
+    request_id: int, series_id: int, received_on: float, n_values: int = 30
+) -> dict:
     """A ``predict_requests`` row that posts a list of fives."""
     return {
         "request_id": request_id,

@@ -63,7 +63,9 @@ def test_rows_without_a_regressor_still_feed_the_lags(spark, make_data, workspac
     history[28]["price"], history[29]["price"], history[30]["promo"] = None, NAN, None
     found = create_features_exogenous(spark, make_data(series_points=history), workspace.root)
     assert_same_rows(found.select("y", "lag_1", "lag_3"), [(31.0, 30.0, 28.0)])
-    assert workspace.read_json("feature_list.json") == {"feature_cols": ["price", "promo", *FEATURES]}
+    assert workspace.read_json("feature_list.json") == {
+        "feature_cols": ["price", "promo", *FEATURES]
+    }
 
 
 def test_refreshed_table_equals_a_full_rebuild(spark, make_data, workspace):

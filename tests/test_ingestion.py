@@ -60,12 +60,17 @@ def text_pairs(source):
         ts_at, y_at = header.index(ts_field), header.index(y_field)
         if any(len(line) > len(header) for line in lines):
             raise ValueError("too many fields")
-        return [((line + [""] * len(header))[ts_at], (line + [""] * len(header))[y_at]) for line in lines]
+        return [
+            ((line + [""] * len(header))[ts_at], (line + [""] * len(header))[y_at])
+            for line in lines
+        ]
     document = json.loads(source["body"])
     rows = document["data"] if isinstance(document, dict) else document
     if not {ts_field, y_field} <= {key for row in rows for key in row.keys()}:
         raise ValueError("missing key")
-    return [("" if row.get(ts_field) is None else row[ts_field], str(row.get(y_field))) for row in rows]
+    return [
+        ("" if row.get(ts_field) is None else row[ts_field], str(row.get(y_field))) for row in rows
+    ]
 
 
 def parsed_points(source):
@@ -76,7 +81,9 @@ def parsed_points(source):
             if ds_text.strip(" "):
                 moment = datetime.fromisoformat(ds_text.strip(" "))
                 moment = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-                if re.fullmatch(r"(?ai) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity) *", y_text):
+                if re.fullmatch(
+                    r"(?ai) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity) *", y_text
+                ):
                     points.setdefault(moment, float(y_text))
     except (AttributeError, KeyError, TypeError, ValueError):
         return None
@@ -104,7 +111,9 @@ def test_files_read_as_the_standard_library_reads_them(spark, medium_data, sourc
 
 
 @pytest.mark.parametrize(("source_type", "bodies"), [("csv", CSV_BODIES), ("http", JSON_BODIES)])
-def test_odd_files_are_read_or_listed_with_a_reason(spark, make_data, workspace, source_type, bodies):
+def test_odd_files_are_read_or_listed_with_a_reason(
+    spark, make_data, workspace, source_type, bodies
+):
     files = [
         {"file_id": at - 1, "series_id": 1, "source_type": source_type.upper(), "body": body}
         for at, body in enumerate(bodies)
@@ -173,7 +182,9 @@ def test_first_csv_line_wins_also_when_the_file_is_split(spark, workspace, tmp_p
     path.write_text("series_id,ds,y\n" + "".join(f"1,2025-01-01,{-at}\n" for at in range(5, 900)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        assert_same_rows(ingest_source(workspace, SourceSettings(uri=str(path))), [(1, day(0), -5.0)])
+        assert_same_rows(
+            ingest_source(workspace, SourceSettings(uri=str(path))), [(1, day(0), -5.0)]
+        )
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -191,7 +202,9 @@ def test_table_source_fails_whole_series_and_takes_its_own_output_unchanged(spar
     literal_rows(spark, rows, "series_id int, ds string, y string").createOrReplaceTempView("raw")
     source = SourceSettings("table", table="raw", query="  ")
     points = ingest_source(workspace, source)
-    assert_same_rows(points, [(1, day(0), -INF), (1, datetime(2025, 3, 9, 2, 30, 0, 250_000), 1e-7)])
+    assert_same_rows(
+        points, [(1, day(0), -INF), (1, datetime(2025, 3, 9, 2, 30, 0, 250_000), 1e-7)]
+    )
     assert_same_rows(workspace.table("failures").read(), [(2, "bad_timestamp", "2025-02-30")])
     points.createOrReplaceTempView("raw")
     assert_same_rows(ingest_source(workspace, source), points, absolute=0)

@@ -22,7 +22,7 @@ from tidecast.settings import DEPTHWISE_TREES, LEAFWISE_TREES, SEASONAL, Boostin
 from tidecast.sources.inputs import read_input
 from tidecast.sources.runs import Run
 
-# A learned model must err less than this share of what the naive forecast errs, in the median series.
+# In the median series, a learned model's error must be below this share of the naive one.
 QUALITY_BAR = 0.85
 FEW_TREES = replace(DEPTHWISE_TREES, n_trees=30)
 
@@ -34,7 +34,11 @@ def points(spark, small_data):
 
 def held_out(data_dir, statement, min_rows):
     """The last 14 rows of each long enough series, with the last value before them."""
-    rows = expected_table(data_dir, sql.statement(statement)).to_pandas().sort_values(["ds", "row_id"])
+    rows = (
+        expected_table(data_dir, sql.statement(statement))
+        .to_pandas()
+        .sort_values(["ds", "row_id"])
+    )
     rows = rows[rows.groupby("series_id").y.transform("size") >= min_rows]
     last_known = rows.groupby("series_id").y.transform(lambda values: values.iloc[-15])
     return rows.assign(last_known=last_known).groupby("series_id").tail(14)
@@ -53,20 +57,67 @@ def median_error_ratio(predictions, expected, naive):
 def test_a_stump_finds_a_step_and_a_rare_flag():
     noise, flag = np.random.default_rng(0).random(1000), np.arange(1000) < 5
     stump = BoostingSettings(n_trees=1, learning_rate=1, max_depth=1)
-    base, (root, *leaves) = boost(np.column_stack([noise, flag]), 2 + 8.0 * flag, ["noise", "flag"], stump)
+    base, (root, *leaves) = boost(
+        np.column_stack([noise, flag]), 2 + 8.0 * flag, ["noise", "flag"], stump
+    )
     assert root.feature == "flag"
     assert 0 < root.threshold <= 1
     assert [base + node.leaf for node in sorted(leaves)] == pytest.approx([2, 10])
 
 
+def exhaustive_tree(inputs, residual, settings):
+    """The rows of each leaf of the tree that trying every split of every leaf grows."""
+
+    def score(rows):
+        return residual[rows].sum() ** 2 / (len(rows) + settings.l2_penalty)
+
+    leaves = {1: np.arange(len(residual))}
+    while len(leaves) != settings.max_leaves:
+        splits = [
+            (score(left) + score(right) - score(rows), number, left, right)
+            for number, rows in leaves.items()
+            if number < 2 ** (settings.max_depth or 30)
+            for column in inputs[rows].T
+            for left, right in [(rows[column < v], rows[column >= v]) for v in np.unique(column)]
+            if min(len(left), len(right)) >= settings.min_leaf_rows
+        ]
+        gain, number, left, right = max(splits, key=lambda split: split[0], default=(0,) * 4)
+        if gain <= 0:
+            break
+        del leaves[number]
+        leaves |= {2 * number: left, 2 * number + 1: right}
+    return leaves
+
+
+@pytest.mark.parametrize(
+    "settings", [replace(DEPTHWISE_TREES, row_share=1, feature_share=1), LEAFWISE_TREES]
+)
+def test_boosting_equals_an_exhaustive_search(settings):
+    draw = np.random.default_rng(0)
+    inputs = draw.integers(8, size=(2000, 3)).astype(float)
+    target = inputs[:, 0] * inputs[:, 1] + inputs[:, 2] + draw.normal(size=2000)
+    base, nodes = boost(inputs, target, list("abc"), replace(settings, n_trees=3))
+    residual = target - base
+    for tree in range(3):
+        values = []
+        for rows in exhaustive_tree(inputs, residual, settings).values():
+            values.append(0.05 * residual[rows].sum() / (len(rows) + settings.l2_penalty))
+            residual[rows] -= values[-1]
+        found = [node.leaf for node in nodes if node.tree == tree and node.feature is None]
+        assert sorted(found) == pytest.approx(sorted(values))
+
+
 @pytest.mark.parametrize(("settings", "most_leaves"), [(DEPTHWISE_TREES, 64), (LEAFWISE_TREES, 31)])
 def test_trees_use_but_never_exceed_their_size(settings, most_leaves):
-    inputs = np.random.default_rng(0).normal(size=(3000, 4))
-    _, nodes = boost(inputs, inputs.sum(axis=1), list("abcd"), replace(settings, n_trees=20))
+    # The target counts ten coin flips, so every leaf down to the limit has a split worth making.
+    inputs = np.random.default_rng(0).integers(2, size=(5000, 10)).astype(float)
+    _, nodes = boost(inputs, inputs.sum(axis=1), list("abcdefghij"), replace(settings, n_trees=20))
     leaves = Counter(node.tree for node in nodes if node.feature is None)
     assert sorted(leaves) == list(range(20))
     assert max(leaves.values()) == most_leaves
-    assert settings.max_depth is None or max(node.node for node in nodes) < 2 ** (settings.max_depth + 1)
+    assert settings.max_depth is None or max(node.node for node in nodes) < 2 ** (
+        settings.max_depth + 1
+    )
 
 
 @pytest.mark.parametrize(
@@ -77,7 +128,9 @@ def test_trees_use_but_never_exceed_their_size(settings, most_leaves):
         (training.forecast_with_regressors, "create_features_exogenous", "depthwise_trees", 400),
     ],
 )
-def test_trees_beat_the_previous_value(spark, medium_data, workspace, query, statement, name, n_trees):
+def test_trees_beat_the_previous_value(
+    spark, medium_data, workspace, query, statement, name, n_trees
+):
     expected = held_out(medium_data, statement, min_rows=15)
     predictions = query(spark, medium_data, workspace.root, "trial")
     assert median_error_ratio(predictions, expected, "lag_1") < QUALITY_BAR
@@ -96,7 +149,9 @@ def test_seasonal_model_beats_the_last_known_value(spark, medium_data):
 
 
 @pytest.mark.parametrize(("settings", "n_unaffected"), [(FEW_TREES, 1), (SEASONAL, 14)])
-def test_held_out_values_reach_neither_the_fit_nor_their_own_prediction(points, settings, n_unaffected):
+def test_held_out_values_reach_neither_the_fit_nor_their_own_prediction(
+    points, settings, n_unaffected
+):
     """Trees see earlier held-out values as lags, so only their first prediction must stay."""
     numbered = in_series_order(points).numbered()
     changed = numbered.withColumn("y", F.expr("if(from_end <= 14, 1e6, y)")).select(*points.columns)
@@ -137,12 +192,16 @@ def test_a_loaded_model_predicts_like_the_fresh_one(spark, small_data, workspace
     found = training.train_save_score(spark, small_data, workspace.root).toPandas()
     assert len(found) == points.groupBy("series_id").count().where("count >= 29").count()
     np.testing.assert_allclose(found.prediction_loaded, found.prediction_fresh, rtol=1e-12)
-    found = found.merge(next_step_features(points).toPandas(), on=["series_id", "ds"], validate="1:1")
+    found = found.merge(
+        next_step_features(points).toPandas(), on=["series_id", "ds"], validate="1:1"
+    )
     assert (found.last_y == found.lag_1).all()
     assert (found.prediction_loaded / found.roll_mean_7 - 1).abs().median() < 0.25
 
     with pytest.raises(ValueError, match="lag_7"):
-        BoostedTrees.load(workspace.folder("bundle")).predict(next_step_features(points).drop("lag_7"))
+        BoostedTrees.load(workspace.folder("bundle")).predict(
+            next_step_features(points).drop("lag_7")
+        )
     with pytest.raises(FileNotFoundError):
         BoostedTrees.load(workspace.folder("absent"))
 
@@ -167,7 +226,9 @@ def test_decomposition_equals_dense_least_squares(spark, medium_data, workspace,
         )
 
 
-def test_outlook_continues_a_clean_pattern_and_leaves_out_unsupported_cycles(spark, make_data, workspace):
+def test_outlook_continues_a_clean_pattern_and_leaves_out_unsupported_cycles(
+    spark, make_data, workspace
+):
     def pattern(at):
         return 100 + 0.2 * at + 10 * math.sin(2 * math.pi * at / 7)
 
@@ -198,7 +259,9 @@ def test_backtest_folds_meet_the_bar_at_every_origin(spark, small_data, workspac
     assert_same_rows(best, expected_table(small_data, folds))
 
     rows = found.toPandas()
-    assert (rows.rmse == rows.groupby(["series_id", "fold_no"]).rmse.transform("min"))[rows.is_best].all()
+    assert (
+        rows.rmse == rows.groupby(["series_id", "fold_no"]).rmse.transform("min")
+    )[rows.is_best].all()
     ratios = (rows.mae / rows.naive_mae).groupby([rows.fold_no, rows.model_name]).median()
     assert len(ratios) == 6
     assert (ratios < QUALITY_BAR).all()

@@ -20,7 +20,12 @@ from tests.support import (
 )
 from tidecast.operators.canary import gate_reports, split_traffic
 from tidecast.operators.distributions import two_sample_test
-from tidecast.operators.drift import SUMMARY_SIZE, check_drift, drift_between_months, monthly_summaries
+from tidecast.operators.drift import (
+    SUMMARY_SIZE,
+    check_drift,
+    drift_between_months,
+    monthly_summaries,
+)
 from tidecast.operators.service_metrics import hourly_latency_quantiles, scraped_prediction_rate
 from tidecast.queries import canary, drift, monitoring, sql
 from tidecast.settings import CanarySettings, DriftSettings
@@ -29,11 +34,21 @@ from tidecast.sources.runs import Run, recorded_events
 
 
 def text_lines(folder, pattern):
-    return [line for part in sorted(Path(folder).glob(pattern)) for line in part.read_text().splitlines()]
+    return [
+        line
+        for part in sorted(Path(folder).glob(pattern))
+        for line in part.read_text().splitlines()
+    ]
 
 
 def event(event_id, hour, kind, run_id="run", **fields):
-    return {"event_id": event_id, "event_time": day(hour / 24), "run_id": run_id, "kind": kind, **fields}
+    return {
+        "event_id": event_id,
+        "event_time": day(hour / 24),
+        "run_id": run_id,
+        "kind": kind,
+        **fields,
+    }
 
 
 def test_drift_of_short_equal_disjoint_and_shifted_series(make_input):
@@ -45,9 +60,16 @@ def test_drift_of_short_equal_disjoint_and_shifted_series(make_input):
         4: [1.0] * 90 + [2.0] * 90,
         5: list(noise + np.repeat([0, 2], 90)),
     }
-    *exact, shifted = check_drift(make_input("series_points", series_rows(history))).sort("series_id").collect()
+    *exact, shifted = check_drift(
+        make_input("series_points", series_rows(history))
+    ).sort("series_id").collect()
     short = ("insufficient_data", None, None)
-    assert exact == [(1, 0, *short), (2, 179, *short), (3, 185, "ok", 0, False), (4, 180, "ok", 1, True)]
+    assert exact == [
+        (1, 0, *short),
+        (2, 179, *short),
+        (3, 185, "ok", 0, False),
+        (4, 180, "ok", 1, True),
+    ]
     assert shifted.drift_detected
     assert 0.5 < shifted.drift_score < 1
 
@@ -56,9 +78,15 @@ def test_drift_job_takes_its_settings_and_writes_json(spark, make_data, workspac
     data = make_data(series_points=series_rows({1: [1.0, 2.0, 2.0, 3.0]}))
     drift.drift_check(spark, data, workspace.root, "one", DriftSettings(window=2, threshold=0.5))
     [result] = map(json.loads, text_lines(workspace.root, "runs/one/drift_results/*/part-*"))
-    assert (result["drift_score"], result["drift_detected"], result["threshold"]) == (0.5, False, 0.5)
+    assert (
+        result["drift_score"],
+        result["drift_detected"],
+        result["threshold"],
+    ) == (0.5, False, 0.5)
     assert result["checked_at"]
-    assert_same_rows(recorded_events(workspace).select("task_name", "success"), [("run_drift_check", True)])
+    assert_same_rows(
+        recorded_events(workspace).select("task_name", "success"), [("run_drift_check", True)]
+    )
 
 
 def test_series_that_were_not_chosen_for_retraining_are_listed(spark, make_data, workspace):
@@ -67,8 +95,12 @@ def test_series_that_were_not_chosen_for_retraining_are_listed(spark, make_data,
         return canary_report(report_id, series_id) | {"kind": "drift_output", "body": body}
 
     reports = [report(1, 1, False), report(2, 1, True), report(3, 2, True), report(4, 2, False)]
-    data = make_data(series_points=series_rows({1: [5.0], 2: [6.0], 3: [7.0]}), monitor_files=reports)
-    assert_same_rows(drift.series_to_retrain(spark, data, workspace.root, "one"), [(1, day(0), 5.0, 2)])
+    data = make_data(
+        series_points=series_rows({1: [5.0], 2: [6.0], 3: [7.0]}), monitor_files=reports
+    )
+    assert_same_rows(
+        drift.series_to_retrain(spark, data, workspace.root, "one"), [(1, day(0), 5.0, 2)]
+    )
     assert_same_rows(Run(workspace, "one").folder.table("series_not_chosen").read(), [(2,), (3,)])
 
 
@@ -94,14 +126,23 @@ def test_summaries_of_large_tied_months_are_small_and_accurate(spark):
 
 def test_hourly_quantiles_keep_their_rank_error(make_input):
     draw = np.random.default_rng(1)
-    groups = {day(at): draw.lognormal(size=size).round(3) for at, size in enumerate([1, 2, 21, 30_000])}
+    groups = {
+        day(at): draw.lognormal(size=size).round(3) for at, size in enumerate([1, 2, 21, 30_000])
+    }
     rows = [(ts, latency) for ts, group in groups.items() for latency in [*group, None, NAN, INF]]
     events = [
-        {"request_id": at, "ts": ts.replace(minute=at % 60), "endpoint": "batch", "latency_s": latency}
+        {
+            "request_id": at,
+            "ts": ts.replace(minute=at % 60),
+            "endpoint": "batch",
+            "latency_s": latency,
+        }
         for at, (ts, latency) in enumerate(rows)
     ]
     found = records(hourly_latency_quantiles(make_input("request_events", events + events[:50])))
-    assert {row["hour_start"]: row["n_requests"] for row in found} == {ts: len(g) for ts, g in groups.items()}
+    assert {row["hour_start"]: row["n_requests"] for row in found} == {
+        ts: len(g) for ts, g in groups.items()
+    }
     for row in found:
         group = groups[row["hour_start"]]
         for percentile in (50, 95, 99):
@@ -127,7 +168,9 @@ def test_gate_decisions_at_their_limits(make_input, canary_track, outcome):
 
 
 def test_gate_on_a_report_file(spark, tmp_path):
-    (tmp_path / "metrics.json").write_text(canary_report(1, 1, mape=9.2, p95_latency_ms=103)["body"])
+    (tmp_path / "metrics.json").write_text(
+        canary_report(1, 1, mape=9.2, p95_latency_ms=103)["body"]
+    )
     found = gate_reports(read_report_files(spark, str(tmp_path), 7, "canary_metrics"))
     expected = [(7, "promote", "canary_healthy", -0.08, 0.03, 1000, 90.8, 8.0)]
     assert_same_rows(found.drop("report_id", "kind", "written_at"), expected)
@@ -135,37 +178,59 @@ def test_gate_on_a_report_file(spark, tmp_path):
 
 def test_gate_takes_its_limits_and_records_each_report(spark, make_data, workspace):
     data = make_data(monitor_files=[canary_report(1, 1, mape=10.5), canary_report(2, 1, mape=None)])
-    found = canary.canary_gate(spark, data, workspace.root, settings=CanarySettings(max_error_delta=0.01))
+    found = canary.canary_gate(
+        spark, data, workspace.root, settings=CanarySettings(max_error_delta=0.01)
+    )
     invalid = (2, 1, "hold", "invalid_report", *[None] * 5)
-    assert_same_rows(found, [(1, 1, "rollback", "error_regression", 0.05, 0.0, 1000, 89.5, -5.0), invalid])
+    assert_same_rows(
+        found, [(1, 1, "rollback", "error_regression", 0.05, 0.0, 1000, 89.5, -5.0), invalid]
+    )
     events = recorded_events(workspace).select("subject_id", "kind", "success", "accuracy_percent")
-    assert_same_rows(events, [(1, "kpi", None, 89.5), (2, "task", False, None), (None, "task", True, None)])
+    assert_same_rows(
+        events, [(1, "kpi", None, 89.5), (2, "task", False, None), (None, "task", True, None)]
+    )
 
 
-def test_reports_written_from_logs_lead_the_gate_to_the_same_decisions(spark, medium_data, workspace):
+def test_reports_written_from_logs_lead_the_gate_to_the_same_decisions(
+    spark, medium_data, workspace
+):
     canary.canary_metrics_from_logs(spark, medium_data, workspace.root)
     lines = workspace.table("canary_reports", file_format="text").read()
-    reports = lines.selectExpr("bigint(get_json_object(value, '$.series_id')) AS series_id", "value AS body")
+    reports = lines.selectExpr(
+        "bigint(get_json_object(value, '$.series_id')) AS series_id", "value AS body"
+    )
     expected = expected_table(medium_data, sql.statement("canary_decision_from_logs"))
-    assert_same_rows(gate_reports(reports).select("series_id", "decision"), expected.select(["series_id", "decision"]))
+    assert_same_rows(
+        gate_reports(reports).select("series_id", "decision"),
+        expected.select(["series_id", "decision"]),
+    )
 
 
 def test_traffic_split_is_even_repeatable_and_grows_with_the_weight(spark):
     requests = spark.range(20_000).selectExpr("id * 1000 AS request_id", "id % 10 AS series_id")
 
     def canaries(rows, weight):
-        return split_traffic(rows, CanarySettings(weight_percent=weight)).where("assigned_track = 'canary'")
+        return split_traffic(rows, CanarySettings(weight_percent=weight)).where(
+            "assigned_track = 'canary'"
+        )
 
     tenth = canaries(requests, 10)
-    assert all(abs(n - 200) < math.sqrt(2000) for _, n in tenth.groupBy("series_id").count().collect())
-    assert_same_rows(canaries(requests.union(requests).where("series_id = 3"), 10), tenth.where("series_id = 3"))
+    assert all(
+        abs(n - 200) < math.sqrt(2000) for _, n in tenth.groupBy("series_id").count().collect()
+    )
+    assert_same_rows(
+        canaries(requests.union(requests).where("series_id = 3"), 10), tenth.where("series_id = 3")
+    )
     assert tenth.exceptAll(canaries(requests, 25)).isEmpty()
     assert (canaries(requests, 0).count(), canaries(requests, 100).count()) == (0, 20_000)
 
 
 def test_later_events_update_the_run_state_and_count_once(spark, make_data, workspace):
     final = {"task_name": "apply_canary_action", "success": True}
-    first = [event(1, 1, "task", **final), event(2, 2, "kpi", accuracy_percent=90.0, impact_percent=3.0)]
+    first = [
+        event(1, 1, "task", **final),
+        event(2, 2, "kpi", accuracy_percent=90.0, impact_percent=3.0),
+    ]
     first += [event(3, 0, "artifact", run_id="other"), event(4, 0, "task", run_id="")]
     second = [first[0], event(5, 0, "task"), event(6, 3, "task", **final)]
     second += [event(7, 2, "model_metrics", mape=120.0, model_version="8")]
@@ -178,12 +243,16 @@ def test_later_events_update_the_run_state_and_count_once(spark, make_data, work
     assert_same_rows(found, expected)
 
 
-def test_metric_text_groups_samples_under_their_family_and_escapes_labels(spark, make_data, workspace):
+def test_metric_text_groups_samples_under_their_family_and_escapes_labels(
+    spark, make_data, workspace
+):
     events = [event(1, 0, "model_metrics", run_id='a"b\\c\nd', rmse=INF, model_version="7")]
     events.append(event(2, 0, "lock", run_id=None, wait_seconds=1.5, acquired=True))
     monitoring.metrics_export(spark, make_data(run_events=events), workspace.root)
     lines = text_lines(workspace.root, "run_metrics/*/part-*")
-    assert [sum(line.startswith(mark) for line in lines) for mark in ("# HELP", "# TYPE")] == [13, 13]
+    assert [
+        sum(line.startswith(mark) for line in lines) for mark in ("# HELP", "# TYPE")
+    ] == [13, 13]
     assert r'model_rmse{run_id="a\"b\\c\nd"} +Inf' in lines
     assert r'model_version_promoted{run_id="a\"b\\c\nd",version="7"} 1.0' in lines
     assert "promotion_lock_wait_seconds_sum 1.5" in lines

@@ -16,7 +16,9 @@ ROW = {"ds": "2025-01-01", "y": 1}
 
 
 def verdicts(check, requests):
-    return [row.verdict for row in check(requests).orderBy("request_id").select("verdict").collect()]
+    return [
+        row.verdict for row in check(requests).orderBy("request_id").select("verdict").collect()
+    ]
 
 
 def test_ingest_verdicts(make_input):
@@ -34,7 +36,15 @@ def test_ingest_verdicts(make_input):
         ({"rows": ROW}, "bad_length"),
         ({"rows": [7] * 50_001}, "bad_length"),
     ]
-    bad_rows = [None, 7, [ROW], {"x": 1}, {"ds": "2025-01-01"}, {**ROW, "x": None}, {"ds": 5, "y": 1}]
+    bad_rows = [
+        None,
+        7,
+        [ROW],
+        {"x": 1},
+        {"ds": "2025-01-01"},
+        {**ROW, "x": None},
+        {"ds": 5, "y": 1},
+    ]
     bad_rows += [{**ROW, "y": y} for y in (None, True, "inf", "NaN", [1], "")]
     cases += [({"rows": [ROW, row]}, "bad_row") for row in bad_rows]
     requests = [{"request_id": at, "body": json.dumps(body)} for at, (body, _) in enumerate(cases)]
@@ -73,7 +83,9 @@ def scenario():
     store = {key: {day(at): (float(key), None) for at in range(6)} for key in (1, 2)}
     requests, sizes = [], {}
     for request_id in range(150):
-        series_id, mode = draw.choice([1, 1, 1, 2, 3]), draw.choice(["merge"] * 12 + ["replace", "bad"])
+        series_id, mode = draw.choice([1, 1, 1, 2, 3]), draw.choice(
+            ["merge"] * 12 + ["replace", "bad"]
+        )
         points = [(draw.randrange(25), draw.random()) for _ in range(draw.randint(1, 4))]
         requests.append(ingest_request(request_id, series_id, 30 + request_id // 4, points, mode))
         if mode != "bad":
@@ -86,7 +98,9 @@ def scenario():
 
 def test_responses_report_the_size_after_each_request(spark, make_data, scenario, tiny_blocks):
     history, requests, _, sizes = scenario
-    responses = ingest_api_responses(spark, make_data(series_points=history, ingest_requests=requests))
+    responses = ingest_api_responses(
+        spark, make_data(series_points=history, ingest_requests=requests)
+    )
     assert_same_rows(responses.select("request_id", "rows_written"), sizes.items())
 
 
@@ -99,7 +113,9 @@ def test_order_repetition_and_compaction_do_not_change_the_store(make_input, wor
         apply_requests(workspace, store, make_input("ingest_requests", batch))
     assert_same_rows(store.read().drop("written_at"), final)
     rejected = [(request_id, "bad_mode") for request_id, size in sizes.items() if size is None]
-    assert_same_rows(workspace.table(INGEST_QUARANTINE).read().select("request_id", "verdict"), rejected)
+    assert_same_rows(
+        workspace.table(INGEST_QUARANTINE).read().select("request_id", "verdict"), rejected
+    )
 
 
 @pytest.mark.parametrize("load", [upsert_merge, upsert_replace])

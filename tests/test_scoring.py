@@ -36,7 +36,9 @@ def tree_sum(bundle, features):
     for tree in {node["tree"] for node in bundle["nodes"]}:
         number = 1
         while True:
-            here = [node for node in bundle["nodes"] if (node["tree"], node["node"]) == (tree, number)]
+            here = [
+                node for node in bundle["nodes"] if (node["tree"], node["node"]) == (tree, number)
+            ]
             if len(here) != 1:
                 return None
             feature, threshold, leaf = (here[0][name] for name in ("feature", "threshold", "leaf"))
@@ -59,7 +61,9 @@ def recursive_forecasts(data_dir):
         values = series["ys"]
         for step in range(1, 15):
             ds = series["last_ds"] + timedelta(days=step)
-            values.append(None if values[-1] is None else tree_sum(series, features_after(values, ds)))
+            values.append(
+                None if values[-1] is None else tree_sum(series, features_after(values, ds))
+            )
             yield series["series_id"], step, ds, series["bundle_id"], values[-1]
 
 
@@ -76,9 +80,11 @@ def random_nodes(draw, tree, number=1):
 
 @pytest.fixture
 def damaged_fleet(spark, make_data):
-    """Random, partly broken bundles, in Arrow batches so small that a forest's rows span several."""
+    """Random, partly broken bundles, and Arrow batches too small for one forest's rows."""
     draw = random.Random(5)
-    history = {key: [draw.uniform(0, 8) for _ in range(400 if key == 9 else 36)] for key in range(60)}
+    history = {
+        key: [draw.uniform(0, 8) for _ in range(400 if key == 9 else 36)] for key in range(60)
+    }
     bundles = [
         stump_bundle(key, key, 0, draw.random() - 6)
         | {"nodes": [node for tree in (7, -1, 0) for node in random_nodes(draw, tree)]}
@@ -90,7 +96,9 @@ def damaged_fleet(spark, make_data):
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_a_broken_tree_voids_only_the_walks_that_reach_the_damage(spark, damaged_fleet, tiny_blocks):
+def test_a_broken_tree_voids_only_the_walks_that_reach_the_damage(
+    spark, damaged_fleet, tiny_blocks
+):
     expected = expected_table(damaged_fleet, sql.statement("score_stored_series"))
     assert 0 < expected["prediction"].null_count < expected.num_rows
     assert_same_rows(serving.score_stored_series(spark, damaged_fleet), expected)
@@ -103,9 +111,16 @@ def test_recursive_forecast_equals_stepping_by_hand(spark, request, data):
     assert_same_rows(found, list(recursive_forecasts(data_dir)))
 
 
-def test_realtime_requests_use_the_bundle_of_their_time_and_are_logged_once(spark, make_data, workspace):
+def test_realtime_requests_use_the_bundle_of_their_time_and_are_logged_once(
+    spark, make_data, workspace
+):
     seasonal = {"bundle_id": 4, "series_id": 1, "saved_at": day(20), "kind": "seasonal"}
-    bundles = [stump_bundle(1, 1, 5, 10), stump_bundle(3, 1, 9, 30), stump_bundle(2, 1, 9, 20), seasonal]
+    bundles = [
+        stump_bundle(1, 1, 5, 10),
+        stump_bundle(3, 1, 9, 30),
+        stump_bundle(2, 1, 9, 20),
+        seasonal,
+    ]
     requests = [realtime_request(at, 1, at) for at in (4, 5, 9, 9, 21)]
     requests.append(realtime_request(6, 1, 6, n_values=29))
     data = make_data(predict_requests=requests, model_bundles=bundles)
@@ -124,19 +139,26 @@ def test_realtime_requests_use_the_bundle_of_their_time_and_are_logged_once(spar
 def test_a_rerun_logs_nothing_twice(spark, small_data, workspace, query):
     query(spark, small_data, workspace.root)
     predictions = query(spark, small_data, workspace.root).select("ds", "prediction").dropna()
-    assert_same_rows(PredictionLog(workspace).read().select("ds", "prediction").dropna(), predictions)
+    assert_same_rows(
+        PredictionLog(workspace).read().select("ds", "prediction").dropna(), predictions
+    )
 
 
 def test_posted_features_are_checked_against_the_bundle_of_the_chosen_stage(spark, make_data):
     nodes = [(0, 1, "price", 2.0, None), (0, 2, None, None, 1.0), (0, 3, None, None, 2.0)]
     staged = {"stage": "staging", "feature_cols": ["price", "promo"], "nodes": nodes}
-    bundles = [stump_bundle(1, 1, 0, 10) | staged, stump_bundle(2, 1, 0, 20) | {"stage": "Production"}]
+    bundles = [
+        stump_bundle(1, 1, 0, 10) | staged,
+        stump_bundle(2, 1, 0, 20) | {"stage": "Production"},
+    ]
     bodies = [{"price": 2, "promo": 0, "x": "y"}, {"price": 1}, {"price": "1", "promo": 0}, []]
     requests = [
         {"request_id": at, "series_id": 1, "endpoint": "registry", "body": json.dumps(body)}
         for at, body in enumerate(bodies)
     ]
     data = make_data(predict_requests=requests, model_bundles=bundles)
-    found = serving.score_feature_requests(spark, data, stage="Staging").drop("series_id", "bundle_id")
+    found = serving.score_feature_requests(spark, data, stage="Staging").drop(
+        "series_id", "bundle_id"
+    )
     expected = [(0, "ok", 12.0), (1, "bad_features", None), (2, "bad_features", None)]
     assert_same_rows(found, [*expected, (3, "rejected", None)])

@@ -88,7 +88,9 @@ def test_running_max_is_carried_over_blocks_without_values(rows, include_current
 @pytest.mark.parametrize("count", [3, 1200])
 def test_last_rows(rows, values, count):
     found = OrderedGroups(rows, ["key"], ["time", "id"]).last(count).where("key = 'hot'")
-    newest = sorted(((time, row_id) for row_id, key, time, _ in values if key == "hot"), reverse=True)
+    newest = sorted(
+        ((time, row_id) for row_id, key, time, _ in values if key == "hot"), reverse=True
+    )
     expected = [(row_id, place) for place, (_, row_id) in enumerate(newest[:count], start=1)]
     assert_same_rows(found.select("id", "from_end"), expected)
 
@@ -131,7 +133,11 @@ def test_cumulative_quantile(rows, values):
     hourly = rows.withColumn("hour", F.hour("time"))
     periods = hourly.select("key", "hour").distinct()
     expected = [
-        (key, hour, float(np.quantile([v for _, k, t, v in values if k == key and t.hour <= hour], 0.95)))
+        (
+            key,
+            hour,
+            float(np.quantile([v for _, k, t, v in values if k == key and t.hour <= hour], 0.95)),
+        )
         for key, hour in periods.collect()
     ]
     assert_same_rows(cumulative_quantile(hourly, periods, ["key"], "hour", "value", 0.95), expected)
@@ -150,7 +156,12 @@ def test_two_sample_test(rows, values):
 
 
 def test_a_score_exactly_on_the_threshold_is_not_above_it(spark):
-    rows = [(shift, v + shift * side, bool(side)) for shift in (3, 4) for v in range(20) for side in (0, 1)]
+    rows = [
+        (shift, v + shift * side, bool(side))
+        for shift in (3, 4)
+        for v in range(20)
+        for side in (0, 1)
+    ]
     samples = literal_rows(spark, rows, "shift int, value int, is_current boolean")
     found = two_sample_test(samples, ["shift"], "value", F.col("is_current"), 0.15)
     assert_same_rows(found, [(3, 20, 20, 0.15, False), (4, 20, 20, 0.2, True)])

@@ -60,7 +60,9 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(workspace):
 
 
 @pytest.mark.parametrize("compact_after", [2, 32])
-def test_keyed_table_applies_upserts_and_deletions_in_order(workspace, pairs, monkeypatch, compact_after):
+def test_keyed_table_applies_upserts_and_deletions_in_order(
+    workspace, pairs, monkeypatch, compact_after
+):
     monkeypatch.setattr(tables, "COMPACT_AFTER", compact_after)
     table = workspace.keyed_table("current", ["key"])
     table.upsert(pairs((1, "a"), (2, "a"), (3, "a")), "first")

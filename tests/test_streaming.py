@@ -76,8 +76,12 @@ def test_canary_gate_in_any_order(small_data, workspace, feed, stop_once):
     feed(dashboards.start_canary_gate, monitor_files=[])
     current = dashboards.read_dashboard(workspace, "canary_decisions").drop("written_at")
     assert_same_rows(current, expected_table(small_data, sql.statement("stream_canary_gate")))
-    decided = expected_table(small_data, sql.statement("canary_gate")).select(["report_id", "reason"])
-    assert_same_rows(workspace.table(dashboards.CANARY_HISTORY).read().select("report_id", "reason"), decided)
+    decided = expected_table(small_data, sql.statement("canary_gate")).select(
+        ["report_id", "reason"]
+    )
+    assert_same_rows(
+        workspace.table(dashboards.CANARY_HISTORY).read().select("report_id", "reason"), decided
+    )
 
 
 def test_drift_monitor_places_late_points_and_triggers_once_per_batch(workspace, feed, stop_once):
@@ -95,7 +99,9 @@ def test_drift_monitor_places_late_points_and_triggers_once_per_batch(workspace,
     assert_same_rows(triggers.select("series_id", "drift_score"), [(1, 1.0)])
 
 
-@pytest.mark.parametrize(("query", "job"), [("stream_features", "features"), ("stream_point_scoring", "point_scoring")])
+@pytest.mark.parametrize(
+    ("query", "job"), [("stream_features", "features"), ("stream_point_scoring", "point_scoring")]
+)
 def test_ordered_jobs_resume_inside_a_batch(spark, small_data, workspace, stop_once, query, job):
     for after_writing in (True, False):
         with stop_once(f"{job}/tails", after_writing):
@@ -105,7 +111,10 @@ def test_ordered_jobs_resume_inside_a_batch(spark, small_data, workspace, stop_o
     late = f"""
         SELECT row_id FROM ({sql.statement("points")})
         EXCEPT SELECT row_id FROM ({sql.statement("points_in_time_order")})"""
-    assert_same_rows(workspace.table(f"{job}/late_points").read().select("row_id"), expected_table(small_data, late))
+    assert_same_rows(
+        workspace.table(f"{job}/late_points").read().select("row_id"),
+        expected_table(small_data, late),
+    )
 
 
 def test_accuracy_waits_for_either_side_and_follows_corrections(workspace, feed):
@@ -150,19 +159,25 @@ def test_a_lateness_bound_lets_go_of_old_state(workspace, make_input):
     for at in range(3):
         event = {"request_id": at, "ts": day(at), "endpoint": "batch"}
         deliver(workspace, "request_events", make_input("request_events", [event]), at)
-        job = dashboards.start_request_rate(inbox_stream(workspace, "request_events"), workspace, "1 hour")
+        job = dashboards.start_request_rate(
+            inbox_stream(workspace, "request_events"), workspace, "1 hour"
+        )
         job.awaitTermination()
     assert [state.numRowsTotal for state in job.lastProgress.stateOperators] == [1, 1]
     assert dashboards.read_dashboard(workspace, "request_rate").count() == 3
 
 
-def test_the_loop_retrains_on_drift_or_age_and_serves_the_new_champion(spark, make_data, workspace, stop_once):
+def test_the_loop_retrains_on_drift_or_age_and_serves_the_new_champion(
+    spark, make_data, workspace, stop_once
+):
     """Series 1 drifts at once, series 2 only outlives its model, and series 3 gets no new data."""
     posts = [
         ingest_request(1, 1, 200, [(at, 50.0) for at in range(180, 200)]),
         ingest_request(2, 2, 200, [(180, 5.0)]),
     ]
-    asked = [realtime_request(10 * key + at, key, 199.9 + 3 * at) for key in (1, 2, 3) for at in range(3)]
+    asked = [
+        realtime_request(10 * key + at, key, 199.9 + 3 * at) for key in (1, 2, 3) for at in range(3)
+    ]
     data = make_data(
         series_points=series_rows({key: [5.0] * 180 for key in (1, 2, 3)}),
         model_bundles=[stump_bundle(key, key, 199, 1000.0) for key in (1, 2, 3)],
@@ -171,7 +186,9 @@ def test_the_loop_retrains_on_drift_or_age_and_serves_the_new_champion(spark, ma
         predict_requests=asked,
     )
     models = {"depthwise_trees": replace(DEPTHWISE_TREES, n_trees=10)}
-    settings = RunSettings(TrainingSettings(tuple(models), models=models), retrain_every=timedelta(days=2))
+    settings = RunSettings(
+        TrainingSettings(tuple(models), models=models), retrain_every=timedelta(days=2)
+    )
     with stop_once("releases/entries", after_writing=True):
         streams.autonomous_retraining_loop(spark, data, workspace.root, settings)
     history = streams.autonomous_retraining_loop(spark, data, workspace.root, settings)

@@ -26,7 +26,8 @@ SMALL_MODELS = {
     for name, model in MODELS.items()
 }
 QUICK_RUN = RunSettings(training=TrainingSettings(("depthwise_trees",), models=SMALL_MODELS))
-NEXT_VERSION = "1 + coalesce((SELECT max(version) FROM model_bundles WHERE series_id = s.series_id), 0)"
+NEXT_VERSION = """
+    1 + coalesce((SELECT max(version) FROM model_bundles WHERE series_id = s.series_id), 0)"""
 
 
 def entries(spark, origin, series_ids):
@@ -54,10 +55,15 @@ def test_champion_choice(make_input):
     ]
     found = pick_champions(make_input("training_runs", runs))
     expected = [("b", "a", 4), ("z", "a", 0), ("b", "a", 1), ("b", "c", 0), ("only", None, None)]
-    assert found.select("champion", "challenger", "champion_advantage").collect() == [*expected, (None,) * 3]
+    assert found.select("champion", "challenger", "champion_advantage").collect() == [
+        *expected,
+        (None,) * 3,
+    ]
 
 
-@pytest.mark.parametrize("wrong", [{"candidates": ("magic",)}, {"candidates": ()}, {"primary_metric": "r2"}])
+@pytest.mark.parametrize(
+    "wrong", [{"candidates": ("magic",)}, {"candidates": ()}, {"primary_metric": "r2"}]
+)
 def test_unknown_candidates_and_metrics_are_refused(wrong):
     with pytest.raises(ValueError):
         TrainingSettings(**wrong)
@@ -72,11 +78,15 @@ def test_concurrent_writers_get_consecutive_versions(spark, workspace, make_inpu
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(register, ["a", "b", "c", "a"]))
     assert_same_rows(run_versions(workspace), [(1, 8), (1, 9), (1, 10), (2, 1), (2, 2), (2, 3)])
-    assert_same_rows(ModelRegistry(Run(workspace, "a")).aliases(), [(1, "champion", 10), (2, "champion", 3)])
+    assert_same_rows(
+        ModelRegistry(Run(workspace, "a")).aliases(), [(1, "champion", 10), (2, "champion", 3)]
+    )
     assert lock_summary(recorded_events(workspace)).first()[1:] == (4, 4, 0)
 
 
-def test_a_stop_before_the_alias_moves_is_repaired_by_a_restart(spark, small_data, workspace, stop_once):
+def test_a_stop_before_the_alias_moves_is_repaired_by_a_restart(
+    spark, small_data, workspace, stop_once
+):
     with stop_once("registry/aliases"):
         training.register_champions(spark, small_data, workspace.root)
     found = training.register_champions(spark, small_data, workspace.root)
@@ -85,8 +95,12 @@ def test_a_stop_before_the_alias_moves_is_repaired_by_a_restart(spark, small_dat
 
 def test_champions_are_ranked_saved_and_registered(spark, medium_data, workspace):
     settings = TrainingSettings(models=SMALL_MODELS)
-    found = training.train_and_register(spark, medium_data, workspace.root, "one", settings).toPandas()
-    trainable = f"SELECT series_id, {NEXT_VERSION} FROM ({sql.statement('series_readiness')}) s WHERE can_train"
+    found = training.train_and_register(
+        spark, medium_data, workspace.root, "one", settings
+    ).toPandas()
+    trainable = f"""
+        SELECT series_id, {NEXT_VERSION}
+        FROM ({sql.statement("series_readiness")}) s WHERE can_train"""
     next_version = dict(expected_table(medium_data, trainable).to_pandas().values)
     assert sorted(found.series_id) == sorted(list(next_version) * 3)
     found["listed"] = found.model_name.map(settings.candidates.index)
@@ -94,18 +108,32 @@ def test_champions_are_ranked_saved_and_registered(spark, medium_data, workspace
         champion, challenger, _ = rows.itertuples()
         assert list(rows.model_role) == ["champion", "challenger", "other"]
         assert champion.champion_advantage == pytest.approx(challenger.rmse - champion.rmse)
-        label = "seasonal-bundle-only" if champion.model_name == "seasonal" else str(next_version[series_id])
+        label = "seasonal-bundle-only" if champion.model_name == "seasonal" else str(
+            next_version[series_id]
+        )
         assert list(rows.model_version) == [label, None, None]
 
     run, champions = Run(workspace, "one"), found[found.model_role == "champion"]
     for name, rows in champions.groupby("model_name"):
         folder = bundle_folder(run, name)
-        saved = SeasonalModel.load(folder).coefficients if name == "seasonal" else BoostedTrees.load(folder).members
+        saved = SeasonalModel.load(
+            folder
+        ).coefficients if name == "seasonal" else BoostedTrees.load(folder).members
         assert {row.series_id for row in saved.collect()} == set(rows.series_id)
-    registered = [(key, int(next_version[key])) for key in champions.series_id[champions.model_name != "seasonal"]]
-    assert_same_rows(ModelRegistry(run).aliases().drop("alias").intersect(run_versions(workspace)), registered)
+    registered = [
+        (key, int(next_version[key]))
+        for key in champions.series_id[champions.model_name != "seasonal"]
+    ]
+    assert_same_rows(
+        ModelRegistry(run).aliases().drop("alias").intersect(run_versions(workspace)), registered
+    )
     events = dict(recorded_events(workspace).groupBy("kind").count().collect())
-    assert events == {"artifact": len(champions), "model_metrics": len(champions), "lock": 1, "task": 1}
+    assert events == {
+        "artifact": len(champions),
+        "model_metrics": len(champions),
+        "lock": 1,
+        "task": 1,
+    }
 
 
 def test_champions_stay_unregistered_while_the_registry_is_locked(workspace, make_input):
@@ -113,12 +141,16 @@ def test_champions_stay_unregistered_while_the_registry_is_locked(workspace, mak
     points = usable_points(make_input("series_points", series_rows({1: [1.0] * 43})))
     registry = ModelRegistry(run, lock_timeout_seconds=0)
     with exclusive(workspace.folder("registry/lock"), lambda *_: None):
-        found = train_and_register(run, points, make_input("model_bundles", []), QUICK_RUN.training, registry)
+        found = train_and_register(
+            run, points, make_input("model_bundles", []), QUICK_RUN.training, registry
+        )
     assert_same_rows(found.select("version", "model_version"), [(None, "unregistered")])
     assert lock_summary(recorded_events(workspace)).first()[1:] == (1, 0, 1)
 
 
-def test_a_run_that_stops_in_every_task_ends_like_an_unbroken_one(spark, small_data, workspace, stop_once):
+def test_a_run_that_stops_in_every_task_ends_like_an_unbroken_one(
+    spark, small_data, workspace, stop_once
+):
     def start():
         return training.retrain_run(spark, small_data, workspace.root, "nightly", QUICK_RUN)
 
@@ -135,14 +167,18 @@ def test_a_run_that_stops_in_every_task_ends_like_an_unbroken_one(spark, small_d
             WITH series_points AS (SELECT * EXCLUDE (pos, n) FROM snapshot)
             FROM ({sql.statement("drift_check")})
         ), decisions AS (
-            FROM ({sql.statement("canary_gate")}) JOIN ({sql.statement("latest_reports")}) USING (report_id)
+            FROM ({sql.statement("canary_gate")})
+            JOIN ({sql.statement("latest_reports")}) USING (report_id)
         )
         SELECT series_id, coalesce(n_points, 0) AS rows_ingested, rows_ingested >= 43 AS rmse,
-               if(rows_ingested >= 43, {NEXT_VERSION}, NULL) AS version, drift_score, drift_detected,
-               decision, CASE decision WHEN 'promote' THEN 2 WHEN 'rollback' THEN 1 ELSE 0 END AS n_actions
+               if(rows_ingested >= 43, {NEXT_VERSION}, NULL) AS version,
+               drift_score, drift_detected, decision,
+               CASE decision WHEN 'promote' THEN 2 WHEN 'rollback' THEN 1 ELSE 0 END AS n_actions
         FROM (SELECT DISTINCT series_id FROM series_points) s
         LEFT JOIN drift USING (series_id) LEFT JOIN decisions USING (series_id)"""
-    assert_same_rows(found.withColumn("rmse", F.col("rmse").isNotNull()), expected_table(small_data, expected))
+    assert_same_rows(
+        found.withColumn("rmse", F.col("rmse").isNotNull()), expected_table(small_data, expected)
+    )
     assert_same_rows(run_versions(workspace), found.select("series_id", "version").dropna())
 
     state = run_states(recorded_events(workspace).where("subject_id IS NULL")).first()
@@ -158,7 +194,9 @@ def test_only_drifted_series_are_retrained_and_only_once(spark, small_data, work
         JOIN ({sql.statement("series_readiness")}) USING (series_id, n_points)
         WHERE drift_detected"""
     for _ in range(2):
-        found = training.drift_triggered_retrain(spark, small_data, workspace.root, "hourly", QUICK_RUN)
+        found = training.drift_triggered_retrain(
+            spark, small_data, workspace.root, "hourly", QUICK_RUN
+        )
         assert_same_rows(found.drop("mae", "rmse"), expected_table(small_data, expected))
     assert found.where("mae BETWEEN 0 AND rmse").count() == found.count() > 0
     assert_same_rows(run_versions(workspace), found.select("series_id", "version"))
@@ -173,9 +211,16 @@ def test_without_drift_nothing_is_trained(spark, make_data, workspace):
 def test_logged_champions_continue_the_versions_in_training_order(spark, make_data):
     def run(training_id, trained_on, name):
         candidates = [(name, 1.0, 1.0, 1.0)]
-        return {"training_id": training_id, "series_id": 1, "trained_at": day(trained_on), "candidates": candidates}
+        return {
+            "training_id": training_id,
+            "series_id": 1,
+            "trained_at": day(trained_on),
+            "candidates": candidates,
+        }
 
     runs = [run(1, 9, "trees"), run(2, 5, "Seasonal"), run(4, 2, "trees"), run(3, 2, "trees")]
     data = make_data(training_runs=runs, model_bundles=[stump_bundle(2**31 - 1, 1, 0, 0.0)])
     found = training.register_champions(spark, data).select("training_id", "version", "has_alias")
-    assert_same_rows(found, [(3, 2**31, False), (4, 2**31 + 1, False), (2, None, False), (1, 2**31 + 2, True)])
+    assert_same_rows(
+        found, [(3, 2**31, False), (4, 2**31 + 1, False), (2, None, False), (1, 2**31 + 2, True)]
+    )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 # An ASCII decimal with optional sign and exponent, or an infinity. Stricter than Spark's cast,
 # which also takes 'NaN', '2.5d' and hexadecimal floats.
-_NUMBER_TEXT = r"\A *[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity)) *\z"
+_DECIMAL = r"(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?"
+_NUMBER_TEXT = rf"(?i)\A *[+-]?(?:{_DECIMAL}|inf|infinity) *\z"
 
 
 def is_finite(value: Column | str) -> Column:

@@ -154,7 +154,9 @@ def _scaled_inputs(names: Sequence[str]) -> Column:
     return input_array([scaled(name) for name in names])
 
 
-def _cohort_trainer(names: list[str], settings: BoostingSettings, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
+def _cohort_trainer(
+    names: list[str], settings: BoostingSettings, schema: pa.Schema
+) -> Callable[[pa.Table], pa.Table]:
     def train(examples: pa.Table) -> pa.Table:
         # A fixed row order makes a retried task grow the same trees.
         examples = examples.sort_by("row_id")

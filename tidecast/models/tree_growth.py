@@ -85,7 +85,8 @@ class _Grower:
         """
         settings, (n_rows, n_inputs) = self._settings, self._cells_by_row.shape
         is_sampled = self._random.random(n_rows) < settings.row_share
-        is_used = self._random.permutation(n_inputs) < max(1, int(settings.feature_share * n_inputs))
+        n_used = max(1, int(settings.feature_share * n_inputs))
+        is_used = self._random.permutation(n_inputs) < n_used
         min_rows = np.where(is_used, settings.min_leaf_rows, np.inf).repeat(_BINS)
 
         sample = np.flatnonzero(is_sampled)
@@ -112,8 +113,10 @@ class _Grower:
             np.add.at(totals, self._cells_by_row.take(chunk, axis=0).ravel(), amounts)
         return totals.reshape(n_inputs, _BINS).cumsum(axis=1).ravel()
 
-    def _assess(self, number: int, rows: np.ndarray, left: np.ndarray, min_rows: np.ndarray) -> _Leaf:
-        """A leaf with the histogram ``left`` and its best split that leaves enough rows each side."""
+    def _assess(
+        self, number: int, rows: np.ndarray, left: np.ndarray, min_rows: np.ndarray
+    ) -> _Leaf:
+        """A leaf with the histogram ``left``, and its best split with enough rows on each side."""
 
         def score(totals: np.ndarray | complex) -> np.ndarray | float:
             return totals.real * totals.real / (totals.imag + self._penalty)

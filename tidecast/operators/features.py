@@ -56,10 +56,8 @@ def build_features(points: DataFrame, regressors: Sequence[str] = ()) -> DataFra
     their values still feed the lags of later rows.
     """
     lagged = in_series_order(points).look_back(WARM_UP, _lags_over)
-    return (
-        _from_lags(lagged.dropna(subset=[f"lag_{WARM_UP}", *regressors]))
-        .select(*POINT_COLUMNS, *feature_names(regressors))
-    )
+    complete = lagged.dropna(subset=[f"lag_{WARM_UP}", *regressors])
+    return _from_lags(complete).select(*POINT_COLUMNS, *feature_names(regressors))
 
 
 def features_from_values(rows: DataFrame, preceding: str) -> DataFrame:

@@ -166,9 +166,9 @@ class _Blocks:
 
     def assign_with_overlap(self, rows: DataFrame) -> DataFrame:
         """As ``assign``, plus a copy of each block's closing rows in the block after it."""
-        blocks = F.expr(
-            f"if(get(_overlaps, {_BLOCK}) <= _place, array({_BLOCK}, {_BLOCK} + 1), array({_BLOCK}))"
-        )
+        own = F.col(_BLOCK)
+        is_closing = F.get("_overlaps", own) <= F.col("_place")
+        blocks = F.when(is_closing, F.array(own, own + 1)).otherwise(F.array(own))
         return self._search(rows, "left").select(
             *rows.columns, F.posexplode(blocks).alias("_is_copy", _BLOCK)
         )

@@ -48,7 +48,9 @@ def audit_stale_versions(
     """Per series and day, the predictions served by an older version than the one then due."""
     refresh = F.make_dt_interval(secs=F.lit(refresh_seconds))
     releases = bundles.dropna(subset=["version"]).select(
-        "series_id", (F.col("saved_at") + refresh).alias("created_at"), F.col("version").alias("due")
+        "series_id",
+        (F.col("saved_at") + refresh).alias("created_at"),
+        F.col("version").alias("due"),
     )
     served = logs.select("log_id", "series_id", "created_at", _version_number().alias("version"))
     behind = F.col("due").cast("bigint") - F.col("version")

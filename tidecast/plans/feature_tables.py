@@ -14,7 +14,9 @@ from tidecast.sources.series_store import SeriesStore
 from tidecast.sources.workspace import Workspace
 
 
-def write_features(workspace: Workspace, rows: DataFrame, regressors: Sequence[str] = ()) -> DataFrame:
+def write_features(
+    workspace: Workspace, rows: DataFrame, regressors: Sequence[str] = ()
+) -> DataFrame:
     """Write the table ``features`` and its ordered feature list, and return the table."""
     workspace.write_json("feature_list.json", {"feature_cols": feature_names(regressors)})
     features = build_features(usable_points(rows, *regressors), regressors)

@@ -50,7 +50,8 @@ def seasonal_outlook(
         .where(F.col("n_points") >= MIN_SEASONAL_POINTS)
     )
     days = future_steps(ends, horizon).select("series_id", "step_no", "ds")
-    return run.folder.table("forecasts").overwrite(SeasonalModel.fit(points, settings).components(days))
+    model = SeasonalModel.fit(points, settings)
+    return run.folder.table("forecasts").overwrite(model.components(days))
 
 
 def decompose(folder: Workspace, points: DataFrame) -> DataFrame:

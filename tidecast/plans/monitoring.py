@@ -43,7 +43,9 @@ def drift_task(run: Run, rows: DataFrame, settings: DriftSettings = DriftSetting
     return results.read()
 
 
-def canary_task(run: Run, reports: DataFrame, settings: CanarySettings = CanarySettings()) -> DataFrame:
+def canary_task(
+    run: Run, reports: DataFrame, settings: CanarySettings = CanarySettings()
+) -> DataFrame:
     """Decide each canary report and write the decisions, once per run.
 
     A valid report records its KPIs and an invalid one a failed attempt.
@@ -51,7 +53,8 @@ def canary_task(run: Run, reports: DataFrame, settings: CanarySettings = CanaryS
     table = run.folder.table("decisions")
     if not run.has_finished(CANARY_TASK):
         with run.task(CANARY_TASK) as events:
-            decisions = table.overwrite(gate_reports(reports, settings).withColumn("checked_at", utc_now()))
+            decided = gate_reports(reports, settings)
+            decisions = table.overwrite(decided.withColumn("checked_at", utc_now()))
             is_invalid = F.col("reason") == "invalid_report"
             kpis = {field: F.col(name) for field, name in _KPIS.items()}
             failure = {"task_name": CANARY_TASK, "success": False}

@@ -13,7 +13,8 @@ from tidecast.settings import TrainingSettings
 from tidecast.sources.runs import Run
 from tidecast.sources.workspace import Workspace
 
-_ENTRY_SCHEMA = "bundle_id bigint, series_id bigint, saved_at timestamp_ntz, kind string, version bigint"
+_ENTRY_SCHEMA = """
+    bundle_id bigint, series_id bigint, saved_at timestamp_ntz, kind string, version bigint"""
 
 
 class Releases:
@@ -38,12 +39,13 @@ class Releases:
             ids = {"forest_id": forest_id, "bundle_id": global_id("series_id")}
             self._forests.append(model.forests.withColumn("forest_id", forest_id), label)
             self._members.append(model.members.withColumns(ids).drop("series_id"), label)
+        kind = F.when(F.col("model_name").isin(trees), "regressor").otherwise("seasonal")
         # Entries come last, so no request is ever routed to a model that is not there yet.
         entries = champions.select(
             global_id("series_id").alias("bundle_id"),
             "series_id",
             F.col("trained_at").alias("saved_at"),
-            F.when(F.col("model_name").isin(trees), "regressor").otherwise("seasonal").alias("kind"),
+            kind.alias("kind"),
             "version",
         )
         self._entries.append(entries, run.run_id)
@@ -62,7 +64,8 @@ class Releases:
         def score(rows: DataFrame) -> DataFrame:
             members = self._members.read().join(rows.select("bundle_id").distinct(), "bundle_id")
             forests = self._forests.read().join(members, "forest_id", "left_semi")
-            released = BoostedTrees(members, forests, FEATURES).predict(rows, "bundle_id", REQUEST_ROW)
-            return score_imported(rows.join(imported, "bundle_id", "left_semi")).unionByName(released)
+            released = BoostedTrees(members, forests, FEATURES)
+            by_imported = score_imported(rows.join(imported, "bundle_id", "left_semi"))
+            return by_imported.unionByName(released.predict(rows, "bundle_id", REQUEST_ROW))
 
         return score

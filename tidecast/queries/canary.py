@@ -43,7 +43,9 @@ def rollout_plan(
     )
 
 
-def canary_metrics_from_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def canary_metrics_from_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The gate's inputs per series and track, from raw serving logs, written as JSON reports."""
     metrics = canary.track_metrics(_evidence(spark, data_dir))
     return write_canary_reports(Workspace.open(spark, output_dir), metrics)
@@ -58,8 +60,8 @@ def canary_decision_from_logs(
 ) -> DataFrame:
     """Gate every series' canary straight from serving logs, and write the rollout plan."""
     run = open_run(spark, output_dir, run_id)
-    metrics = canary.track_metrics(_evidence(spark, data_dir))
-    decisions = run.folder.table("decisions_from_logs").overwrite(canary.gate_tracks(metrics, settings))
+    decided = canary.gate_tracks(canary.track_metrics(_evidence(spark, data_dir)), settings)
+    decisions = run.folder.table("decisions_from_logs").overwrite(decided)
     rollout_task(run, decisions.select("series_id", "decision"), settings)
     return decisions
 
@@ -85,5 +87,6 @@ def traffic_split(
 
 
 def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    logs = with_actuals(read_input(spark, data_dir, "prediction_logs"), read_points(spark, data_dir))
-    return canary.track_evidence(read_input(spark, data_dir, "request_events"), logs)
+    logs = read_input(spark, data_dir, "prediction_logs")
+    scored = with_actuals(logs, read_points(spark, data_dir))
+    return canary.track_evidence(read_input(spark, data_dir, "request_events"), scored)

@@ -43,7 +43,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(read_points(spark, data_dir))
 
 
-def approx_drift_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_drift_by_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Screen for month-over-month drift from small stored summaries, within 0.01 of exact."""
     table = Workspace.open(spark, output_dir).table("monthly_summaries")
     summaries = table.overwrite(drift.monthly_summaries(read_points(spark, data_dir)))

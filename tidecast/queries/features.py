@@ -68,7 +68,9 @@ def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.next_step_features(read_points(spark, data_dir))
 
 
-def refresh_features_after_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def refresh_features_after_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Merge the upstream table into the store, and rewrite only the feature rows it affects."""
     run = open_run(spark, output_dir, run_id)
     store = open_store(run.workspace, data_dir)

@@ -28,7 +28,9 @@ DAILY_TOTALS_QUERY = """
 """
 
 
-def ingest_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def ingest_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Run every configured ingestion with the reader for its type, and report on each."""
     run = open_run(spark, output_dir, run_id)
     sources = read_input(spark, data_dir, "source_files")
@@ -37,34 +39,46 @@ def ingest_sources(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report.drop("reason", "offending_text")
 
 
-def ingest_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean points from fetched CSV files, each with its own header."""
     sources = read_input(spark, data_dir, "source_files")
     return ingestion.ingest_files(Workspace.open(spark, output_dir), sources, "csv")
 
 
-def ingest_json_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_json_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean points from fetched JSON payloads: bare lists, or lists under ``data``."""
     sources = read_input(spark, data_dir, "source_files")
     return ingestion.ingest_files(Workspace.open(spark, output_dir), sources, "http")
 
 
-def ingest_table_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_table_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean points from the upstream table; a series with an unreadable timestamp fails whole."""
     with _as_view(read_input(spark, data_dir, "source_rows")) as table:
         source = SourceSettings("table", table=table, order_field="arrival_seq")
         return ingestion.ingest_source(Workspace.open(spark, output_dir), source)
 
 
-def ingest_query_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_query_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Ingest the result of a source query: here each series' daily totals."""
     with _as_view(read_input(spark, data_dir, "series_points")) as table:
         query = DAILY_TOTALS_QUERY.format(table=table)
-        source = SourceSettings("table", table=table, query=query, ts_field="sold_on", y_field="units")
+        source = SourceSettings(
+            "table", table=table, query=query, ts_field="sold_on", y_field="units"
+        )
         return ingestion.ingest_source(Workspace.open(spark, output_dir), source)
 
 
-def triage_source_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def triage_source_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tell for each upstream row whether it is kept, or why not."""
     records = read_upstream_records(spark, data_dir)
     judged = ingestion.triage_records(Workspace.open(spark, output_dir), records)
@@ -78,7 +92,9 @@ def load_series(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return series_store.load_series(table)
 
 
-def upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def upsert_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Merge the upstream table into the store, and tell for every point what that changed."""
     run = open_run(spark, output_dir, run_id)
     store = open_store(run.workspace, data_dir)
@@ -88,7 +104,9 @@ def upsert_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return merged.select("series_id", "ds", "y", "change_kind").fillna({"change_kind": "untouched"})
 
 
-def upsert_replace(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def upsert_replace(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Replace each stored series that the upstream table has points for."""
     run = open_run(spark, output_dir, run_id)
     store = open_store(run.workspace, data_dir)
@@ -98,7 +116,9 @@ def upsert_replace(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.read().select("series_id", "ds", "y", origin.alias("origin"))
 
 
-def validate_ingest_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_ingest_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check each posted ingest body against its closed schema and quarantine the rejected."""
     checked = check_ingest_requests(read_input(spark, data_dir, "ingest_requests"))
     checked = materialize(checked.drop("points"))
@@ -108,7 +128,9 @@ def validate_ingest_requests(spark: SparkSession, data_dir: str, output_dir: str
     return checked.select("request_id", "series_id", "verdict", "mode", rows_received)
 
 
-def ingest_api_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_api_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The store after all valid merge and replace requests, with each point's last writer."""
     workspace = Workspace.open(spark, output_dir)
     store = open_store(workspace, data_dir)

@@ -24,7 +24,9 @@ def metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return monitoring.export_run_metrics(Workspace.open(spark, output_dir), events)
 
 
-def service_metrics_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def service_metrics_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each endpoint's prediction counter and latency histogram as metric samples."""
     events = read_input(spark, data_dir, "request_events")
     return monitoring.export_service_metrics(Workspace.open(spark, output_dir), events)
@@ -45,7 +47,9 @@ def task_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.task_reliability(read_input(spark, data_dir, "run_events"))
 
 
-def overdue_run_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def overdue_run_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write an alert for each run that used up a task's retries or broke the two-hour limit."""
     events = read_input(spark, data_dir, "run_events")
     alerts = monitoring.write_overdue_alerts(Workspace.open(spark, output_dir), events)

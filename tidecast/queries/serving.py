@@ -18,7 +18,9 @@ from tidecast.sources.inputs import read_input
 from tidecast.sources.workspace import Workspace
 
 
-def validate_predict_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_predict_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Check each scoring body against its endpoint's closed schema; quarantine the rejected."""
     checked = check_predict_requests(read_input(spark, data_dir, "predict_requests"))
     checked = materialize(checked.drop("points"))
@@ -31,7 +33,9 @@ def resolve_serving_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_bundles(read_input(spark, data_dir, "model_bundles"))
 
 
-def score_realtime_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_realtime_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer each posted list of latest values with one prediction, and log it."""
     requests, answers = _serve(spark, data_dir, output_dir, "realtime")
     return requests.select("request_id", "series_id", "status", "bundle_id").join(
@@ -39,19 +43,25 @@ def score_realtime_requests(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def score_batch_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_batch_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score every posted batch of dated rows, and log each prediction."""
     answers = _serve(spark, data_dir, output_dir, "batch").answers
     return answers.select("request_id", "row_pos", "series_id", "bundle_id", "ds", "prediction")
 
 
-def score_feature_requests(spark: SparkSession, data_dir: str, stage: str = PRODUCTION) -> DataFrame:
+def score_feature_requests(
+    spark: SparkSession, data_dir: str, stage: str = PRODUCTION
+) -> DataFrame:
     """Score feature rows that callers supply with each series' model in the given stage."""
-    requests = _requests_to(spark, data_dir, "registry")
-    return scoring.score_posted_features(requests, read_input(spark, data_dir, "model_bundles"), stage)
+    bundles = read_input(spark, data_dir, "model_bundles")
+    return scoring.score_posted_features(_requests_to(spark, data_dir, "registry"), bundles, stage)
 
 
-def score_stored_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_stored_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Backfill and log the champion's prediction for every stored point that has features."""
     scored = serving.backfill_predictions(
         Workspace.open(spark, output_dir),
@@ -91,7 +101,9 @@ def _requests_to(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame
     return read_input(spark, data_dir, "predict_requests").where(F.col("endpoint") == endpoint)
 
 
-def _serve(spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: str) -> serving.Served:
+def _serve(
+    spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: str
+) -> serving.Served:
     return serving.serve_requests(
         Workspace.open(spark, output_dir),
         _requests_to(spark, data_dir, endpoint),

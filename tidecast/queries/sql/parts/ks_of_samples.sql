@@ -5,10 +5,10 @@ SELECT key, n_before, n_current,
            > 3 * nullif(n_before * n_current, 0) AS detected
 FROM (
     SELECT key,
-           count(*) FILTER (NOT is_current) OVER (PARTITION BY key ORDER BY value) AS before,
-           count(*) FILTER (is_current) OVER (PARTITION BY key ORDER BY value) AS current,
-           count(*) FILTER (NOT is_current) OVER (PARTITION BY key) AS n_before,
-           count(*) FILTER (is_current) OVER (PARTITION BY key) AS n_current
+           sum((NOT is_current)::INT) OVER (PARTITION BY key ORDER BY value) AS before,
+           sum(is_current::INT) OVER (PARTITION BY key ORDER BY value) AS current,
+           sum((NOT is_current)::INT) OVER (PARTITION BY key)::BIGINT AS n_before,
+           sum(is_current::INT) OVER (PARTITION BY key)::BIGINT AS n_current
     FROM samples
 )
 GROUP BY key, n_before, n_current

@@ -103,7 +103,13 @@ def forecast_seasonal(
     return training.forecast_holdout(run, points, "seasonal", settings)
 
 
-def forecast_with_regressors(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None, settings: TrainingSettings = TrainingSettings(regressors=REGRESSORS)) -> DataFrame:
+def forecast_with_regressors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    settings: TrainingSettings = TrainingSettings(regressors=REGRESSORS),
+) -> DataFrame:
     """Predict each series' hold-out with boosted trees that also see price and promotion."""
     return forecast_depthwise_trees(spark, data_dir, output_dir, run_id, settings).drop("price")
 
@@ -120,7 +126,9 @@ def learned_rolling_backtest(
     return training.backtest(open_run(spark, output_dir, run_id), points, settings)
 
 
-def train_save_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_save_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save a model, and forecast the next day both as trained and as loaded again."""
     bundle = Workspace.open(spark, output_dir).folder("bundle")
     points = read_points(spark, data_dir)
@@ -139,7 +147,9 @@ def seasonal_future_forecast(
     return forecasting.seasonal_outlook(run, read_points(spark, data_dir))
 
 
-def seasonal_least_squares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def seasonal_least_squares(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split each long series into linear trend, weekly cycle, yearly cycle and remainder."""
     return forecasting.decompose(Workspace.open(spark, output_dir), read_points(spark, data_dir))
 
@@ -169,7 +179,9 @@ def candidate_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.leaderboard(read_input(spark, data_dir, "training_runs"))
 
 
-def register_champions(spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+def register_champions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Give the champion of each logged training run its series' next version; move the alias."""
     return training.register_logged_champions(
         open_run(spark, output_dir, run_id),

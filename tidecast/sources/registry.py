@@ -56,7 +56,9 @@ class ModelRegistry:
             self._aliases.overwrite(newest.agg(F.max("version").alias("version")))
         return entries.join(self.versions().select(*_IDENTITY, "version"), _IDENTITY)
 
-    def _new_versions(self, entries: DataFrame, bundles: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _new_versions(
+        self, entries: DataFrame, bundles: DataFrame, order: Sequence[str]
+    ) -> DataFrame:
         registered = self.versions()
         adopted = (
             bundles.dropna(subset=["version"])

@@ -61,4 +61,5 @@ def load_series(table: Table, ts_col: str = "ds", y_col: str = "y") -> DataFrame
     """The rows that have a target, as ``ds`` and ``y`` with all extra columns; NaN becomes null."""
     rows = table.read().withColumnsRenamed({ts_col: "ds", y_col: "y"})
     doubles = [name for name, data_type in rows.dtypes if data_type == "double"]
-    return rows.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles}).dropna(subset=["y"])
+    without_nan = {name: F.nanvl(name, F.lit(None)) for name in doubles}
+    return rows.withColumns(without_nan).dropna(subset=["y"])

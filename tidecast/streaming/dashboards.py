@@ -107,10 +107,12 @@ def start_forecast_accuracy(
         day, so_far = list(TABLE_KEYS[name]), seen.read()
         predictions = so_far.where("prediction IS NOT NULL").select(*day, "ds", "prediction")
         touched = batch.where(within_span("target_date", predictions)).select(*day).distinct()
-        affected = predictions.where(within_span("target_date", batch)).join(touched, day, "left_semi")
-        scored = with_actuals(materialize(affected), usable_points(so_far))
-        errors = served_accuracy(scored.dropna(subset=["actual"]), *day).drop("n_predictions")
-        accuracy.upsert(errors.withColumn("accuracy_percent", accuracy_percent(F.col("mape"))), label)
+        in_span = predictions.where(within_span("target_date", batch))
+        affected = materialize(in_span.join(touched, day, "left_semi"))
+        scored = with_actuals(affected, usable_points(so_far)).dropna(subset=["actual"])
+        errors = served_accuracy(scored, *day).drop("n_predictions")
+        errors = errors.withColumn("accuracy_percent", accuracy_percent(F.col("mape")))
+        accuracy.upsert(errors, label)
 
     return start_job(both, workspace, name, handle, interval)
 
@@ -142,10 +144,13 @@ def start_canary_gate(
         )
         current.upsert(merged.select("series_id", "latest.*", "n_reports", "n_rollbacks"), label)
 
-    return start_job(reports_of_kind(monitor_files, CANARY_METRICS), workspace, name, handle, interval)
+    reports = reports_of_kind(monitor_files, CANARY_METRICS)
+    return start_job(reports, workspace, name, handle, interval)
 
 
-def _once_per_request(events: DataFrame, columns: Sequence[str], max_lateness: str | None) -> DataFrame:
+def _once_per_request(
+    events: DataFrame, columns: Sequence[str], max_lateness: str | None
+) -> DataFrame:
     """Each request once, with its time as the zoned ``instant`` that watermarks need."""
     instant = F.timestamp_seconds(F.floor(epoch_seconds(F.col("ts"))))
     requests = events.select("request_id", instant.alias("instant"), *columns)

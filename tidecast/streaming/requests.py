@@ -15,7 +15,9 @@ from tidecast.sources.workspace import Workspace
 from tidecast.streaming.runner import start_job
 
 
-def start_ingest(requests: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    requests: DataFrame, workspace: Workspace, interval: str | None = None
+) -> StreamingQuery:
     """Keep the series store current from merge and replace requests, however late or repeated."""
     store = SeriesStore(workspace)
 

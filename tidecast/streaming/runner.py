@@ -19,11 +19,16 @@ from tidecast.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+# By the name of an input: its rows, and the column that orders their arrival.
+Inputs = Mapping[str, tuple[DataFrame, str]]
+
 
 def inbox_stream(workspace: Workspace, name: str) -> DataFrame:
     """The Parquet files of the input ``name`` that appear in the workspace's inbox, as a stream."""
+    inbox = workspace.path(f"inbox/{name}")
+    Files(workspace.spark).make_folder(inbox)
     reader = workspace.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(workspace.path(f"inbox/{name}"))
+    return reader.parquet(inbox)
 
 
 def deliver(workspace: Workspace, name: str, rows: DataFrame, delivery_no: int) -> None:
@@ -61,20 +66,17 @@ def start_job(
 
 def replay(
     workspace: Workspace,
-    inputs: Mapping[str, tuple[DataFrame, str]],
+    inputs: Inputs,
     start: Callable[..., StreamingQuery],
     n_batches: int = REPLAY_BATCHES,
 ) -> None:
     """Feed stored tables to a streaming job in consecutive slices, as a backfill does.
 
-    ``inputs`` maps each input's name to its rows and the column that orders their arrival; inputs
-    ordered by a column of the same name are cut at the same values. ``start`` takes one stream per
-    input and is resumed from its checkpoint for every slice.
+    Inputs ordered by a column of the same name are cut at the same values. ``start`` takes one
+    stream per input and is resumed from its checkpoint for every slice.
     """
-    limits = {
-        column: _slice_limits([rows for rows, by in inputs.values() if by == column], column, n_batches)
-        for column in {column for _, column in inputs.values()}
-    }
+    columns = {column for _, column in inputs.values()}
+    limits = {column: _slice_limits(inputs, column, n_batches) for column in columns}
     for slice_no in range(n_batches):
         for name, (rows, column) in inputs.items():
             after, up_to = limits[column][slice_no]
@@ -88,11 +90,11 @@ def _as_number(rows: DataFrame, column: str) -> Column:
     return epoch_seconds(F.col(column)) if is_time else F.col(column).cast("double")
 
 
-def _slice_limits(tables: list[DataFrame], column: str, n_slices: int) -> list[tuple[float, float]]:
+def _slice_limits(inputs: Inputs, column: str, n_slices: int) -> list[tuple[float, float]]:
     """Equal ranges between the first arrival and the last; a restart finds the same ones."""
+    tables = [rows for rows, ordered_by in inputs.values() if ordered_by == column]
     arrivals = [rows.select(_as_number(rows, column).alias("arrival")) for rows in tables]
-    first, last = reduce(DataFrame.union, arrivals).selectExpr(
-        "zeroifnull(min(arrival))", "zeroifnull(max(arrival))"
-    ).first()
+    ends = F.zeroifnull(F.min("arrival")), F.zeroifnull(F.max("arrival"))
+    first, last = reduce(DataFrame.union, arrivals).agg(*ends).first()
     cuts = [first + (last - first) * step / n_slices for step in range(1, n_slices)]
     return list(pairwise([-math.inf, *cuts, math.inf]))

@@ -32,7 +32,9 @@ DRIFT_STATUS = "drift_status"
 RETRAIN_TRIGGERS = "retrain_triggers"
 
 
-def start_features(rows: DataFrame, workspace: Workspace, interval: str | None = None) -> StreamingQuery:
+def start_features(
+    rows: DataFrame, workspace: Workspace, interval: str | None = None
+) -> StreamingQuery:
     """Append the feature row of each point that arrives in time order."""
     features = workspace.table(STREAMED_FEATURES)
 
@@ -88,7 +90,11 @@ def start_drift_monitor(
             .join(recent_points(points, 2 * settings.window), "series_id", "left")
         )
         status = materialize(drift_status(series, settings))
-        trigger = {"trigger_reason": F.lit(DRIFT_REASON), "batch": F.lit(label), "raised_at": utc_now()}
+        trigger = {
+            "trigger_reason": F.lit(DRIFT_REASON),
+            "batch": F.lit(label),
+            "raised_at": utc_now(),
+        }
         statuses.upsert(status, label)
         drifted = status.where("drift_detected").select("series_id", "drift_score")
         triggers.append(drifted.withColumns(trigger), label)
