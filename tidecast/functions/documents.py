@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidecast.functions.binding import let
+
 
 def parse_document(text: Column) -> Column:
     """The variant that ``text`` holds, or null unless it is exactly one JSON value."""
@@ -16,14 +18,13 @@ def parse_document(text: Column) -> Column:
     # head of a list, and finding the marker right behind it, rules out trailing content.
     marker = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
-    checked = F.transform(
-        F.array(pair),
+    return let(
+        pair,
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$[1]", "bigint") == marker,
             F.try_variant_get(parsed, "$[0]", "variant"),
         ),
     )
-    return checked[0]
 
 
 def read_as(value: Column, data_type: str) -> Column:
