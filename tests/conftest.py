@@ -53,7 +53,8 @@ def tiny_blocks(spark):
 
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "workspace"))
+    """An empty workspace whose path needs escaping wherever it becomes a URI."""
+    return Workspace(spark, str(tmp_path / "work space é"))
 
 
 @pytest.fixture

@@ -14,7 +14,7 @@ from tidecast.models.boosting import BoostedTrees
 from tidecast.models.evaluation import Holdout
 from tidecast.models.seasonal import SeasonalModel
 from tidecast.models.tree_growth import boost
-from tidecast.operators.features import next_step_features
+from tidecast.operators.features import FEATURES, next_step_features
 from tidecast.operators.points import in_series_order, usable_points
 from tidecast.plans.training import bundle_folder
 from tidecast.queries import sql, training
@@ -176,6 +176,20 @@ def test_a_dominant_series_is_learned_by_several_cohorts(make_input, tiny_blocks
     assert predictions.agg(F.max(F.expr("abs(prediction / y - 1)"))).first()[0] < 0.01
 
 
+def test_each_level_of_a_long_series_is_served_by_the_forest_that_learned_it(spark):
+    """The rows differ in their level alone, which the scaled inputs do not show."""
+    level = F.col("id").cast("double")
+    features = {
+        name: level if name.startswith(("lag", "roll_mean")) else F.lit(1) for name in FEATURES
+    }
+    ids = {"row_id": F.col("id"), "series_id": F.lit(1), "y": level + F.floor(level / 1000) ** 2}
+    rows = spark.range(4000).withColumns(features | ids)
+    model = BoostedTrees.fit(rows, replace(FEW_TREES, cohort_rows=1000))
+    assert model.forests.count() == 4
+    predicted = model.predict(rows).selectExpr("row_id", "prediction AS y")
+    assert_same_rows(predicted, rows.select("row_id", "y"))
+
+
 @pytest.mark.parametrize("settings", [FEW_TREES, SEASONAL])
 def test_odd_series_get_finite_predictions_and_constants_stay(make_input, settings):
     history = {1: [0.0] * 43, 2: [-7.5] * 60, 3: [0.0] * 50 + [1e12] * 9, 4: [1e150, -1e150] * 30}

@@ -146,13 +146,13 @@ def test_a_running_scorer_picks_up_new_bundles_and_ignores_redelivery(workspace,
     )
     try:
         job.processAllAvailable()
-        bundles.append(stump_bundle(2, 1, 5, 20.0))
+        bundles += [stump_bundle(2, 1, 0.5, 20.0), stump_bundle(3, 1, 5, 30.0)]
         deliver(workspace, "predict_requests", make_input("predict_requests", batches[1]), 1)
         job.processAllAvailable()
     finally:
         job.stop()
     logged = PredictionLog(workspace).read().select("source_id", "model_version", "prediction")
-    assert_same_rows(logged, [(1, "1", 11.0), (2, "1", 11.0), (6, "2", 21.0)])
+    assert_same_rows(logged, [(1, "1", 11.0), (2, "2", 21.0), (6, "3", 31.0)])
 
 
 def test_a_lateness_bound_lets_go_of_old_state(workspace, make_input):

@@ -2,8 +2,11 @@
 
 Boosting is sequential: one model over all rows would take thousands of passes over the data.
 Series are therefore hashed into cohorts of bounded size, each cohort's rows are shuffled once to
-one task, and all cohorts train at the same time. A series too long for one cohort is dealt over
-several, and its forecast is the mean of their forests, so every row is learned from.
+one task, and all cohorts train at the same time.
+
+A series too long for one cohort is first split by its recent level into ranges of equal size, as
+if by the top of a tree, and each range joins a cohort of its own. So every row is learned from,
+and every prediction comes from one forest, however long the series is.
 
 To let series of any size share a forest, values are expressed as the distance from the row's own
 recent level, in units of the series' typical distance. That also lets trees follow a trend into
@@ -23,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidecast.functions.numbers import finite_or_null
 from tidecast.models.forests import NODES_TYPE, apply_forests, as_floats, input_array
 from tidecast.models.tree_growth import boost
 from tidecast.operators.features import CALENDAR_FEATURES, FEATURES, feature_names
+from tidecast.operators.ordering import OrderedGroups, max_as_of
 from tidecast.operators.points import join_series
 from tidecast.operators.skew import HotKeys, shuffle_partitions
 from tidecast.session import materialize
@@ -42,7 +47,10 @@ _MIN_COHORT_ROWS = 8_000
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Fitted forests, and as ``members`` the forests and the scaling of each series."""
+    """Fitted forests, and as ``members`` which forest serves a series from which level on.
+
+    Members also hold the scaling of their series.
+    """
 
     members: DataFrame
     forests: DataFrame
@@ -54,64 +62,52 @@ class BoostedTrees:
     ) -> BoostedTrees:
         """Learn ``y`` from feature rows. The rows are read several times and should be cheap."""
         names = feature_names(regressors)
-        spread = F.avg(F.abs(F.col("y") - F.col(_LEVEL)))
         series = materialize(
             rows.groupBy("series_id").agg(
                 F.count("*").alias("n_rows"),
-                spread.alias("scale"),
-                *[F.avg(name).alias(f"mean_{name}") for name in regressors],
+                F.avg(F.abs(F.col("y") - F.col(_LEVEL))).alias("scale"),
+                *[F.avg(finite_or_null(name)).alias(f"mean_{name}") for name in regressors],
             )
         )
         n_rows = series.agg(F.sum("n_rows")).first()[0] or 1
         n_cohorts = _cohort_count(n_rows, settings.cohort_rows)
-        # No series may fill more than half of an average cohort.
-        series = series.withColumn("n_pieces", F.ceil(F.col("n_rows") * (2 * n_cohorts / n_rows)))
-        series = series.withColumn("n_pieces", F.least("n_pieces", F.lit(n_cohorts)))
-
-        def cohort(piece: Column) -> Column:
-            first = F.pmod(F.xxhash64("series_id"), F.lit(n_cohorts))
-            return ((first + piece) % n_cohorts).cast("int").alias("forest_id")
-
-        examples = join_series(rows, series).select(
-            cohort(F.pmod(F.xxhash64("row_id"), F.col("n_pieces"))),
-            "row_id",
-            _scaled_inputs(names).alias("inputs"),
-            _in_scale_units(F.col("y") - F.col(_LEVEL)).alias("target"),
-        )
+        placed, members = _form_cohorts(rows, series, n_cohorts, n_rows / n_cohorts)
         schema = StructType.fromDDL(_FOREST_SCHEMA)
         forests = (
-            examples.repartitionById(min(n_cohorts, 4 * shuffle_partitions(rows)), "forest_id")
+            placed.select(
+                "forest_id",
+                "row_id",
+                _scaled_inputs(names).alias("inputs"),
+                _in_scale_units(F.col("y") - F.col(_LEVEL)).alias("target"),
+            )
+            .repartitionById(min(n_cohorts, 4 * shuffle_partitions(rows)), "forest_id")
             .groupBy("forest_id")
             .applyInArrow(_cohort_trainer(names, settings, to_arrow_schema(schema)), schema)
         )
-        members = (
-            series.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-            .withColumn("forest_id", cohort(F.col("piece")).cast("bigint"))
-            .drop("n_rows", "n_pieces", "piece")
-        )
-        return cls(members, materialize(forests), tuple(names))
-
-    def predict(
-        self, rows: DataFrame, key: str = "series_id", spread_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace the features of distinct ``rows`` by a ``prediction``.
+        return cls(materialize(members), materialize(forests), tuple(names))
 
-        Rows whose ``key`` is not among the members are left out. Where a key may have very many
-        rows, ``spread_by`` names the columns by which to spread them over tasks.
-        """
+    def predict(self, rows: DataFrame, key: str = "series_id") -> DataFrame:
+        """Replace the features by a ``prediction``; rows of an unknown ``key`` are left out."""
         missing = [name for name in self.feature_cols if name not in rows.columns]
         if missing:
             raise ValueError(f"Cannot score without the features {missing}")
-        kept = rows.drop(*FEATURES).columns
-        routed = rows.join(self.members, key).select(
-            *kept, "forest_id", "scale", _LEVEL, _scaled_inputs(self.feature_cols).alias("inputs")
+        member = F.struct("piece", *self.members.drop(key, "piece", "from_level").columns)
+        ranges = self.members.select(key, F.col("from_level").alias(_LEVEL), member.alias("member"))
+        hashed = rows.withColumn("_row", F.xxhash64(*rows.columns))
+        routed = materialize(
+            max_as_of(hashed, ranges, [key], _LEVEL, "member", row_id="_row")
+            .where(F.col("member").isNotNull())
+            .select("*", "member.*")
+            .withColumn("inputs", _scaled_inputs(self.feature_cols))
+            .select(*rows.drop(*FEATURES).columns, "_row", "forest_id", "scale", _LEVEL, "inputs")
         )
-        forests = self.forests.withColumn("input_names", F.lit(list(self.feature_cols)))
-        hot = HotKeys(routed, ["forest_id"]) if spread_by else None
+        forests = self.forests.join(routed.select("forest_id").distinct(), "forest_id", "left_semi")
+        forests = forests.withColumn("input_names", F.lit(list(self.feature_cols)))
+        hot = HotKeys(routed, ["forest_id"])
         return (
-            apply_forests(routed, forests, "forest_id", hot=hot, spread_by=spread_by)
-            .groupBy(*kept)
-            .agg(F.avg(F.col(_LEVEL) + F.col("scale") * F.col("prediction")).alias("prediction"))
+            apply_forests(routed, forests, "forest_id", hot=hot, spread_by=["_row"])
+            .withColumn("prediction", F.col(_LEVEL) + F.col("scale") * F.col("prediction"))
+            .drop("_row", "forest_id", "scale", _LEVEL)
         )
 
     def save(self, folder: Workspace, series: DataFrame | None = None) -> None:
@@ -132,11 +128,37 @@ class BoostedTrees:
 
 
 def _cohort_count(n_rows: int, cohort_rows: int) -> int:
-    """A power of two, so that most series keep their neighbours while the fleet grows."""
+    """A power of two, so that cohorts stay the same from run to run until the fleet doubles."""
     needed = max(n_rows / cohort_rows, min(_MIN_COHORTS, n_rows / _MIN_COHORT_ROWS), 1)
     return 2 ** math.ceil(math.log2(needed))
 
 
+def _form_cohorts(
+    rows: DataFrame, series: DataFrame, n_cohorts: int, average_rows: float
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their scaling and ``forest_id``, and one member per piece of a series."""
+    # No piece may fill more than half of an average cohort.
+    n_pieces = F.least(F.ceil(F.col("n_rows") / (average_rows / 2)), F.lit(n_cohorts))
+    series = series.withColumns({"n_pieces": n_pieces, "piece": F.lit(0)})
+    scaled, is_long = join_series(rows, series), F.col("n_pieces") > 1
+    pieces = (
+        OrderedGroups(scaled.where(is_long), ["series_id"], [_LEVEL, "row_id"], like=rows)
+        .running_sum(position=F.lit(1))
+        .withColumn("piece", F.floor((F.col("position") - 1) / F.col("n_rows") * F.col("n_pieces")))
+    )
+    cohort = (F.pmod(F.xxhash64("series_id"), F.lit(n_cohorts)) + F.col("piece")) % n_cohorts
+    placed = pieces.unionByName(scaled.where(~is_long), allowMissingColumns=True)
+    members = (
+        pieces.groupBy(*series.columns)
+        .agg(F.when(F.col("piece") > 0, F.min(_LEVEL)).alias("from_level"))
+        .unionByName(series.where(~is_long), allowMissingColumns=True)
+        .fillna({"from_level": -math.inf})
+        .withColumn("forest_id", cohort)
+        .drop("n_rows", "n_pieces")
+    )
+    return placed.withColumn("forest_id", cohort.cast("int")), members
+
+
 def _in_scale_units(distance: Column) -> Column:
     return F.zeroifnull(F.try_divide(distance, F.col("scale")))
 
@@ -146,7 +168,7 @@ def _scaled_inputs(names: Sequence[str]) -> Column:
         if name in CALENDAR_FEATURES:
             return F.col(name)
         if name not in FEATURES:
-            mean = F.col(f"mean_{name}")
+            mean = F.zeroifnull(f"mean_{name}")
             return (F.col(name) - mean) / F.greatest(F.abs(mean), F.lit(1.0))
         is_distance = name.startswith("roll_std")
         return _in_scale_units(F.col(name) if is_distance else F.col(name) - F.col(_LEVEL))

@@ -35,9 +35,9 @@ def train_final_model(
     return model
 
 
-def forecast_next_day(model: BoostedTrees, points: DataFrame) -> DataFrame:
-    """Per series that the model knows: its ``last_y`` and the ``prediction`` for the next day."""
-    return model.predict(next_step_features(points).withColumn("last_y", F.col("lag_1")))
+def upcoming_rows(points: DataFrame) -> DataFrame:
+    """Per series, its ``last_y`` and the next day's features, ready for any model to score."""
+    return materialize(next_step_features(points).withColumn("last_y", F.col("lag_1")))
 
 
 def seasonal_outlook(

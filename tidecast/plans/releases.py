@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.models.boosting import BoostedTrees
-from tidecast.models.scoring import REQUEST_ROW, Scorer, bundle_scorer
+from tidecast.models.scoring import Scorer, bundle_scorer
 from tidecast.operators.features import FEATURES
 from tidecast.plans.training import bundle_folder, tree_candidates
 from tidecast.settings import TrainingSettings
@@ -63,9 +63,8 @@ class Releases:
 
         def score(rows: DataFrame) -> DataFrame:
             members = self._members.read().join(rows.select("bundle_id").distinct(), "bundle_id")
-            forests = self._forests.read().join(members, "forest_id", "left_semi")
-            released = BoostedTrees(members, forests, FEATURES)
+            released = BoostedTrees(members, self._forests.read(), FEATURES)
             by_imported = score_imported(rows.join(imported, "bundle_id", "left_semi"))
-            return by_imported.unionByName(released.predict(rows, "bundle_id", REQUEST_ROW))
+            return by_imported.unionByName(released.predict(rows, key="bundle_id"))
 
         return score

@@ -132,8 +132,9 @@ def train_save_score(
     """Train and save a model, and forecast the next day both as trained and as loaded again."""
     bundle = Workspace.open(spark, output_dir).folder("bundle")
     points = read_points(spark, data_dir)
-    fresh = forecasting.forecast_next_day(forecasting.train_final_model(bundle, points), points)
-    loaded = forecasting.forecast_next_day(BoostedTrees.load(bundle), points)
+    upcoming = forecasting.upcoming_rows(points)
+    fresh = forecasting.train_final_model(bundle, points).predict(upcoming)
+    loaded = BoostedTrees.load(bundle).predict(upcoming)
     return fresh.withColumnRenamed("prediction", "prediction_fresh").join(
         loaded.selectExpr("series_id", "prediction AS prediction_loaded"), "series_id"
     )

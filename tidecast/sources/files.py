@@ -29,7 +29,7 @@ class Files:
     def qualified(self, path: str) -> str:
         """``path`` as an absolute URI with its scheme."""
         system, location = self._locate(path)
-        return system.makeQualified(location).toUri().toString()
+        return system.makeQualified(location).toUri().toASCIIString()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, sorted."""
