@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, ks_by_definition, physical_plan
 from tidecast.operators.distributions import cumulative_quantile, exact_quantile, two_sample_test
 from tidecast.operators.ordering import OrderedGroups, max_as_of
-from tidecast.operators.skew import HotKeys
+from tidecast.operators.skew import HotKeys, salted_join
 from tidecast.session import literal_rows
 
 N_ROWS = 3000
@@ -41,8 +41,14 @@ def whole_group():
 
 
 def largest_task(rows):
-    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]).alias("n"))
-    return per_task.agg(F.max("n")).first()[0]
+    """The most rows in one partition, if small partitions are not merged."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows.sparkSession.conf.set(setting, "false")
+    try:
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.count(rows.columns[-1]).alias("n"))
+        return per_task.agg(F.max("n")).first()[0]
+    finally:
+        rows.sparkSession.conf.unset(setting)
 
 
 @pytest.mark.parametrize("depth", [1, 28, 100])
@@ -113,6 +119,17 @@ def test_salted_join_equals_the_plain_one(rows, how):
     assert_same_rows(hot.join(rows, facts, ["id"], how), rows.join(facts, "key", how))
 
 
+@pytest.mark.parametrize("hot_key", ["0L", "NULL"])
+def test_salted_join_with_an_aggregate_divides_the_hot_key(spark, tiny_blocks, hot_key):
+    rows = spark.range(N_ROWS).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key", "id")
+    sizes = rows.groupBy("key").count().hint("merge")
+    joined = salted_join(rows, sizes, ["key"], ["id"], "left").selectExpr(
+        "zeroifnull(count) AS size"
+    )
+    assert joined.count() == N_ROWS
+    assert largest_task(joined) < N_ROWS / 4
+
+
 def test_without_hot_keys_a_window_costs_one_shuffle_and_no_join(spark):
     rows = spark.range(1000).selectExpr("id", "id % 10 AS key")
     plan = physical_plan(OrderedGroups(rows, ["key"], ["id"]).numbered())

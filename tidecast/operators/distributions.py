@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators.ordering import OrderedGroups
+from tidecast.operators.skew import salted_join
 from tidecast.session import materialize
 
 # Resolution of the coarse histogram in ``cumulative_quantile``: bands are about 6 percent wide.
@@ -66,8 +67,7 @@ def cumulative_quantile(
         .select(*keys, "band", period, "position")
     )
     candidates = (
-        counts.withColumnRenamed(period, "since")
-        .join(targets, [*keys, "band"])
+        salted_join(counts.withColumnRenamed(period, "since"), targets, [*keys, "band"], ["value"])
         .where(F.col("since") <= F.col(period))
         .groupBy(*keys, period, "position", "value")
         .agg(F.sum("n").alias("n"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.numbers import is_finite
 from tidecast.operators.ordering import OrderedGroups
-from tidecast.operators.skew import HotKeys
+from tidecast.operators.skew import salted_join
 
 POINT_COLUMNS = ("row_id", "series_id", "ds", "y")
 
@@ -45,7 +45,7 @@ def latest_values(rows: DataFrame) -> DataFrame:
 
 def join_series(rows: DataFrame, series: DataFrame, how: str = "inner") -> DataFrame:
     """Join stored rows to one row per series, with the largest series spread over many tasks."""
-    return HotKeys(rows, ["series_id"]).join(rows, series, ["row_id"], how)
+    return salted_join(rows, series, ["series_id"], ["row_id"], how)
 
 
 def of_series(rows: DataFrame, series: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tidecast.functions.times import within_span
 from tidecast.operators.distributions import two_sample_test
 from tidecast.operators.ordering import OrderedGroups, max_as_of
 from tidecast.operators.points import latest_values
+from tidecast.operators.skew import salted_join
 from tidecast.session import materialize
 
 # How long a serving instance may keep a model before it looks for a newer one.
@@ -26,8 +27,8 @@ def with_actuals(logs: DataFrame, points: DataFrame) -> DataFrame:
     actuals = latest_values(points.where(within_span("ds", logs))).withColumnRenamed("y", "actual")
     actual, prediction = F.col("actual"), F.col("prediction")
     return (
-        logs.withColumn("prediction", finite_or_null("prediction"))
-        .join(actuals, ["series_id", "ds"], "left")
+        salted_join(logs, actuals, ["series_id", "ds"], ["log_id"], "left")
+        .withColumn("prediction", finite_or_null("prediction"))
         .withColumn("residual", actual - prediction)
         .withColumn("ape_percent", percentage_error(actual, prediction))
     )
@@ -71,7 +72,7 @@ def version_shift(logs: DataFrame, threshold: float) -> DataFrame:
     keys = ["series_id", "version", "previous_version"]
     served = (
         logs.where(is_finite("prediction"))
-        .select("series_id", _version_number().alias("served_by"), "prediction")
+        .select("log_id", "series_id", _version_number().alias("served_by"), "prediction")
         .dropna(subset=["served_by"])
     )
     versions = materialize(served.selectExpr("series_id", "served_by AS version").distinct())
@@ -82,7 +83,7 @@ def version_shift(logs: DataFrame, threshold: float) -> DataFrame:
         .dropna(subset=["previous_version"])
         .withColumn("served_by", F.explode(F.array("previous_version", "version")))
     )
-    samples = served.join(comparisons, ["series_id", "served_by"])
+    samples = salted_join(served, comparisons, ["series_id", "served_by"], ["log_id"])
     is_current = F.col("served_by") == F.col("version")
     return two_sample_test(samples, keys, "prediction", is_current, threshold).toDF(
         *keys, "n_previous", "n_current", "shift_score", "shift_detected"

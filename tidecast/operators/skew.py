@@ -67,7 +67,8 @@ class HotKeys:
         hot = sizes.filter(pc.field("is_key") & (pc.field("size") > self.block_rows))
         if hot.num_rows:
             self._salt_counts = spark.createDataFrame(hot, largest.schema).select(
-                *keys, F.ceil(F.col("size") / self.block_rows).alias("_n_salts")
+                F.struct(*keys).alias("_hot"),
+                F.ceil(F.col("size") / self.block_rows).alias("_n_salts"),
             )
 
     def __bool__(self) -> bool:
@@ -86,11 +87,7 @@ class HotKeys:
     def join(
         self, rows: DataFrame, facts: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join ``rows`` to a few ``facts`` per key without gathering a hot key in one task.
-
-        Adaptive execution splits a skewed join by itself, unless the next step groups by the same
-        key and would reuse the join's partitioning. This join is for those places.
-        """
+        """Join ``rows`` to a few ``facts`` per key without gathering a hot key in one task."""
         if not self:
             return rows.join(facts, self.keys, how)
         salted = self.salt(rows, spread_by)
@@ -99,4 +96,21 @@ class HotKeys:
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         if not self:
             return rows.withColumn("_n_salts", F.lit(1).cast("bigint"))
-        return rows.join(F.broadcast(self._salt_counts), self.keys, "left").fillna({"_n_salts": 1})
+        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot.{key}")) for key in self.keys]
+        counted = rows.join(F.broadcast(self._salt_counts), is_hot, "left")
+        return counted.drop("_hot").fillna({"_n_salts": 1})
+
+
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join cheaply scanned ``rows`` to a few ``facts`` per key, salting the keys that are hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and the
+    next step does not reuse the join's partitioning. It leaves a join with an aggregate alone.
+    """
+    return HotKeys(rows, keys).join(rows, facts, spread_by, how)

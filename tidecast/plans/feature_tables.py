@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.features import WARM_UP, build_features, feature_names
-from tidecast.operators.points import in_series_order, usable_points, with_row_id
+from tidecast.operators.points import in_series_order, join_series, usable_points, with_row_id
+from tidecast.operators.skew import salted_join
 from tidecast.session import materialize
 from tidecast.sources.series_store import SeriesStore
 from tidecast.sources.workspace import Workspace
@@ -48,14 +49,14 @@ class StoreFeatures:
             .agg(F.min("ds").alias("cut"))
         )
         from_cut = F.col("ds") >= F.col("cut")
-        touched = materialize(self._points().join(cuts, "series_id"))
+        touched = join_series(materialize(self._points(cuts)), cuts)
         # With exactly one warm-up before the cut, the first feature row is the one at the cut.
         warm_up = in_series_order(touched.where(~from_cut)).last(WARM_UP).drop("from_end")
         affected = materialize(warm_up.unionByName(touched.where(from_cut)))
         fresh = materialize(build_features(affected).drop("row_id"))
-        replaced = self._table.read().join(cuts, "series_id").where(from_cut)
+        replaced = salted_join(self._table.read(), cuts, ["series_id"], ["ds"]).where(from_cut)
         self._table.upsert(fresh, deleted=replaced.join(fresh, ["series_id", "ds"], "left_anti"))
         return fresh
 
-    def _points(self) -> DataFrame:
-        return usable_points(with_row_id(self._store.read()))
+    def _points(self, series: DataFrame | None = None) -> DataFrame:
+        return usable_points(with_row_id(self._store.read(series)))

@@ -44,7 +44,7 @@ def seasonal_outlook(
     run: Run, points: DataFrame, settings: SeasonalSettings = SEASONAL, horizon: int = HORIZON
 ) -> DataFrame:
     """Write and return the next days' seasonal forecast with its components, per series."""
-    ends = (
+    ends = materialize(
         points.groupBy("series_id")
         .agg(F.max("ds").alias("last_ds"), F.count("*").alias("n_points"))
         .where(F.col("n_points") >= MIN_SEASONAL_POINTS)

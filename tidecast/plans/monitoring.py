@@ -10,6 +10,7 @@ from tidecast.operators import exposition
 from tidecast.operators.canary import gate_reports, metrics_reports, rollout_plan
 from tidecast.operators.drift import check_drift
 from tidecast.operators.service_metrics import latency_histogram
+from tidecast.operators.skew import salted_join
 from tidecast.operators.telemetry import (
     FINAL_TASK,
     events_of_runs,
@@ -88,7 +89,8 @@ def update_run_states(workspace: Workspace, events: DataFrame) -> DataFrame:
     states = workspace.keyed_table(RUN_STATES, ["run_id"])
     log.append_missing(events_of_runs(events), ["event_id"], "event_time")
     mentioned = events.select("run_id").distinct()
-    states.upsert(run_states(log.read().join(mentioned, "run_id", "left_semi")))
+    their_events = salted_join(log.read(), mentioned, ["run_id"], ["event_id"], "left_semi")
+    states.upsert(run_states(their_events))
     return states.read()
 
 

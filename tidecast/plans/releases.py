@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidecast.models.boosting import BoostedTrees
 from tidecast.models.scoring import Scorer, bundle_scorer
 from tidecast.operators.features import FEATURES
+from tidecast.operators.skew import salted_join
 from tidecast.plans.training import bundle_folder, tree_candidates
 from tidecast.settings import TrainingSettings
 from tidecast.sources.runs import Run
@@ -64,7 +65,8 @@ class Releases:
         def score(rows: DataFrame) -> DataFrame:
             members = self._members.read().join(rows.select("bundle_id").distinct(), "bundle_id")
             released = BoostedTrees(members, self._forests.read(), FEATURES)
-            by_imported = score_imported(rows.join(imported, "bundle_id", "left_semi"))
-            return by_imported.unionByName(released.predict(rows, key="bundle_id"))
+            ids = imported.select("bundle_id")
+            others = salted_join(rows, ids, ["bundle_id"], ["request_id"], "left_semi")
+            return released.predict(rows, key="bundle_id").unionByName(score_imported(others))
 
         return score

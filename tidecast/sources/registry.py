@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.times import utc_now
 from tidecast.operators.ordering import OrderedGroups
+from tidecast.operators.skew import HotKeys
 from tidecast.sources.lock import LOCK_TIMEOUT_SECONDS, exclusive
 from tidecast.sources.runs import Run
 
@@ -76,14 +77,14 @@ class ModelRegistry:
             .agg(F.max("version").alias("highest"))
         )
         pending = entries.join(registered, _IDENTITY, "left_anti")
-        numbered = (
-            OrderedGroups(pending, ["series_id"], order, like=entries)
-            .numbered()
-            .join(highest, "series_id", "left")
+        numbered = OrderedGroups(pending, ["series_id"], order, like=entries).numbered()
+        added = (
+            HotKeys(entries, ["series_id"])
+            .join(numbered, highest, spread_by=["origin"], how="left")
             .withColumn("version", F.zeroifnull("highest") + F.col("position"))
             .withColumn("registered_at", utc_now())
         )
-        return numbered.unionByName(adopted, allowMissingColumns=True).select(*registered.columns)
+        return added.unionByName(adopted, allowMissingColumns=True).select(*registered.columns)
 
     def _record_wait(self, seconds: float, acquired: bool) -> None:
         self._run.record(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.operators.skew import salted_join
 from tidecast.operators.upserts import WRITE_SCHEMA, apply_writes, load_writes
 from tidecast.sources.tables import Table
 from tidecast.sources.workspace import Workspace
@@ -39,17 +40,23 @@ class SeriesStore:
         if self._table.needs_compaction():
             self.compact()
 
-    def read(self) -> DataFrame:
-        """The current points, each with the ``written_at`` and ``request_id`` of its write."""
-        return self._resolved().where(F.col("ds").isNotNull())
+    def read(self, series: DataFrame | None = None) -> DataFrame:
+        """The current points of all series or the given ones, each with the stamp of its write."""
+        return self._resolved(series).where(F.col("ds").isNotNull())
 
     def compact(self) -> None:
         """Settle all writes so far. Stamps and fences are kept, so late writes still rank right."""
         self._table.overwrite(self._resolved())
 
-    def _resolved(self) -> DataFrame:
+    def _resolved(self, series: DataFrame | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if series is None:
+                return rows
+            return salted_join(rows, series.select("series_id"), ["series_id"], ["ds"], "left_semi")
+
         settled, writes = self._table.read_layers()
-        return settled if writes is None else apply_writes(settled, writes)
+        settled = narrowed(settled)
+        return settled if writes is None else apply_writes(settled, narrowed(writes))
 
 
 def csv_table(workspace: Workspace, schema: str) -> Table:

@@ -17,6 +17,7 @@ from tidecast.operators.points import usable_points
 from tidecast.operators.reports import CANARY_METRICS, reports_of_kind
 from tidecast.operators.served import served_accuracy, with_actuals
 from tidecast.operators.service_metrics import LATENCY_WINDOW, rate_measures, read_p95
+from tidecast.operators.skew import salted_join
 from tidecast.operators.telemetry import run_states
 from tidecast.plans.monitoring import RUN_STATES
 from tidecast.session import materialize
@@ -97,7 +98,7 @@ def start_forecast_accuracy(
     seen = workspace.table(f"{name}_inputs")
     predicted = logs.where(F.col("ds").isNotNull() & is_finite("prediction"))
     both = (
-        predicted.select("series_id", "ds", "prediction")
+        predicted.select("log_id", "series_id", "ds", "prediction")
         .unionByName(usable_points(rows), allowMissingColumns=True)
         .withColumn("target_date", F.col("ds").cast("date"))
     )
@@ -105,10 +106,10 @@ def start_forecast_accuracy(
     def handle(batch: DataFrame, label: str) -> None:
         seen.append(batch, label)
         day, so_far = list(TABLE_KEYS[name]), seen.read()
-        predictions = so_far.where("prediction IS NOT NULL").select(*day, "ds", "prediction")
+        predictions = so_far.where("prediction IS NOT NULL").drop("row_id", "y")
         touched = batch.where(within_span("target_date", predictions)).select(*day).distinct()
         in_span = predictions.where(within_span("target_date", batch))
-        affected = materialize(in_span.join(touched, day, "left_semi"))
+        affected = materialize(salted_join(in_span, touched, day, ["log_id"], "left_semi"))
         scored = with_actuals(affected, usable_points(so_far)).dropna(subset=["actual"])
         errors = served_accuracy(scored, *day).drop("n_predictions")
         errors = errors.withColumn("accuracy_percent", accuracy_percent(F.col("mape")))
