@@ -140,7 +140,7 @@ def assert_same_rows(actual, expected, absolute: float = 1e-8) -> None:
         assert actual.column_names == expected.column_names
     actual, expected = _sorted_tuples(actual), _sorted_tuples(expected)
     for found, wanted in zip(actual, expected, strict=False):
-        assert found == wanted or _close(found, wanted, absolute), f"{found} != {wanted}"
+        assert _close(found, wanted, absolute), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -149,17 +149,19 @@ def _sorted_tuples(rows) -> list[tuple]:
         rows = zip(*(column.to_pylist() for column in rows.columns), strict=True)
 
     def exact_values_first(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float | list)]
-        return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
+        exact = [value for value in row if not isinstance(value, (float, list))]
+        return repr(exact), [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=exact_values_first)
 
 
 def _close(found, wanted, absolute: float) -> bool:
-    if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
+    if found == wanted:
+        return True
+    if isinstance(found, (list, tuple)) and isinstance(wanted, (list, tuple)):
         pairs = zip(found, wanted, strict=False)
         return len(found) == len(wanted) and all(_close(*pair, absolute) for pair in pairs)
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=absolute)
-    return found == wanted
+    return False

@@ -273,9 +273,8 @@ def test_backtest_folds_meet_the_bar_at_every_origin(spark, small_data, workspac
     assert_same_rows(best, expected_table(small_data, folds))
 
     rows = found.toPandas()
-    assert (
-        rows.rmse == rows.groupby(["series_id", "fold_no"]).rmse.transform("min")
-    )[rows.is_best].all()
+    lowest = rows.groupby(["series_id", "fold_no"]).rmse.transform("min")
+    assert (rows.rmse == lowest)[rows.is_best].all()
     ratios = (rows.mae / rows.naive_mae).groupby([rows.fold_no, rows.model_name]).median()
     assert len(ratios) == 6
     assert (ratios < QUALITY_BAR).all()

@@ -60,9 +60,8 @@ def test_drift_of_short_equal_disjoint_and_shifted_series(make_input):
         4: [1.0] * 90 + [2.0] * 90,
         5: list(noise + np.repeat([0, 2], 90)),
     }
-    *exact, shifted = check_drift(
-        make_input("series_points", series_rows(history))
-    ).sort("series_id").collect()
+    found = check_drift(make_input("series_points", series_rows(history)))
+    *exact, shifted = found.sort("series_id").collect()
     short = ("insufficient_data", None, None)
     assert exact == [
         (1, 0, *short),

@@ -108,17 +108,17 @@ def test_champions_are_ranked_saved_and_registered(spark, medium_data, workspace
         champion, challenger, _ = rows.itertuples()
         assert list(rows.model_role) == ["champion", "challenger", "other"]
         assert champion.champion_advantage == pytest.approx(challenger.rmse - champion.rmse)
-        label = "seasonal-bundle-only" if champion.model_name == "seasonal" else str(
-            next_version[series_id]
-        )
+        is_seasonal = champion.model_name == "seasonal"
+        label = "seasonal-bundle-only" if is_seasonal else str(next_version[series_id])
         assert list(rows.model_version) == [label, None, None]
 
     run, champions = Run(workspace, "one"), found[found.model_role == "champion"]
     for name, rows in champions.groupby("model_name"):
         folder = bundle_folder(run, name)
-        saved = SeasonalModel.load(
-            folder
-        ).coefficients if name == "seasonal" else BoostedTrees.load(folder).members
+        if name == "seasonal":
+            saved = SeasonalModel.load(folder).coefficients
+        else:
+            saved = BoostedTrees.load(folder).members
         assert {row.series_id for row in saved.collect()} == set(rows.series_id)
     registered = [
         (key, int(next_version[key]))

@@ -62,13 +62,7 @@ class BoostedTrees:
     ) -> BoostedTrees:
         """Learn ``y`` from feature rows. The rows are read several times and should be cheap."""
         names = feature_names(regressors)
-        series = materialize(
-            rows.groupBy("series_id").agg(
-                F.count("*").alias("n_rows"),
-                F.avg(F.abs(F.col("y") - F.col(_LEVEL))).alias("scale"),
-                *[F.avg(finite_or_null(name)).alias(f"mean_{name}") for name in regressors],
-            )
-        )
+        series = materialize(_measure_series(rows, regressors))
         n_rows = series.agg(F.sum("n_rows")).first()[0] or 1
         n_cohorts = _cohort_count(n_rows, settings.cohort_rows)
         placed, members = _form_cohorts(rows, series, n_cohorts, n_rows / n_cohorts)
@@ -127,8 +121,22 @@ class BoostedTrees:
         return cls(folder.table("members").read(), folder.table("forests").read(), feature_cols)
 
 
+def _measure_series(rows: DataFrame, regressors: Sequence[str]) -> DataFrame:
+    """Each series' size and scaling.
+
+    The scaling is coarsened, so that the order in which Spark sums cannot change the trees.
+    """
+    distance = F.avg(F.abs(F.col("y") - F.col(_LEVEL)))
+    means = {name: F.zeroifnull(F.round(F.avg(finite_or_null(name)), 6)) for name in regressors}
+    return rows.groupBy("series_id").agg(
+        F.count("*").alias("n_rows"),
+        F.zeroifnull(F.exp(F.round(F.log(distance), 2))).alias("scale"),
+        *[mean.alias(f"mean_{name}") for name, mean in means.items()],
+    )
+
+
 def _cohort_count(n_rows: int, cohort_rows: int) -> int:
-    """A power of two, so that cohorts stay the same from run to run until the fleet doubles."""
+    """A power of two, so that the cohorts of a growing fleet are seldom dealt anew."""
     needed = max(n_rows / cohort_rows, min(_MIN_COHORTS, n_rows / _MIN_COHORT_ROWS), 1)
     return 2 ** math.ceil(math.log2(needed))
 
@@ -168,7 +176,7 @@ def _scaled_inputs(names: Sequence[str]) -> Column:
         if name in CALENDAR_FEATURES:
             return F.col(name)
         if name not in FEATURES:
-            mean = F.zeroifnull(f"mean_{name}")
+            mean = F.col(f"mean_{name}")
             return (F.col(name) - mean) / F.greatest(F.abs(mean), F.lit(1.0))
         is_distance = name.startswith("roll_std")
         return _in_scale_units(F.col(name) if is_distance else F.col(name) - F.col(_LEVEL))
