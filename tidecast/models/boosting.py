@@ -145,8 +145,8 @@ def _form_cohorts(
     rows: DataFrame, series: DataFrame, n_cohorts: int, average_rows: float
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their scaling and ``forest_id``, and one member per piece of a series."""
-    # No piece may fill more than half of an average cohort.
-    n_pieces = F.least(F.ceil(F.col("n_rows") / (average_rows / 2)), F.lit(n_cohorts))
+    # Pieces of a quarter of an average cohort keep the cohorts about equal in size.
+    n_pieces = F.least(F.ceil(F.col("n_rows") / (average_rows / 4)), F.lit(n_cohorts))
     series = series.withColumns({"n_pieces": n_pieces, "piece": F.lit(0)})
     scaled, is_long = join_series(rows, series), F.col("n_pieces") > 1
     pieces = (

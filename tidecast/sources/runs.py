@@ -28,7 +28,11 @@ def events_about(rows: DataFrame, subject: str, kind: str, **fields: Any) -> Dat
 
 
 def recorded_events(workspace: Workspace) -> DataFrame:
-    """The events of all runs of a workspace, ready for ``tidecast.operators.telemetry``."""
+    """The events of all runs of a workspace, ready for ``tidecast.operators.telemetry``.
+
+    A run records model metrics and KPIs for many subjects, while its folded state holds only one
+    set. Filter on ``subject_id`` first to choose whose.
+    """
     return workspace.table("runs/*/events", EVENT_SCHEMA).read()
 
 
