@@ -5,10 +5,12 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import uuid
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +58,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder in the shared folder, and read them from there.
+
+    Unlike ``materialize`` this compresses the rows, lets later reads prune columns and tells the
+    optimizer their size. A join of two such tables is one whose hot keys Spark splits by itself.
+    The new folder is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Count a written table of narrow rows, and mark it for broadcast if it has few enough."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A handful of rows, or none, as a relation whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
