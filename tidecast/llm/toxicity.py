@@ -23,8 +23,8 @@ from tidecast.llm.batches import annotate, bounds_of, chunks, owners_of, ranges,
 from tidecast.llm.words import Words, character_grams, letters_and_digits, string_hashes
 from tidecast.session import as_table
 
-_ORDERS, _GRAM_BITS = (4, 5), 20
-# Many n-grams share one embedding; their evidence is kept apart.
+_ORDERS, _GRAM_BITS = (4, 6, 8), 21
+# Only the shortest n-grams have embeddings, and many share one; evidence is kept for each.
 _GRAM_ROWS = 1 << 14
 _MIN_WORD_DOCUMENTS = 3
 _SCORING_WINDOWS = 1024
@@ -35,7 +35,8 @@ class ToxicitySettings:
     """The network, its windows and its training.
 
     Training reads a seeded sample of at most ``sample_documents`` whole documents and
-    ``sample_bytes`` of text for each label. Scoring reads every window of every text.
+    ``sample_bytes`` of text for each label. Scoring reads every window of every text. Labels can be
+    wrong, so an epoch passes over the ``doubtful_share`` of toxic documents that look least toxic.
     """
 
     window_words: int = 32
@@ -44,11 +45,13 @@ class ToxicitySettings:
     hidden_size: int = 8
     sample_documents: int = 2500
     sample_bytes: int = 10_000_000
-    epochs: int = 4
+    epochs: int = 3
     steps_per_epoch: int = 100
     batch_windows: int = 96
     learning_rate: float = 0.02
     word_dropout: float = 0.25
+    embedding_noise: float = 0.05
+    doubtful_share: float = 0.1
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -122,7 +125,9 @@ def fit(clean: pa.Array, toxic: pa.Array, settings: ToxicitySettings) -> Toxicit
         pools = [(0, np.arange(len(readings[0].first)))]
         for label, reading in enumerate(readings):
             rate_windows = reading.logits if epoch else reading.strongest_evidence
-            pools.append((label, reading.worst(rate_windows(model, evidence[label]))[1]))
+            _, windows, ratings = reading.worst(rate_windows(model, evidence[label]))
+            n_doubtful = int(label * settings.doubtful_share * len(windows))
+            pools.append((label, windows[np.argsort(ratings, kind="stable")[n_doubtful:]]))
         pools = [(label, windows) for label, windows in pools if len(windows)]
         size = settings.batch_windows // len(pools)
         rate = settings.learning_rate * (1 - epoch / settings.epochs)
@@ -180,11 +185,11 @@ class _Reading:
     def vectors(self, codes: np.ndarray, model: ToxicityModel, evidence: _Evidence) -> np.ndarray:
         """The inputs for some words: evidence and embedding of the word, then of its n-grams."""
         rows, (grams, lengths) = self.rows(codes, model.known_words), self.grams(codes)
-        starts, shared = bounds_of(lengths)[:-1], (grams & (_GRAM_ROWS - 1)).astype(np.intp)
-        by_position = [evidence[1].take(grams), *(row.take(shared) for row in model.gram_embeddings)]
-        pooled = [np.add.reduceat(values.sum(axis=0), starts) for values in by_position]
+        starts, shared = bounds_of(lengths)[:-1], (grams[0] & (_GRAM_ROWS - 1)).astype(np.intp)
+        strongest = np.maximum.reduceat(evidence[1].take(grams).max(axis=0), starts)
+        summed = [np.add.reduceat(table.take(shared), starts) for table in model.gram_embeddings]
         of_word = [evidence[0][rows], *model.word_embeddings[:, rows]]
-        return np.stack([*of_word, *np.tanh(np.stack(pooled) / sum(_ORDERS) * 2)], axis=1)
+        return np.stack([*of_word, strongest, *np.tanh(summed)], axis=1)
 
     def logits(self, model: ToxicityModel, evidence: _Evidence | None = None) -> np.ndarray:
         """The log odds of every window."""
@@ -213,7 +218,11 @@ class _Reading:
 
 
 class _Examples:
-    """Windows to learn from. Some words show only their characters, as unknown words would."""
+    """Windows to learn from.
+
+    Some words show only their characters, as unknown words would. Noise on the embeddings keeps
+    the network from recognising single documents by the faint traces of their rare words.
+    """
 
     def __init__(
         self,
@@ -229,19 +238,20 @@ class _Examples:
         self._shown = random.random((len(self._codes), 1)) >= model.settings.word_dropout
         of_word, self._of_grams = np.split(reading.vectors(self._codes, model, evidence), 2, axis=1)
         self.inputs = np.zeros((*codes.shape, 2 * of_word.shape[1]), np.float32)
-        self.inputs[self.present] = np.hstack([of_word * self._shown, self._of_grams])
+        noise = random.normal(0, model.settings.embedding_noise, (2, *of_word.shape))
+        noise[..., 0] = 0
+        self.inputs[self.present] = np.hstack(noise + [of_word * self._shown, self._of_grams])
 
     def update_embeddings(self, model: ToxicityModel, change: np.ndarray) -> None:
         """Pass a step against the inputs' gradient on to the embeddings they were made of."""
         d_word, d_grams = np.split(change[self.present], 2, axis=1)
-        d_grams = d_grams * (1 - self._of_grams**2) / sum(_ORDERS) * 2
+        d_grams = d_grams * (1 - self._of_grams**2)
         rows = self._reading.rows(self._codes, model.known_words)
         grams, lengths = self._reading.grams(self._codes)
         for table, step in zip(model.word_embeddings, (d_word * self._shown).T[1:], strict=True):
             np.subtract.at(table, rows, step)
         for table, step in zip(model.gram_embeddings, d_grams.T[1:], strict=True):
-            for of_order in grams & (_GRAM_ROWS - 1):
-                np.subtract.at(table, of_order, np.repeat(step, lengths))
+            np.subtract.at(table, grams[0] & (_GRAM_ROWS - 1), np.repeat(step, lengths))
 
 
 def _sample(texts: DataFrame, marks: DataFrame, settings: ToxicitySettings) -> list[pa.Array]:
@@ -288,7 +298,7 @@ def _initial_model(
     known_words = np.concatenate([np.zeros(1, np.uint64), hashes[common]])
     by_row = np.zeros((2, len(known_words)), np.float32)
     for row, reading, counts in zip(by_row, readings, by_word, strict=True):
-        row[reading.rows(np.arange(len(counts)), known_words)] = counts
+        np.add.at(row, reading.rows(np.arange(len(counts)), known_words), counts)
     by_row[:, 0] = 0
 
     # Clean texts are weighted as if there were nine of them for every toxic one.
