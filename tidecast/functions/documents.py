@@ -6,11 +6,50 @@ looks like a list, which closed request schemas depend on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.binding import let
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def let_last_key_win(spark: SparkSession) -> None:
+    """Have a repeated JSON key take its last value. Spark offers that only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def body_document(rows: DataFrame) -> Column:
+    """The document in the ``body`` of these rows; a repeated key takes its last value."""
+    let_last_key_win(rows.sparkSession)
+    return parse_document(F.col("body"))
+
+
+def with_body_fields(rows: DataFrame) -> DataFrame:
+    """Add ``fields``: the keys and values of the ``body``, or null if it is no JSON object."""
+    return rows.withColumn("fields", object_fields(body_document(rows)))
+
+
+def body_records(rows: DataFrame, key: str) -> Column:
+    """The elements of the list that ``body`` is or holds under ``key``; null for anything else.
+
+    Each element is a variant of its own, so the size limit of a variant doesn't apply to the list.
+    """
+    let_last_key_win(rows.sparkSession)
+    body, marker = F.col("body"), F.xxhash64("body")
+
+    def pair(opening: str, closing: str, element_type: str) -> Column:
+        text = F.concat(F.lit("["), body, F.lit(f",{opening}["), marker, F.lit(f"]{closing}]"))
+        return F.from_json(text, f"array<{element_type}>", _STRICT_JSON)
+
+    def if_whole(lists: Column) -> Column:
+        return F.when(read_as(F.get(F.get(lists, 1), 0), "bigint") == marker, F.get(lists, 0))
+
+    bare = pair("", "", "array<variant>")
+    objects = pair(f'{{"{key}":', "}", f"struct<{key}:array<variant>>")
+    held = F.transform(objects, lambda each: each[key])
+    return let(F.when(body.rlike(r"\A\s*\["), bare).otherwise(held), if_whole)
+
 
 def parse_document(text: Column) -> Column:
     """The variant that ``text`` holds, or null unless it is exactly one JSON value."""

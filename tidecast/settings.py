@@ -8,6 +8,8 @@ from datetime import timedelta
 
 HORIZON = 14
 ERROR_METRICS = ("mae", "rmse", "mape")
+# Node numbers double with each level of a tree and must fit in 32 bits.
+DEEPEST_TREE = 30
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,9 @@ class SourceSettings:
     ``table`` (a table or view of the Spark catalog). ``uri`` is a path or a JDBC URL. A ``query``
     that is not blank replaces the plain read of ``table``. A source that holds a single series
     names it in ``series_id``; otherwise ids come from ``series_field``. ``order_field`` tells
-    which of two table rows with one timestamp came first. ``options`` go to the Spark reader.
+    which of two table rows with one timestamp came first. ``options`` go to the JDBC reader.
+    A CSV file is read by one task, since a quoted field may hold line breaks. Where none does,
+    ``split_lines`` lets tasks share the file.
     """
 
     source_type: str = "csv"
@@ -30,6 +34,7 @@ class SourceSettings:
     series_field: str = "series_id"
     series_id: int | None = None
     order_field: str | None = None
+    split_lines: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -58,7 +63,13 @@ class CanarySettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Boosted regression trees. ``cohort_rows`` is about the most rows that one task trains on."""
+    """Boosted regression trees. These settings alone define the model, whatever the fleet's size.
+
+    Series are hashed into ``n_cohorts`` cohorts that each share a forest; plan one for every
+    100,000 rows or so. A series is cut into a piece for every ``piece_rows`` of its own rows, and
+    its pieces join different cohorts. One task trains a cohort, so a fit in which one would hold
+    more than ``max_cohort_rows`` is refused. Without ``max_depth``, trees end at ``DEEPEST_TREE``.
+    """
 
     n_trees: int
     learning_rate: float = 0.05
@@ -69,7 +80,15 @@ class BoostingSettings:
     min_leaf_rows: int = 1
     l2_penalty: float = 0.0
     seed: int = 42
-    cohort_rows: int = 100_000
+    n_cohorts: int = 8
+    piece_rows: int = 20_000
+    max_cohort_rows: int = 5_000_000
+
+    def __post_init__(self) -> None:
+        if self.max_depth is not None and not 1 <= self.max_depth <= DEEPEST_TREE:
+            raise ValueError(f"The depth must be from 1 to {DEEPEST_TREE}, not {self.max_depth}")
+        if min(self.n_trees, self.n_cohorts, self.piece_rows) < 1:
+            raise ValueError("Trees, cohorts and the rows of a piece must be positive in number")
 
 
 DEPTHWISE_TREES = BoostingSettings(
