@@ -138,6 +138,7 @@ def test_trees_beat_the_previous_value(
     run = Run(workspace, "trial")
     assert run.folder.table("tracking").read().count() == expected.series_id.nunique()
     saved = BoostedTrees.load(bundle_folder(run, name))
+    assert saved.settings.n_trees == n_trees
     assert list(saved.feature_cols) == list(expected.columns[4:-1])
     assert_same_rows(saved.forests.select(F.array_max("nodes.tree") + 1).distinct(), [(n_trees,)])
 
@@ -169,13 +170,37 @@ def test_a_dominant_series_is_learned_by_several_cohorts(make_input, tiny_blocks
 
     history = {0: weekly(3000, 1000), **{key: weekly(100, key / 100) for key in range(1, 40)}}
     points = usable_points(make_input("series_points", series_rows(history)))
-    settings = replace(FEW_TREES, learning_rate=0.3, cohort_rows=1000)
+    settings = replace(FEW_TREES, learning_rate=0.3, piece_rows=250)
     model, predictions = Holdout(points).evaluate(settings)
     assert model.members.where("series_id = 0").count() == model.forests.count() == 8
     assert predictions.count() == 14 * len(history)
     assert predictions.agg(F.max(F.expr("abs(prediction / y - 1)"))).first()[0] < 0.01
 
 
+def test_a_new_series_changes_no_cohort_but_its_own(make_input):
+    draw = np.random.default_rng(0)
+    history = {key: draw.normal(100, 5, 60).tolist() for key in range(20)}
+
+    def fitted(history):
+        points = usable_points(make_input("series_points", series_rows(history)))
+        return Holdout(points).evaluate(FEW_TREES).model
+
+    before, after = fitted(history), fitted(history | {99: draw.normal(size=9000).tolist()})
+    changed = after.forests.subtract(before.forests).select("forest_id")
+    assert_same_rows(changed, after.members.where("series_id = 99").select("forest_id"))
+
+
+def test_limits_of_training_are_refused_or_reported(spark):
+    with pytest.raises(ValueError, match="depth"):
+        BoostingSettings(n_trees=1, max_depth=31)
+    columns = {"row_id": F.col("id"), "series_id": F.col("id") % 2, "y": F.lit(2.0)}
+    columns |= dict.fromkeys(FEATURES, F.lit(1.0)) | {"lag_7": F.col("id") % 2 * 1e30}
+    rows = spark.range(10).withColumns(columns)
+    with pytest.raises(ValueError, match="n_cohorts"):
+        BoostedTrees.fit(rows, replace(FEW_TREES, max_cohort_rows=4))
+    assert_same_rows(BoostedTrees.fit(rows, FEW_TREES).clipped_series(), [(1,)])
+
+
 def test_each_level_of_a_long_series_is_served_by_the_forest_that_learned_it(spark):
     """The rows differ in their level alone, which the scaled inputs do not show."""
     level = F.col("id").cast("double")
@@ -184,7 +209,7 @@ def test_each_level_of_a_long_series_is_served_by_the_forest_that_learned_it(spa
     }
     ids = {"row_id": F.col("id"), "series_id": F.lit(1), "y": level + F.floor(level / 1000) ** 2}
     rows = spark.range(4000).withColumns(features | ids)
-    model = BoostedTrees.fit(rows, replace(FEW_TREES, cohort_rows=1000))
+    model = BoostedTrees.fit(rows, replace(FEW_TREES, piece_rows=1000))
     assert model.forests.count() == 4
     predicted = model.predict(rows).selectExpr("row_id", "prediction AS y")
     assert_same_rows(predicted, rows.select("row_id", "y"))

@@ -16,6 +16,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The length of a period of each frequency.
+PERIODS = {"hour": "1 HOUR", "day": "24 HOURS", "week": "168 HOURS", "month": "1 MONTH"}
+
 # A date, optionally with a time, which may carry a zone. The group holds all but the zone.
 _TIMESTAMP_TEXT = (
     r"\A(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?))"
@@ -69,9 +72,27 @@ def floor_time(moment: Column, seconds: int) -> Column:
     return from_epoch_seconds(F.floor(epoch_seconds(moment) / seconds) * seconds)
 
 
+def ceil_time(moment: Column, seconds: int) -> Column:
+    """The first end of a clock period, ``seconds`` long, that is not before ``moment``."""
+    return from_epoch_seconds(F.ceil(epoch_seconds(moment) / seconds) * seconds)
+
+
+def add_periods(moment: Column, periods: Column | int, frequency: str) -> Column:
+    """``moment`` plus whole periods of one of the frequencies in ``PERIODS``."""
+    return moment + F.expr(f"INTERVAL {PERIODS[_known(frequency)]}") * periods
+
+
+def period_start(moment: Column, frequency: str) -> Column:
+    """The start of the hour, day, week from Monday or month that holds ``moment``."""
+    if _known(frequency) == "hour":
+        return floor_time(moment, HOUR)
+    day = moment.cast("date")
+    return (day if frequency == "day" else F.trunc(day, frequency)).cast("timestamp_ntz")
+
+
 def add_days(moment: Column, days: Column | int) -> Column:
     """``moment`` plus whole days of 24 hours."""
-    return moment + F.expr("INTERVAL 24 HOURS") * days
+    return add_periods(moment, days, "day")
 
 
 def week_start(moment: Column) -> Column:
@@ -83,3 +104,9 @@ def week_start(moment: Column) -> Column:
 def within_span(time: str, other: DataFrame) -> Column:
     """Whether ``time`` lies between the first and last value of the same column of ``other``."""
     return F.col(time).between(other.agg(F.min(time)).scalar(), other.agg(F.max(time)).scalar())
+
+
+def _known(frequency: str) -> str:
+    if frequency not in PERIODS:
+        raise ValueError(f"The frequency must be one of {list(PERIODS)}, not {frequency!r}")
+    return frequency

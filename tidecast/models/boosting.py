@@ -1,10 +1,10 @@
 """Boosted trees for a whole fleet of series.
 
 Boosting is sequential: one model over all rows would take thousands of passes over the data.
-Series are therefore hashed into cohorts of bounded size, each cohort's rows are shuffled once to
-one task, and all cohorts train at the same time.
+Series are therefore hashed into a set number of cohorts, each cohort's rows are shuffled once to
+one task, and all cohorts train at the same time. A series affects no cohort but its own.
 
-A series too long for one cohort is first split by its recent level into ranges of equal size, as
+A long series is first split by its recent level into ranges of equal size, as
 if by the top of a tree, and each range joins a cohort of its own. So every row is learned from,
 and every prediction comes from one forest, however long the series is.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,58 +27,85 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidecast.functions.numbers import finite_or_null
-from tidecast.models.forests import NODES_TYPE, apply_forests, as_floats, input_array
+from tidecast.models.forests import NODES_TYPE, ForestBatch, apply_forests, as_floats, input_array
+from tidecast.models.recursion import forecast_steps, tree_sums
 from tidecast.models.tree_growth import boost
-from tidecast.operators.features import CALENDAR_FEATURES, FEATURES, feature_names
+from tidecast.operators.features import CALENDAR_FEATURES, FEATURES, feature_names, latest_history
 from tidecast.operators.ordering import OrderedGroups, max_as_of
 from tidecast.operators.points import join_series
 from tidecast.operators.skew import HotKeys, shuffle_partitions
-from tidecast.session import materialize
+from tidecast.session import as_table, materialize
 from tidecast.settings import BoostingSettings
 from tidecast.sources.workspace import Workspace
 
-_FOREST_SCHEMA = f"forest_id bigint, base_score double, nodes {NODES_TYPE}"
+_FOREST_SCHEMA = f"forest_id bigint, base_score double, nodes {NODES_TYPE}, clipped array<bigint>"
 _LEVEL = "roll_mean_7"
-
-# A small fleet is still spread over a few tasks, as long as each has enough rows to learn from.
-_MIN_COHORTS = 8
-_MIN_COHORT_ROWS = 8_000
+# Scaled values are clipped here, so that an overflow in one series cannot spoil a whole cohort.
+_LARGEST_SCALED = 1e12
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Fitted forests, and as ``members`` which forest serves a series from which level on.
 
-    Members also hold the scaling of their series.
+    Members also hold the scaling of their series. ``frequency`` is the period that the series were
+    brought to for training, if any.
     """
 
     members: DataFrame
     forests: DataFrame
     feature_cols: tuple[str, ...]
+    settings: BoostingSettings | None = None
+    frequency: str | None = None
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, settings: BoostingSettings, regressors: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        settings: BoostingSettings,
+        regressors: Sequence[str] = (),
+        generations: DataFrame | None = None,
     ) -> BoostedTrees:
-        """Learn ``y`` from feature rows. The rows are read several times and should be cheap."""
-        names = feature_names(regressors)
-        series = materialize(_measure_series(rows, regressors))
-        n_rows = series.agg(F.sum("n_rows")).first()[0] or 1
-        n_cohorts = _cohort_count(n_rows, settings.cohort_rows)
-        placed, members = _form_cohorts(rows, series, n_cohorts, n_rows / n_cohorts)
-        schema = StructType.fromDDL(_FOREST_SCHEMA)
+        """Learn ``y`` from feature rows. The rows are read several times and should be cheap.
+
+        ``generations`` has one more column per ``series_id``; series that differ in it never share
+        a forest, so that a snapshot learns nothing from a later one.
+        """
+        names, schema = feature_names(regressors), StructType.fromDDL(_FOREST_SCHEMA)
+        series = _measure_series(rows, regressors).withColumn("first_forest", F.lit(0).cast("long"))
+        if generations is not None:
+            first = F.shiftright(F.xxhash64("generation"), 1)
+            series = series.join(generations.toDF("series_id", "generation"), "series_id")
+            series = series.withColumn("first_forest", first).drop("generation")
+        placed, members = _form_cohorts(rows, as_table(series), settings)
+        n_tasks = min(_count_cohorts(members, settings), 4 * shuffle_partitions(rows))
         forests = (
             placed.select(
+                F.pmod("forest_id", F.lit(n_tasks)).cast("int").alias("task"),
                 "forest_id",
+                "series_id",
                 "row_id",
                 _scaled_inputs(names).alias("inputs"),
                 _in_scale_units(F.col("y") - F.col(_LEVEL)).alias("target"),
             )
-            .repartitionById(min(n_cohorts, 4 * shuffle_partitions(rows)), "forest_id")
-            .groupBy("forest_id")
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "forest_id")
             .applyInArrow(_cohort_trainer(names, settings, to_arrow_schema(schema)), schema)
         )
-        return cls(materialize(members), materialize(forests), tuple(names))
+        return cls(members.drop("n_rows"), materialize(forests), tuple(names), settings)
+
+    def clipped_series(self) -> DataFrame:
+        """The series of which training saw a value that was undefined or too large once scaled."""
+        return self.forests.select(F.explode("clipped").alias("series_id")).distinct()
+
+    def forecast(self, points: DataFrame, horizon: int) -> DataFrame:
+        """The next periods of every known series, by the forest that serves its latest level."""
+        level = F.aggregate(F.slice("latest_values", -7, 7), F.lit(0.0), lambda a, b: a + b) / 7
+        series = latest_history(points).withColumn("recent_mean", level)
+        reached = series.join(self.members, "series_id").where("from_level <= recent_mean")
+        series = OrderedGroups(reached, ["series_id"], ["piece"]).last(1)
+        frequency = self.frequency or "day"
+        return forecast_steps(series, self.forests, "forest_id", horizon, frequency, _scaled_step)
 
     def predict(self, rows: DataFrame, key: str = "series_id") -> DataFrame:
         """Replace the features by a ``prediction``; rows of an unknown ``key`` are left out."""
@@ -105,20 +132,27 @@ class BoostedTrees:
         )
 
     def save(self, folder: Workspace, series: DataFrame | None = None) -> None:
-        """Write the model, or the part of it that ``series`` need, with its feature list."""
+        """Write the model, or the part of it that ``series`` need, with features and settings."""
         members, forests = self.members, self.forests
         if series is not None:
             members = members.join(series, "series_id", "left_semi")
             forests = forests.join(members, "forest_id", "left_semi")
         folder.table("members").overwrite(members)
         folder.table("forests").overwrite(forests)
-        folder.write_json("model.json", {"feature_cols": self.feature_cols})
+        described = {"feature_cols": self.feature_cols, "frequency": self.frequency}
+        folder.write_json("model.json", described | {"settings": asdict(self.settings)})
 
     @classmethod
     def load(cls, folder: Workspace) -> BoostedTrees:
         """Read what ``save`` wrote; raises ``FileNotFoundError`` if there is no complete model."""
-        feature_cols = tuple(folder.read_json("model.json")["feature_cols"])
-        return cls(folder.table("members").read(), folder.table("forests").read(), feature_cols)
+        described = folder.read_json("model.json")
+        return cls(
+            folder.table("members").read(),
+            folder.table("forests", _FOREST_SCHEMA).read(),
+            tuple(described["feature_cols"]),
+            BoostingSettings(**described["settings"]),
+            described["frequency"],
+        )
 
 
 def _measure_series(rows: DataFrame, regressors: Sequence[str]) -> DataFrame:
@@ -135,36 +169,41 @@ def _measure_series(rows: DataFrame, regressors: Sequence[str]) -> DataFrame:
     )
 
 
-def _cohort_count(n_rows: int, cohort_rows: int) -> int:
-    """A power of two, so that the cohorts of a growing fleet are seldom dealt anew."""
-    needed = max(n_rows / cohort_rows, min(_MIN_COHORTS, n_rows / _MIN_COHORT_ROWS), 1)
-    return 2 ** math.ceil(math.log2(needed))
-
-
 def _form_cohorts(
-    rows: DataFrame, series: DataFrame, n_cohorts: int, average_rows: float
+    rows: DataFrame, series: DataFrame, settings: BoostingSettings
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their scaling and ``forest_id``, and one member per piece of a series."""
-    # Pieces of a quarter of an average cohort keep the cohorts about equal in size.
-    n_pieces = F.least(F.ceil(F.col("n_rows") / (average_rows / 4)), F.lit(n_cohorts))
+    n_cohorts = F.lit(settings.n_cohorts)
+    n_pieces = F.least(F.ceil(F.col("n_rows") / settings.piece_rows), n_cohorts)
     series = series.withColumns({"n_pieces": n_pieces, "piece": F.lit(0)})
     scaled, is_long = join_series(rows, series), F.col("n_pieces") > 1
-    pieces = (
+    pieces = as_table(
         OrderedGroups(scaled.where(is_long), ["series_id"], [_LEVEL, "row_id"], like=rows)
         .running_sum(position=F.lit(1))
         .withColumn("piece", F.floor((F.col("position") - 1) / F.col("n_rows") * F.col("n_pieces")))
     )
-    cohort = (F.pmod(F.xxhash64("series_id"), F.lit(n_cohorts)) + F.col("piece")) % n_cohorts
+    cohort = (F.pmod(F.xxhash64("series_id"), n_cohorts) + F.col("piece")) % n_cohorts
+    forest_id = F.col("first_forest") + cohort
     placed = pieces.unionByName(scaled.where(~is_long), allowMissingColumns=True)
-    members = (
-        pieces.groupBy(*series.columns)
-        .agg(F.when(F.col("piece") > 0, F.min(_LEVEL)).alias("from_level"))
+    from_level = F.when(F.col("piece") > 0, F.min(_LEVEL))
+    members = as_table(
+        pieces.groupBy(*series.drop("n_rows").columns)
+        .agg(from_level.alias("from_level"), F.count("*").alias("n_rows"))
         .unionByName(series.where(~is_long), allowMissingColumns=True)
         .fillna({"from_level": -math.inf})
-        .withColumn("forest_id", cohort)
-        .drop("n_rows", "n_pieces")
+        .withColumn("forest_id", forest_id)
+        .drop("n_pieces", "first_forest")
     )
-    return placed.withColumn("forest_id", cohort.cast("int")), members
+    return placed.withColumn("forest_id", forest_id), members
+
+
+def _count_cohorts(members: DataFrame, settings: BoostingSettings) -> int:
+    """How many cohorts have rows. Raises ``ValueError`` if one is too large for a task."""
+    sizes = members.groupBy("forest_id").agg(F.sum("n_rows").alias("n_rows"))
+    count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("n_rows"))).first()
+    if largest > settings.max_cohort_rows:
+        raise ValueError(f"A cohort would hold {largest} rows; raise the setting n_cohorts")
+    return max(count, 1)
 
 
 def _in_scale_units(distance: Column) -> Column:
@@ -184,6 +223,15 @@ def _scaled_inputs(names: Sequence[str]) -> Column:
     return input_array([scaled(name) for name in names])
 
 
+def _scaled_step(forests: ForestBatch, features: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """``predict`` on features that exist only inside a task: scale, sum the trees, scale back."""
+    level, n_plain = features[:, FEATURES.index(_LEVEL)], len(CALENDAR_FEATURES)
+    is_value = [not name.startswith("roll_std") for name in FEATURES[n_plain:]]
+    distances = features[:, n_plain:] - np.outer(level, is_value)
+    in_units = distances / np.where(scale > 0, scale, np.inf)[:, None]
+    return level + scale * tree_sums(forests, np.hstack([features[:, :n_plain], in_units]))
+
+
 def _cohort_trainer(
     names: list[str], settings: BoostingSettings, schema: pa.Schema
 ) -> Callable[[pa.Table], pa.Table]:
@@ -191,13 +239,11 @@ def _cohort_trainer(
         # A fixed row order makes a retried task grow the same trees.
         examples = examples.sort_by("row_id")
         inputs = as_floats(examples["inputs"].combine_chunks().flatten()).reshape(-1, len(names))
-        target = examples["target"].to_numpy()
-        base_score, nodes = boost(_bounded(inputs), _bounded(target), names, settings)
-        return pa.table([[examples["forest_id"][0].as_py()], [base_score], [nodes]], schema=schema)
+        values = np.column_stack([inputs, examples["target"].to_numpy()])
+        bounded = np.nan_to_num(values).clip(-_LARGEST_SCALED, _LARGEST_SCALED)
+        clipped = examples["series_id"].filter((bounded != values).any(axis=1)).unique().to_pylist()
+        base_score, nodes = boost(bounded[:, :-1], bounded[:, -1], names, settings)
+        forest = (examples["forest_id"][0].as_py(), base_score, nodes, clipped)
+        return pa.table([[value] for value in forest], schema=schema)
 
     return train
-
-
-def _bounded(values: np.ndarray) -> np.ndarray:
-    """Keep a value that overflowed in one series from spoiling the forest of its whole cohort."""
-    return np.nan_to_num(values).clip(-1e12, 1e12)

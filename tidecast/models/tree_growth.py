@@ -13,12 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tidecast.settings import BoostingSettings
+from tidecast.settings import DEEPEST_TREE, BoostingSettings
 
 _BINS = 32
 _MIN_GAIN = 1e-9
-# Node numbers double with each level and must fit in 32 bits.
-_DEEPEST = 30
 # Rows are counted in chunks whose temporary arrays stay in cache.
 _CHUNK_ROWS = 512
 
@@ -75,7 +73,7 @@ class _Grower:
         self._names = names
         self._settings = settings
         self._penalty = max(settings.l2_penalty, 1e-9)
-        self._last_level = 2 ** min(settings.max_depth or _DEEPEST, _DEEPEST)
+        self._last_level = 2 ** (settings.max_depth or DEEPEST_TREE)
         self._random = np.random.default_rng(settings.seed)
 
     def grow(self, tree: int) -> Iterator[Node]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.accuracy import error_metrics
-from tidecast.functions.times import add_days
+from tidecast.functions.times import add_periods
 from tidecast.operators.features import WARM_UP
 from tidecast.operators.points import in_series_order, recent_points
 from tidecast.operators.selection import assign_roles
@@ -17,18 +17,29 @@ BASELINES = ("last_value", "weekly_naive", "rolling_mean")
 _WEEK = 7
 
 
-def future_steps(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Repeat each row for ``step_no`` 1 to ``horizon``, ``ds`` that many days after ``last_ds``."""
+def future_steps(series: DataFrame, horizon: int = HORIZON, frequency: str = "day") -> DataFrame:
+    """Repeat each row for ``step_no`` 1 to ``horizon``, that many periods after ``last_ds``."""
     steps = series.withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    return steps.withColumn("ds", add_days(F.col("last_ds"), F.col("step_no")))
+    return steps.withColumn("ds", add_periods(F.col("last_ds"), F.col("step_no"), frequency))
 
 
-def last_value_forecast(points: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Carry each series' last value over the next ``horizon`` days."""
+def last_value_forecast(
+    points: DataFrame, horizon: int = HORIZON, frequency: str = "day"
+) -> DataFrame:
+    """Carry each series' last value over the next ``horizon`` periods."""
     last = points.groupBy("series_id").agg(
         F.max("ds").alias("last_ds"), F.max_by("y", F.struct("ds", "row_id")).alias("prediction")
     )
-    return future_steps(last, horizon).select("series_id", "step_no", "ds", "prediction")
+    return future_steps(last, horizon, frequency).select("series_id", "step_no", "ds", "prediction")
+
+
+def naive_errors(points: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """``naive_mae``: the error of repeating the previous value over each series' last points."""
+    before, after = (F.slice("recent.y", first, horizon) for first in (1, 2))
+    steps = F.zip_with(before, after, lambda one, other: F.abs(other - one))
+    total = F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + step)
+    recent = recent_points(points, horizon + 1).where(F.size("recent") > horizon)
+    return recent.select("series_id", (total / horizon).alias("naive_mae"))
 
 
 def rank_baselines(points: DataFrame, horizon: int = HORIZON) -> DataFrame:

@@ -49,15 +49,21 @@ def calendar_features(ds: Column) -> dict[str, Column]:
     return dict(zip(CALENDAR_FEATURES, values, strict=True))
 
 
-def build_features(points: DataFrame, regressors: Sequence[str] = ()) -> DataFrame:
+def build_features(
+    points: DataFrame,
+    regressors: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    like: DataFrame | None = None,
+) -> DataFrame:
     """One feature row per point that has a full warm-up of earlier points.
 
     Lags count points, not days. Rows that lack one of the extra ``regressors`` are left out, but
-    their values still feed the lags of later rows.
+    their values still feed the lags of later rows. The columns ``keep`` pass through. If the points
+    are costly to compute, ``like`` is the scan that they are whole series of.
     """
-    lagged = in_series_order(points).look_back(WARM_UP, _lags_over)
+    lagged = in_series_order(points, like).look_back(WARM_UP, _lags_over)
     complete = lagged.dropna(subset=[f"lag_{WARM_UP}", *regressors])
-    return _from_lags(complete).select(*POINT_COLUMNS, *feature_names(regressors))
+    return _from_lags(complete).select(*POINT_COLUMNS, *feature_names(regressors), *keep)
 
 
 def features_from_values(rows: DataFrame, preceding: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.numbers import is_finite
+from tidecast.functions.times import period_start
 from tidecast.operators.ordering import OrderedGroups
 from tidecast.operators.skew import salted_join
 
@@ -63,6 +64,12 @@ def recent_points(points: DataFrame, count: int) -> DataFrame:
     )
 
 
+def period_means(points: DataFrame, frequency: str) -> DataFrame:
+    """One point per series and period that holds any: their mean, dated at the period's start."""
+    periods = points.groupBy("series_id", period_start(F.col("ds"), frequency).alias("ds"))
+    return with_row_id(periods.agg(F.avg("y").alias("y")))
+
+
 def daily_calendar(points: DataFrame, longest_gap: int | None = None) -> DataFrame:
     """One row per series and day from its first point to its last.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tidecast.models.boosting import BoostedTrees
 from tidecast.models.seasonal import MIN_SEASONAL_POINTS, SeasonalModel
 from tidecast.operators.baselines import future_steps
 from tidecast.operators.features import build_features, next_step_features
-from tidecast.operators.points import of_series
-from tidecast.session import materialize
+from tidecast.operators.points import of_series, period_means
+from tidecast.session import as_table, materialize
 from tidecast.settings import (
     DEPTHWISE_TREES,
     HORIZON,
@@ -30,11 +32,30 @@ def train_final_model(
     bundle: Workspace, points: DataFrame, settings: BoostingSettings = DEPTHWISE_TREES
 ) -> BoostedTrees:
     """Train boosted trees on all feature rows, with nothing held out, and save them."""
-    model = BoostedTrees.fit(materialize(build_features(points)), settings)
+    model = BoostedTrees.fit(as_table(build_features(points)), settings)
     model.save(bundle)
     return model
 
 
+def train_at_frequency(
+    bundle: Workspace, points: DataFrame, frequency: str, settings: BoostingSettings
+) -> None:
+    """Train boosted trees on the mean of each period, and save them with their frequency."""
+    features = as_table(build_features(as_table(period_means(points, frequency))))
+    replace(BoostedTrees.fit(features, settings), frequency=frequency).save(bundle)
+
+
+def forecast_periods(bundle: Workspace, points: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The next periods of every series from a saved model, at the frequency it was saved with."""
+    model = BoostedTrees.load(bundle)
+    periods = as_table(period_means(points, model.frequency))
+    sizes = periods.groupBy("series_id").agg(F.count("*").alias("n_periods"))
+    steps = model.forecast(periods, horizon).join(sizes, "series_id")
+    return steps.select(
+        "series_id", "step_no", "ds", "n_periods", "recent_mean", "lag_1", "prediction"
+    )
+
+
 def upcoming_rows(points: DataFrame) -> DataFrame:
     """Per series, its ``last_y`` and the next day's features, ready for any model to score."""
     return materialize(next_step_features(points).withColumn("last_y", F.col("lag_1")))
