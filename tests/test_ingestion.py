@@ -5,16 +5,21 @@ import io
 import json
 import re
 from datetime import UTC, datetime
+from functools import reduce
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import INF, assert_same_rows, day, expected_table, records
+from tidecast.operators.normalize import normalize
 from tidecast.plans.ingestion import Ingestions, ingest_source
 from tidecast.queries import ingestion, sql
 from tidecast.session import literal_rows
 from tidecast.settings import SourceSettings
-from tidecast.sources.readers import jdbc_options
+from tidecast.sources.landing import json_records
+from tidecast.sources.readers import jdbc_options, read_records
 from tidecast.sources.runs import recorded_events
 from tidecast.sources.series_store import csv_table, load_series
 
@@ -38,6 +43,12 @@ JSON_BODIES = {
     '[{"ds": "2025-01-01", "y": true}, {"ds": "2025-01-01", "y": " 2 "}, {"y": 1}]': None,
     '{"ok": 1, "data": [{"ds": " ", "y": 1}, {"ds": "2025-01-02", "y": 1e2, "x": {}}]}': None,
     '[{"ds": null, "y": null}]': None,
+    '{"data": [], "data": [{"ds": "2025-01-01", "y": 1, "y": 2, "x": 0, "x": 0}]}': None,
+    '[{"ds": "2025-01-01", "y": 1}]] x': "bad_json",
+    '[{"ds": "2025-01-01", "y": 1}], [1]': "bad_json",
+    '[{"ds": "2025-01-01", "y": 1}, {"ds": ': "bad_json",
+    '[{"ds": "2025-01-01", "y": 1}, null]': "bad_json",
+    "[{'ds': '2025-01-01', 'y': 1}]": "bad_json",
     '[{"ds": "2025-01-01", "y": 1}, {"ds": 20250102, "y": 1}]': "bad_timestamp",
     '[{"ds": "2025-01-01", "Y": 1}]': "missing_column",
     '{"data": []}': "missing_column",
@@ -168,6 +179,41 @@ def test_an_ingestion_is_redone_without_touching_the_others(spark, make_data, wo
     values = {key: [row.y for row in stored.points(key).collect()] for key in range(1, 6)}
     assert values == {1: [2], 2: [1], 3: [-2], 4: [-1], 5: []}
     assert stored.report().count() == 5
+    assert stored.table.read().count() == 4
+
+    landed = set(Path(workspace.path("landing")).rglob("*.csv"))
+    ingestion.ingest_sources(spark, inputs("third", [1, 3], 2), workspace.root)
+    assert sorted(row.y for row in stored.table.read().collect()) == [-2, -1, 1, 2]
+    assert set(Path(workspace.path("landing")).rglob("*.csv")) == landed
+
+
+@pytest.mark.parametrize("split_lines", [False, True])
+def test_own_csv_files_follow_the_rules_of_fetched_ones(spark, tmp_path, split_lines):
+    def has_quoted_line_break(body):
+        return any(line.count('"') % 2 for line in body.splitlines())
+
+    bodies = [body for body in CSV_BODIES if body and body.strip()]
+    bodies = [body for body in bodies if not (split_lines and has_quoted_line_break(body))]
+    loads, expected = [], []
+    for key, body in enumerate(bodies):
+        (path := tmp_path / f"{key}.csv").write_bytes(body.encode())
+        source = SourceSettings(uri=str(path), series_id=key, split_lines=split_lines)
+        loads.append(read_records(spark, source))
+        fetched = dict.fromkeys(("ts_field", "y_field", "source_type")) | {"body": body}
+        expected += [(key, *point) for point in (parsed_points(fetched) or {}).items()]
+    points, failures = normalize(reduce(lambda one, other: one.union(other), loads), ["series_id"])
+    assert_same_rows(points, expected)
+    reasons = [(key, CSV_BODIES[body]) for key, body in enumerate(bodies) if CSV_BODIES[body]]
+    assert_same_rows(failures.drop("offending_text"), reasons)
+
+
+def test_a_json_file_may_be_larger_than_a_variant(spark):
+    megabyte = F.repeat(F.lit("x"), 2**20)
+    record = F.format_string('{"ds": "2025-01-01", "y": %d, "x": "%s"},', "id", megabyte)
+    body = F.concat(F.lit("["), F.repeat(record, 130), F.lit("{}]"))
+    names = {"file_id": 1, "series_id": 1, "ts_field": "ds", "y_field": "y", "body": body}
+    files = spark.range(1).withColumns({name: F.lit(value) for name, value in names.items()})
+    assert_same_rows(json_records(files).groupBy("problem").count(), [(None, 131)])
 
 
 def test_single_series_csv_with_its_own_column_names(workspace, tmp_path):
@@ -182,9 +228,8 @@ def test_first_csv_line_wins_also_when_the_file_is_split(spark, workspace, tmp_p
     path.write_text("series_id,ds,y\n" + "".join(f"1,2025-01-01,{-at}\n" for at in range(5, 900)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        assert_same_rows(
-            ingest_source(workspace, SourceSettings(uri=str(path))), [(1, day(0), -5.0)]
-        )
+        source = SourceSettings(uri=str(path), split_lines=True)
+        assert_same_rows(ingest_source(workspace, source), [(1, day(0), -5.0)])
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 

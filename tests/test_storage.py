@@ -1,6 +1,7 @@
 """Atomic tables, run folders and the promotion lock."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,12 +10,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
-from tidecast.session import literal_rows, shared_folder
+from tests.support import assert_same_rows, day, ingest_request, physical_plan
+from tidecast.plans.store_updates import (
+    VOIDED_REQUESTS,
+    apply_requests,
+    changes_to,
+    merge_load,
+    replace_load,
+)
+from tidecast.session import as_table, literal_rows, shared_folder
 from tidecast.sources import tables
 from tidecast.sources.files import safe_name
 from tidecast.sources.lock import exclusive
 from tidecast.sources.runs import Run, recorded_events
+from tidecast.sources.series_store import SeriesStore
+
+POINTS = "series_id bigint, ds timestamp_ntz, y double"
 
 
 @pytest.fixture
@@ -74,6 +85,65 @@ def test_keyed_table_applies_upserts_and_deletions_in_order(
     assert_same_rows(table.read(matching=pairs((1, ""), (3, "")).select("key")), [(3, "c")])
 
 
+def test_an_append_that_lands_during_compaction_survives(workspace, pairs):
+    table = workspace.table("log")
+    table.append(pairs((1, "before")))
+
+    def settle(settled, appended):
+        workspace.table("log").append(pairs((2, "meanwhile")))
+        return settled.union(appended)
+
+    table.compact(settle)
+    assert_same_rows(table.read(), [(1, "before"), (2, "meanwhile")])
+
+
+def test_labels_outlive_the_folders_that_expire(workspace, pairs):
+    table = workspace.table("log")
+    for label in ("first", "second"):
+        table.append(pairs((1, label)), label)
+        table.compact(lambda settled, appended: settled.union(appended))
+        for folder in table.superseded():
+            shutil.rmtree(folder.removeprefix("file:"))
+    table.append(pairs((1, "again")), "first")
+    assert_same_rows(table.read(), [(1, "first"), (1, "second")])
+
+
+def test_a_small_merge_shuffles_no_store_and_compacts_only_its_partition(spark, workspace):
+    points = [(key, day(at), 1.0) for key in range(40) for at in range(3)]
+    store = SeriesStore(workspace).create(literal_rows(spark, points, POINTS))
+    created = set(store.read().inputFiles())
+    load = as_table(literal_rows(spark, [(7, day(1), 2.0)], POINTS))
+    plan = physical_plan(changes_to(store, load))
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "SortMergeJoin" not in plan
+
+    expected = [(key, ds, 2.0 if (key, ds) == (7, day(1)) else y) for key, ds, y in points]
+    for run_id in ("one", "two"):
+        merge_load(Run(workspace, run_id), store, load)
+        assert "SortMergeJoin" not in physical_plan(store.read())
+        store.compact()
+        for folder in store.superseded():
+            shutil.rmtree(folder.removeprefix("file:"))
+        assert len(created - set(store.read().inputFiles())) == 1 < len(created)
+        assert_same_rows(store.read().select("series_id", "ds", "y"), expected)
+
+
+@pytest.mark.parametrize("load_first", [True, False])
+def test_a_load_ranks_by_its_time_and_lists_the_requests_it_voids(
+    spark, workspace, make_input, load_first
+):
+    store, load = SeriesStore(workspace), literal_rows(spark, [(1, day(0), 5.0)], POINTS)
+    posts = [ingest_request(1, 1, 9, [(1, 6.0)]), ingest_request(2, 1, 10, [(2, 7.0)])]
+    steps = [
+        lambda: replace_load(Run(workspace), store, load, loaded_at=day(10)),
+        lambda: apply_requests(workspace, store, make_input("ingest_requests", posts)),
+    ]
+    for step in steps if load_first else reversed(steps):
+        step()
+    assert_same_rows(store.read().select("ds", "y"), [(day(0), 5.0), (day(2), 7.0)])
+    voided = workspace.keyed_table(VOIDED_REQUESTS, ["request_id"]).read()
+    assert_same_rows(voided.select("request_id", "voided_at"), [(1, day(10))])
+
+
 def test_odd_run_ids_get_distinct_folders_inside_the_workspace():
     names = [safe_name(text) for text in ("a/b", "a_b", "a b", "..", "", "_a", "*", "é" * 300)]
     assert len(set(names)) == len(names)

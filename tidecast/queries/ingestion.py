@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,9 @@ def ingest_sources(
     sources = read_input(spark, data_dir, "source_files")
     database = read_upstream_records(spark, data_dir)
     report = ingestion.Ingestions(run.workspace).run(run, sources, database)
-    return report.drop("reason", "offending_text")
+    return report.select(
+        "file_id", "series_id", "source_type", "status", "rows_written", "first_ds", "last_ds"
+    )
 
 
 def ingest_csv_files(
@@ -93,25 +96,33 @@ def load_series(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def upsert_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Merge the upstream table into the store, and tell for every point what that changed."""
     run = open_run(spark, output_dir, run_id)
     store = open_store(run.workspace, data_dir)
     incoming = normalize(read_upstream_records(spark, data_dir), ["series_id"]).points
-    changes = store_updates.merge_load(run, store, incoming).drop("y")
+    changes = store_updates.merge_load(run, store, incoming, loaded_at).drop("y")
     merged = store.read().join(changes, ["series_id", "ds"], "left")
     return merged.select("series_id", "ds", "y", "change_kind").fillna({"change_kind": "untouched"})
 
 
 def upsert_replace(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Replace each stored series that the upstream table has points for."""
     run = open_run(spark, output_dir, run_id)
     store = open_store(run.workspace, data_dir)
     incoming = normalize(read_upstream_records(spark, data_dir), ["series_id"]).points
-    store_updates.replace_load(run, store, incoming)
+    store_updates.replace_load(run, store, incoming, loaded_at)
     origin = F.when(F.col("written_at").isNull(), "stored").otherwise("incoming")
     return store.read().select("series_id", "ds", "y", origin.alias("origin"))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from json import JSONDecodeError
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,11 @@ from tidecast.operators.upserts import WRITE_SCHEMA, apply_writes, load_writes
 from tidecast.sources.tables import Table
 from tidecast.sources.workspace import Workspace
 
+# Session setting: the number of partitions that a new store deals its series into.
+BUCKETS_SETTING = "spark.tidecast.storeBuckets"
+DEFAULT_BUCKETS = 8
+
+_LAYOUT = "series_store/layout.json"
 _CSV_OPTIONS = {
     "header": True,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -22,41 +30,61 @@ class SeriesStore:
     """Settled points plus a log of later writes, which are resolved when the store is read.
 
     A change is one atomic append of its own rows, whatever the size of the store, so a stop can
-    neither lose a stored point nor leave a series half replaced.
+    neither lose a stored point nor leave a series half replaced, and writers need not take turns.
+    Series are partitioned into buckets, and work on some series reads and compacts only theirs.
     """
 
     def __init__(self, workspace: Workspace):
-        self._table = workspace.table("series_store", WRITE_SCHEMA)
+        schema = f"{WRITE_SCHEMA}, bucket int"
+        self._table = workspace.table("series_store", schema, partition_by="bucket")
+        try:
+            self._n_buckets = workspace.read_json(_LAYOUT)["buckets"]
+        except (FileNotFoundError, JSONDecodeError):
+            self._n_buckets = int(workspace.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            workspace.write_json(_LAYOUT, {"buckets": self._n_buckets})
 
     def create(self, points: DataFrame) -> SeriesStore:
         """Start the store from ``points``, which any later write outranks, unless it exists."""
-        if not self._table.exists():
-            self._table.overwrite(load_writes(points, written_at=F.lit(None)))
+        self._table.create(self._bucketed(load_writes(points, written_at=F.lit(None))))
         return self
 
     def write(self, writes: DataFrame, label: str | None = None) -> None:
         """Add writes, as made by ``tidecast.operators.upserts``, once per ``label``."""
-        self._table.append(writes, label)
+        self._table.append(self._bucketed(writes), label)
         if self._table.needs_compaction():
             self.compact()
 
     def read(self, series: DataFrame | None = None) -> DataFrame:
-        """The current points of all series or the given ones, each with the stamp of its write."""
-        return self._resolved(series).where(F.col("ds").isNotNull())
+        """The current points of all series or the given ones, with the time and request of each."""
+        return self.writes(series).where(F.col("ds").isNotNull()).drop("file_id")
+
+    def writes(self, series: DataFrame | None = None) -> DataFrame:
+        """The points and fences that stand, of all series or the given ones, with their stamps."""
+        layers = [layer for layer in self._table.read_layers() if layer is not None]
+        if series is not None:
+            ids = series.select("series_id").distinct()
+            in_buckets = self._table.in_partitions_of(self._bucketed(ids))
+            layers = [
+                salted_join(layer.where(in_buckets), ids, ["series_id"], ["ds"], "left_semi")
+                for layer in layers
+            ]
+        return reduce(apply_writes, [layer.drop("bucket") for layer in layers])
 
     def compact(self) -> None:
-        """Settle all writes so far. Stamps and fences are kept, so late writes still rank right."""
-        self._table.overwrite(self._resolved())
-
-    def _resolved(self, series: DataFrame | None = None) -> DataFrame:
-        def narrowed(rows: DataFrame) -> DataFrame:
-            if series is None:
-                return rows
-            return salted_join(rows, series.select("series_id"), ["series_id"], ["ds"], "left_semi")
-
-        settled, writes = self._table.read_layers()
-        settled = narrowed(settled)
-        return settled if writes is None else apply_writes(settled, narrowed(writes))
+        """Settle the writes so far. Stamps and fences are kept, so late writes still rank right."""
+
+        def settle(settled: DataFrame, writes: DataFrame) -> DataFrame:
+            return self._bucketed(apply_writes(settled.drop("bucket"), writes.drop("bucket")))
+
+        self._table.compact(settle)
+
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced, for a retention policy to expire."""
+        return self._table.superseded()
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        hashed = F.hash(F.col("series_id").cast("bigint"))
+        return rows.withColumn("bucket", F.pmod(hashed, F.lit(self._n_buckets)))
 
 
 def csv_table(workspace: Workspace, schema: str) -> Table:

@@ -1,19 +1,20 @@
-"""Output tables that survive a stop in mid-write.
+"""Output tables that survive a stop in mid-write and writers that overlap.
 
 ``DataFrameWriter``'s overwrite mode deletes the old files first, and its append mode repeats rows
-when a job is retried. Here each write goes to a new numbered subfolder, which counts only once
-Spark has put its ``_SUCCESS`` marker there. Readers see the last complete overwrite and the
-complete appends after it. Nothing is changed or deleted, so a table can be read while it is being
-rewritten. Writers whose order matters must take turns.
+when a job is retried. Here each write goes to a new subfolder, a *part*, which counts only once it
+is marked complete. A part that replaces others names them, and readers see it together with every
+append that it does not name; so an append that lands during a rewrite is never lost. Nothing is
+changed or deleted, which lets a table be read while it is being rewritten.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,25 +22,41 @@ from tidecast.functions.times import within_span
 from tidecast.session import literal_rows
 from tidecast.sources.files import Files, safe_name
 
-# Tables that are merged when read are rewritten in one piece after this many appends.
+# Tables that are merged when read are compacted after this many appends.
 COMPACT_AFTER = 32
 
+_NO_LABEL = "rows"
+
 
 class _Part(NamedTuple):
     number: int
     is_full: bool
     label: str
+    name: str
     path: str
 
 
-def _last_overwrite(parts: list[_Part]) -> int:
-    return max((at for at, part in enumerate(parts) if part.is_full), default=0)
+class _State(NamedTuple):
+    """A table as one listing found it. ``settled`` are the folders that the appends add to."""
+
+    parts: list[_Part]
+    settled: list[str]
+    appended: list[_Part]
+    labels: set[str]
+
+    @property
+    def next_number(self) -> int:
+        return max((part.number for part in self.parts), default=0) + 1
+
+
+_NOTHING = _State([], [], [], set())
 
 
 class Table:
     """A folder of files that is overwritten or appended to in whole, atomic steps.
 
-    With a declared ``schema``, a table that was never written reads as empty.
+    With a declared ``schema``, a table that was never written reads as empty. A table that Spark
+    partitions by the column ``partition_by`` must declare one, with that column last.
     """
 
     def __init__(
@@ -48,99 +65,168 @@ class Table:
         path: str,
         schema: str | StructType | None = None,
         file_format: str = "parquet",
+        partition_by: str | None = None,
         **options: str | bool,
     ):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._format = file_format
+        self._partition_by = partition_by
         self._options = options
         self._files = Files(spark)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._parts())
+        return bool(self._state().parts)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has completed."""
-        return any(part.label == safe_name(label) for part in self._parts())
+        """Whether a write with this label has ever completed, even if its folder has expired."""
+        return safe_name(label) in self._state().labels
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the first content, unless there is some. What others append meanwhile stays."""
+        if not self.exists():
+            self._write(rows, _NOTHING, is_full=True)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the content and return it as read back."""
-        return self._read([self._write(rows, is_full=True)])
+        """Replace what the table holds at the time of the call; return the rows as read back."""
+        return self._read([self._write(rows, self._state(), is_full=True)])
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. A second append with the same ``label`` does nothing."""
         if label is None or not self.has(label):
-            self._write(rows, is_full=False, label=label)
+            self._write(rows, self._state(), label=label)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> None:
-        """Add the rows whose ``keys`` the table does not hold yet.
+        """Add the rows whose ``keys`` the table does not hold yet."""
+        self.append(self.missing(rows, keys, time))
+
+    def missing(self, rows: DataFrame, keys: Sequence[str], time: str | None = None) -> DataFrame:
+        """The rows whose ``keys`` are not in the table, of which only their partitions are read.
 
         If rows with equal keys also agree in a column ``time``, only the stored rows within the
         new rows' time span are compared, and file statistics skip the rest of a long log.
         """
-        if self.exists():
-            known = self.read()
-            if time is not None:
-                known = known.where(within_span(time, rows))
-            rows = rows.join(known, list(keys), "left_anti")
-        self.append(rows)
+        if not self.exists():
+            return rows
+        known = self.read().where(self.in_partitions_of(rows))
+        if time is not None:
+            known = known.where(within_span(time, rows))
+        return rows.join(known, list(keys), "left_anti")
+
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A partition filter for the partitions that ``rows`` would be written to."""
+        if self._partition_by is None:
+            return F.lit(True)
+        values = rows.agg(F.collect_set(self._partition_by)).first()[0]
+        return F.col(self._partition_by).isin(values)
 
     def read(self) -> DataFrame:
         """The content as of now; later writes do not change the returned DataFrame."""
-        return self._read(self._current_parts())
+        state = self._state()
+        return self._read(state.settled + [part.path for part in state.appended])
 
     def read_layers(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the last overwrite, and those appended since if there were any appends."""
-        parts = self._current_parts()
-        appended = [part for part in parts if not part.is_full]
+        """The settled rows, and those appended to them if there are any appends."""
+        state = self._state()
+        appended = [part.path for part in state.appended]
         changes = self._read(appended) if appended else None
-        return self._read([part for part in parts if part.is_full]), changes
+        return self._read(state.settled), changes
 
     def needs_compaction(self) -> bool:
-        """Whether enough appends have piled up that rewriting the table pays off."""
-        return len(self._current_parts()) > COMPACT_AFTER
+        """Whether enough appends have piled up that settling them pays off."""
+        return len(self._state().appended) >= COMPACT_AFTER
 
-    def superseded(self) -> list[str]:
-        """The folders that a later overwrite has replaced, for a retention policy to expire."""
-        parts = self._parts()
-        return [part.path for part in parts[: _last_overwrite(parts)]]
+    def compact(self, settle: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the settled and the appended rows by what ``settle`` makes of them.
+
+        Partitions that nothing was appended to are neither read nor written.
+        """
+        state = self._state()
+        if not (appended := [part.path for part in state.appended]):
+            return
+        touched = {_name(folder) for folder in self._partitions(appended)}
+        settled = self._partitions(state.settled)
+        kept = [each for each in settled if self._partition_by and _name(each) not in touched]
+        changes = self._read(appended)
+        rows = settle(self._read(sorted(set(settled) - set(kept))), changes)
+        self._write(rows, state, is_full=True, kept=kept)
 
-    def _parts(self) -> list[_Part]:
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more, for a retention policy to expire."""
+        state = self._state()
+        needed, expired = {*state.settled, *(part.path for part in state.appended)}, []
+        for path in (part.path for part in state.parts if part.path not in needed):
+            partitions = set(self._partitions([path]))
+            expired += sorted(partitions - needed) if partitions & needed else [path]
+        return expired
+
+    def _state(self) -> _State:
         parts = []
         for marker in self._files.glob(f"{self.path}/*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _, label = folder.rpartition("/")[2].split("-", 3)
-            parts.append(_Part(int(number), kind == "full", label, folder))
-        return sorted(parts)
-
-    def _current_parts(self) -> list[_Part]:
-        parts = self._parts()
-        return parts[_last_overwrite(parts) :]
-
-    def _next_number(self) -> int:
-        return max((part.number for part in self._parts()), default=0) + 1
-
-    def _write(self, rows: DataFrame, is_full: bool, label: str | None = None) -> _Part:
-        number, name = self._next_number(), "rows" if label is None else safe_name(label)
+            number, kind, _, label = _name(folder).removeprefix("part=").split("-", 3)
+            parts.append(_Part(int(number), kind == "full", label, _name(folder), folder))
+        parts.sort()
+        base = max((part for part in parts if part.is_full), default=None)
+        absorbed, settled = {"parts": [], "labels": [], "kept": []}, []
+        if base is not None:
+            if self._files.glob(f"{base.path}.json"):
+                absorbed = json.loads(self._files.read_text(f"{base.path}.json"))
+            root = base.path.removesuffix(base.name)
+            settled = [base.path, *(root + folder for folder in absorbed["kept"])]
+        replaced = set(absorbed["parts"])
+        appended = [part for part in parts if not part.is_full and part.name not in replaced]
+        labels = {*absorbed["labels"], *(part.label for part in parts)}
+        return _State(parts, settled, appended, labels)
+
+    def _partitions(self, folders: list[str]) -> list[str]:
+        """The partition folders that are among or inside ``folders``, or else those themselves."""
+        if self._partition_by is None:
+            return folders
+        prefix = f"{self._partition_by}="
+        patterns = (at if _name(at).startswith(prefix) else f"{at}/{prefix}*" for at in folders)
+        return [folder for pattern in patterns for folder in self._files.glob(pattern)]
+
+    def _write(
+        self,
+        rows: DataFrame,
+        state: _State,
+        is_full: bool = False,
+        label: str | None = None,
+        kept: Sequence[str] = (),
+    ) -> str:
+        """Write a part. A full one replaces the parts of ``state`` but for the folders ``kept``."""
+        kind, name = "full" if is_full else "more", _NO_LABEL if label is None else safe_name(label)
         # The random piece keeps a retry away from whatever a stopped attempt left behind.
-        folder = f"{number:08d}-{'full' if is_full else 'more'}-{uuid.uuid4().hex[:8]}-{name}"
-        part = _Part(number, is_full, name, f"{self.path}/{folder}")
-        rows.write.format(self._format).options(**self._options).save(part.path)
-        if not self._files.glob(f"{part.path}/_SUCCESS"):
+        path = f"{self.path}/part={state.next_number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{name}"
+        if is_full and state.parts:
+            absorbed = {
+                "parts": [part.name for part in state.parts],
+                "labels": sorted(state.labels),
+                "kept": ["/".join(folder.split("/")[-2:]) for folder in kept],
+            }
+            self._files.write_text(f"{path}.json", json.dumps(absorbed))
+        writer = rows.write
+        if column := self._partition_by:
+            writer = rows.hint("rebalance", column).write.partitionBy(column)
+        writer.format(self._format).options(**self._options).save(path)
+        if not self._files.glob(f"{path}/_SUCCESS"):
             # Clusters can switch Spark's own marker off.
-            self._files.write_text(f"{part.path}/_SUCCESS", "")
+            self._files.write_text(f"{path}/_SUCCESS", "")
         self._schema = self._schema or rows.schema
-        return part
+        return path
 
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             if self._schema is None:
                 raise FileNotFoundError(f"No table has been written at {self.path}")
             return literal_rows(self.spark, [], self._schema)
         reader = self.spark.read.format(self._format).options(**self._options)
-        rows = reader.load([part.path for part in parts], schema=self._schema)
+        if self._partition_by is not None:
+            return reader.load(folders, schema=self._schema, basePath=self.path).drop("part")
+        rows = reader.load(folders, schema=self._schema)
         self._schema = self._schema or rows.schema
         return rows
 
@@ -163,32 +249,36 @@ class KeyedTable(Table):
         if deleted is not None:
             gone = deleted.select(*self._keys, F.lit(True).alias("_is_deleted"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        number = self._next_number()
-        changes = changes.withColumn("_change_no", F.lit(number))
-        if number == 1:
-            self._write(changes, is_full=True, label=label)
-            return
-        self.append(changes, label)
+        self.append(changes.withColumn("_change_no", F.lit(self._state().next_number)), label)
         if self.needs_compaction():
-            self.overwrite(self._live_rows())
+            self.compact(self._live_rows)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in all its columns."""
-        return self._live_rows(matching).drop("_is_deleted", "_change_no")
 
-    def _live_rows(self, matching: DataFrame | None = None) -> DataFrame:
-        def narrowed(rows: DataFrame) -> DataFrame:
+        def narrowed(folders: list[str]) -> DataFrame:
+            rows = self._read(folders)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        base, changes = self.read_layers()
-        rows = narrowed(base)
+        # The keys of any one part are distinct, so the first is settled even if it is an append.
+        state = self._state()
+        folders = state.settled + [part.path for part in state.appended]
+        first, later = folders[:1], folders[1:]
+        rows = self._live_rows(narrowed(first), narrowed(later) if later else None)
+        return rows.select(*self._schema.names).drop("_is_deleted", "_change_no")
+
+    def _live_rows(self, rows: DataFrame, changes: DataFrame | None) -> DataFrame:
         if changes is not None:
-            values = F.struct(*base.drop(*self._keys).columns)
+            values = F.struct(*rows.drop(*self._keys).columns)
             latest = (
-                narrowed(changes)
-                .groupBy(*self._keys)
+                changes.groupBy(*self._keys)
                 .agg(F.max_by(values, "_change_no").alias("latest"))
                 .select(*self._keys, "latest.*")
             )
-            rows = rows.join(changes, self._keys, "left_anti").unionByName(latest)
-        return rows.where(~F.col("_is_deleted")).select(*base.columns)
+            unchanged = rows.join(changes, self._keys, "left_anti").select(rows.columns)
+            rows = unchanged.unionByName(latest)
+        return rows.where(~F.col("_is_deleted"))
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
