@@ -35,6 +35,10 @@ TABLE_KEYS = {
 }
 CANARY_HISTORY = "canary_history"
 
+_ACCURACY_INPUTS = """
+    log_id bigint, series_id bigint, ds timestamp_ntz, prediction double, row_id bigint, y double,
+    target_date date, target_month date"""
+
 
 def read_dashboard(workspace: Workspace, name: str) -> DataFrame:
     """The current rows of one of the tables in ``TABLE_KEYS``."""
@@ -90,22 +94,25 @@ def start_forecast_accuracy(
     """Each series' daily error, from a stream of predictions and a stream of observations.
 
     A stream-to-stream join could neither wait without limit nor take back a match when an
-    observation is corrected. Both sides are kept in tables instead, and every batch rescores the
-    series and days that it touches.
+    observation is corrected. Both sides are kept in a table by month instead, and every batch
+    rescores the series and days that it touches.
     """
     name = "forecast_accuracy"
     accuracy = workspace.keyed_table(name, TABLE_KEYS[name])
-    seen = workspace.table(f"{name}_inputs")
+    seen = workspace.table(f"{name}_inputs", _ACCURACY_INPUTS, partition_by="target_month")
     predicted = logs.where(F.col("ds").isNotNull() & is_finite("prediction"))
     both = (
         predicted.select("log_id", "series_id", "ds", "prediction")
         .unionByName(usable_points(rows), allowMissingColumns=True)
         .withColumn("target_date", F.col("ds").cast("date"))
+        .withColumn("target_month", F.trunc("target_date", "month"))
     )
 
     def handle(batch: DataFrame, label: str) -> None:
         seen.append(batch, label)
-        day, so_far = list(TABLE_KEYS[name]), seen.read()
+        if seen.needs_compaction():
+            seen.compact(DataFrame.unionByName)
+        day, so_far = list(TABLE_KEYS[name]), seen.read().where(seen.in_partitions_of(batch))
         predictions = so_far.where("prediction IS NOT NULL").drop("row_id", "y")
         touched = batch.where(within_span("target_date", predictions)).select(*day).distinct()
         in_span = predictions.where(within_span("target_date", batch))

@@ -12,13 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.functions.times import epoch_seconds
+from tidecast.functions.times import HOUR, epoch_seconds
+from tidecast.session import as_table
 from tidecast.sources.files import Files
 from tidecast.sources.inputs import SCHEMAS
 from tidecast.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+# Unless the session says otherwise, state lives on disk and off the heap, and only its changes are
+# uploaded after each batch.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # By the name of an input: its rows, and the column that orders their arrival.
 Inputs = Mapping[str, tuple[DataFrame, str]]
 
@@ -54,6 +64,9 @@ def start_job(
     same label, so writes made with that label take effect once. The job runs every ``interval``,
     or without one until it has caught up.
     """
+    conf = stream.sparkSession.conf
+    for setting, value in _STATE_STORE.items():
+        conf.set(setting, conf.get(setting, value))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
@@ -72,26 +85,49 @@ def replay(
 ) -> None:
     """Feed stored tables to a streaming job in consecutive slices, as a backfill does.
 
-    Inputs ordered by a column of the same name are cut at the same values. ``start`` takes one
-    stream per input and is resumed from its checkpoint for every slice.
+    Only the rows that the inbox does not hold yet are delivered, so a replay can be repeated after
+    a stop or when the tables have grown. Inputs ordered by a column of the same name are cut at the
+    same values, and times at full hours. ``start`` takes one stream per input and is resumed from
+    its checkpoint for every slice.
     """
+    delivered = Files(workspace.spark).glob(workspace.path("inbox/*/delivery-*"))
+    first_no = max((int(path.rpartition("-")[2]) for path in delivered), default=-1) + 1
+
+    def catch_up() -> None:
+        start(*[inbox_stream(workspace, name) for name in inputs]).awaitTermination()
+
+    if delivered:
+        catch_up()
+        inputs = {
+            name: (_undelivered(workspace, name, rows), column)
+            for name, (rows, column) in inputs.items()
+        }
+        if all(rows.isEmpty() for rows, _ in inputs.values()):
+            return
     columns = {column for _, column in inputs.values()}
     limits = {column: _slice_limits(inputs, column, n_batches) for column in columns}
     for slice_no in range(n_batches):
         for name, (rows, column) in inputs.items():
             after, up_to = limits[column][slice_no]
             arrival = _as_number(rows, column)
-            deliver(workspace, name, rows.where((arrival > after) & (arrival <= up_to)), slice_no)
-        start(*[inbox_stream(workspace, name) for name in inputs]).awaitTermination()
+            in_slice = (arrival > after) & (arrival <= up_to)
+            deliver(workspace, name, rows.where(in_slice), first_no + slice_no)
+        catch_up()
+
+
+def _undelivered(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
+    reader = workspace.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    return as_table(rows.exceptAll(reader.parquet(workspace.path(f"inbox/{name}"))))
 
 
 def _as_number(rows: DataFrame, column: str) -> Column:
     is_time = dict(rows.dtypes)[column] == "timestamp_ntz"
-    return epoch_seconds(F.col(column)) if is_time else F.col(column).cast("double")
+    number = F.ceil(epoch_seconds(F.col(column)) / HOUR) if is_time else F.col(column)
+    return number.cast("double")
 
 
 def _slice_limits(inputs: Inputs, column: str, n_slices: int) -> list[tuple[float, float]]:
-    """Equal ranges between the first arrival and the last; a restart finds the same ones."""
+    """Equal ranges between the first arrival and the last."""
     tables = [rows for rows, ordered_by in inputs.values() if ordered_by == column]
     arrivals = [rows.select(_as_number(rows, column).alias("arrival")) for rows in tables]
     ends = F.zeroifnull(F.min("arrival")), F.zeroifnull(F.max("arrival"))
