@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,12 +19,13 @@ from tests.support import (
 )
 from tidecast.models.boosting import BoostedTrees
 from tidecast.operators.features import features_from_values
-from tidecast.plans.training import bundle_folder
 from tidecast.queries import sql, streams
 from tidecast.session import literal_rows
 from tidecast.settings import DEPTHWISE_TREES, DriftSettings, RunSettings, TrainingSettings
 from tidecast.sources.prediction_log import PredictionLog
+from tidecast.sources.registry import ModelRegistry
 from tidecast.sources.runs import Run
+from tidecast.sources.workspace import Workspace
 from tidecast.streaming import dashboards, requests, series
 from tidecast.streaming.runner import deliver, inbox_stream
 
@@ -68,6 +69,15 @@ def test_aggregates_count_late_and_redelivered_rows_once(
     assert_same_rows(dashboards.read_dashboard(workspace, table), expected)
 
 
+def test_a_replay_on_grown_input_equals_the_batch_result(spark, make_data, workspace):
+    events = [{"request_id": at, "ts": day(at % 4), "endpoint": "batch"} for at in range(9)]
+    streams.stream_request_rate(spark, make_data("few", request_events=events[:3]), workspace.root)
+    grown = make_data("all", request_events=events)
+    found = streams.stream_request_rate(spark, grown, workspace.root)
+    assert_same_rows(found, expected_table(grown, sql.statement("request_rate")))
+    assert "RocksDB" in Path(workspace.path("checkpoints/request_rate/offsets/0")).read_text()
+
+
 def test_canary_gate_in_any_order(small_data, workspace, feed, stop_once):
     first, second = shuffled_halves(small_data, "monitor_files")
     feed(dashboards.start_canary_gate, monitor_files=first)
@@ -167,41 +177,51 @@ def test_a_lateness_bound_lets_go_of_old_state(workspace, make_input):
     assert dashboards.read_dashboard(workspace, "request_rate").count() == 3
 
 
-def test_the_loop_retrains_on_drift_or_age_and_serves_the_new_champion(
-    spark, make_data, workspace, stop_once
+@pytest.mark.parametrize(("n_batches", "stop_at"), [(1, "loop_clock"), (2, "registry/aliases")])
+def test_the_loop_follows_event_time_hours_however_they_are_batched(
+    spark, make_data, workspace, stop_once, n_batches, stop_at
 ):
-    """Series 1 drifts at once, series 2 only outlives its model, and series 3 gets no new data."""
+    """Series 1 drifts through a post, 2 gets a plain post, and 3 has drifted without any post."""
     posts = [
-        ingest_request(1, 1, 200, [(at, 50.0) for at in range(180, 200)]),
-        ingest_request(2, 2, 200, [(180, 5.0)]),
+        ingest_request(1, 1, 201.49, [(at, 50.0) for at in range(180, 200)]),
+        ingest_request(2, 2, 201.9, [(180, 5.0)]),
+        ingest_request(3, 1, 203.7, [(200, 50.0)]),
     ]
     asked = [
-        realtime_request(10 * key + at, key, 199.9 + 3 * at) for key in (1, 2, 3) for at in range(3)
+        realtime_request(10 * key + at, key, 200.24 + 3 * at)
+        for key in (1, 2, 3)
+        for at in range(3)
     ]
     data = make_data(
-        series_points=series_rows({key: [5.0] * 180 for key in (1, 2, 3)}),
+        series_points=series_rows({1: [5.0] * 180, 2: [5.0] * 180, 3: [5.0] * 166 + [9.0] * 14}),
         model_bundles=[stump_bundle(key, key, 199, 1000.0) for key in (1, 2, 3)],
-        monitor_files=[canary_report(1, 1)],
+        monitor_files=[canary_report(1, 1, written_on=201.2)],
         ingest_requests=posts,
         predict_requests=asked,
     )
     models = {"depthwise_trees": replace(DEPTHWISE_TREES, n_trees=10)}
-    settings = RunSettings(
-        TrainingSettings(tuple(models), models=models), retrain_every=timedelta(days=2)
-    )
-    with stop_once("releases/entries", after_writing=True):
-        streams.autonomous_retraining_loop(spark, data, workspace.root, settings)
-    history = streams.autonomous_retraining_loop(spark, data, workspace.root, settings)
+    settings = RunSettings(TrainingSettings(tuple(models), models=models))
+    with stop_once(stop_at):
+        streams.autonomous_retraining_loop(spark, data, workspace.root, settings, n_batches)
+    history = streams.autonomous_retraining_loop(spark, data, workspace.root, settings, n_batches)
 
     expected = [
-        (1, day(200), "data_drift_detected", 200, 2, "promote", 2),
-        (2, day(202.9), "scheduled", 181, 3, None, 1),
+        (3, day(200.25), "data_drift_detected", 180, 4, None, 2),
+        (1, day(201), "scheduled", 180, 2, None, 0),
+        (2, day(201), "scheduled", 180, 3, None, 0),
+        (1, day(201.5), "data_drift_detected", 200, 3, "promote", 1),
+        (2, day(202), "scheduled", 181, 4, None, 2),
+        (1, day(204), "scheduled", 201, 4, "promote", 1),
     ]
     assert_same_rows(history.drop("run_id", "drift_score", "rmse"), expected)
     served = dict(PredictionLog(workspace).read().select("source_id", "prediction").collect())
-    posted = [(11, 1, day(202), [5.0] * 28), (12, 1, day(205), [5.0] * 28)]
-    schema = "request_id bigint, series_id bigint, ds timestamp_ntz, posted array<double>"
-    champion = BoostedTrees.load(bundle_folder(Run(workspace, "cycle-000000"), "depthwise_trees"))
-    answers = champion.predict(features_from_values(literal_rows(spark, posted, schema), "posted"))
-    by_new_models = dict(answers.select("request_id", "prediction").collect()) | {22: 5}
-    assert served == pytest.approx(dict.fromkeys([10, 20, 21, 30, 31, 32], 1001) | by_new_models)
+    by_model = dict.fromkeys([10, 20, 30], 1001) | dict.fromkeys([21, 22, 31, 32], 5)
+    versions = ModelRegistry(Run(workspace)).trained().where("series_id = 1")
+    for request_id, version, asked_on in [(11, 3, 203), (12, 4, 206)]:
+        entry = versions.where(f"version = {version}").first()
+        posted = [(entry.member_id, day(asked_on), [5.0] * 28)]
+        posted = literal_rows(spark, posted, "series_id bigint, ds timestamp_ntz, ys array<double>")
+        champion = BoostedTrees.load(Workspace(spark, entry.bundle_path))
+        answer = champion.predict(features_from_values(posted, "ys")).first()
+        by_model[request_id] = answer.prediction
+    assert served == pytest.approx(by_model)

@@ -136,16 +136,24 @@ def test_champions_are_ranked_saved_and_registered(spark, medium_data, workspace
     }
 
 
-def test_champions_stay_unregistered_while_the_registry_is_locked(workspace, make_input):
+def test_champions_stay_unregistered_while_the_registry_is_locked_until_a_restart(
+    workspace, make_input
+):
     run = Run(workspace, "blocked")
     points = usable_points(make_input("series_points", series_rows({1: [1.0] * 43})))
     registry = ModelRegistry(run, lock_timeout_seconds=0)
+
+    def start():
+        bundles = make_input("model_bundles", [])
+        found = train_and_register(run, points, bundles, QUICK_RUN.training, registry)
+        return found.select("version", "model_version")
+
     with exclusive(workspace.folder("registry/lock"), lambda *_: None):
-        found = train_and_register(
-            run, points, make_input("model_bundles", []), QUICK_RUN.training, registry
-        )
-    assert_same_rows(found.select("version", "model_version"), [(None, "unregistered")])
+        assert_same_rows(start(), [(None, "unregistered")])
     assert lock_summary(recorded_events(workspace)).first()[1:] == (1, 0, 1)
+    for _ in range(2):
+        assert_same_rows(start(), [(1, "1")])
+    assert_same_rows(run_versions(workspace), [(1, 1)])
 
 
 def test_a_run_that_stops_in_every_task_ends_like_an_unbroken_one(

@@ -12,9 +12,10 @@ from tidecast.operators.points import POINT_COLUMNS
 from tidecast.operators.requests import check_predict_requests
 from tidecast.plans import serving
 from tidecast.plans.store_updates import quarantine
-from tidecast.queries._common import read_points
+from tidecast.queries._common import open_run, read_points
 from tidecast.session import materialize
 from tidecast.sources.inputs import read_input
+from tidecast.sources.registry import ModelRegistry
 from tidecast.sources.workspace import Workspace
 
 
@@ -104,8 +105,10 @@ def _requests_to(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame
 def _serve(
     spark: SparkSession, data_dir: str, output_dir: str | None, endpoint: str
 ) -> serving.Served:
+    run = open_run(spark, output_dir, None)
     return serving.serve_requests(
-        Workspace.open(spark, output_dir),
+        run.workspace,
         _requests_to(spark, data_dir, endpoint),
+        ModelRegistry(run),
         read_input(spark, data_dir, "model_bundles"),
     )

@@ -1,4 +1,4 @@
-"""The model registry: numbered versions per series, and the alias of the version to serve."""
+"""The model registry: numbered versions per series, where each is saved, and which one serves."""
 
 from __future__ import annotations
 
@@ -13,15 +13,17 @@ from tidecast.operators.skew import HotKeys
 from tidecast.sources.lock import LOCK_TIMEOUT_SECONDS, exclusive
 from tidecast.sources.runs import Run
 
+# An imported version keeps the id of its bundle. One that was trained here gets a new id and is
+# saved at ``bundle_path``, where its series goes by ``member_id``.
 _VERSION_SCHEMA = """
-    series_id bigint, version bigint, origin string, model_name string, bundle_path string,
-    registered_at timestamp_ntz"""
+    series_id bigint, version bigint, origin string, model_name string, bundle_id bigint,
+    bundle_path string, member_id bigint, registered_at timestamp_ntz"""
 _ALIAS_SCHEMA = "series_id bigint, alias string, version bigint"
 _IDENTITY = ["series_id", "origin"]
 
 
 class ModelRegistry:
-    """The registry of a workspace, as seen by one run.
+    """The one catalog of a workspace's models, as seen by one run.
 
     ``origin`` says where a version came from, such as a run or a logged training. A series gets at
     most one version per origin, which makes registering safe to repeat.
@@ -34,20 +36,41 @@ class ModelRegistry:
         self._versions = self._folder.table("versions", _VERSION_SCHEMA)
         self._aliases = self._folder.table("aliases", _ALIAS_SCHEMA)
 
+    def exists(self) -> bool:
+        """Whether anything has been registered."""
+        return self._versions.exists()
+
     def versions(self) -> DataFrame:
         """Every version ever registered."""
         return self._versions.read()
 
+    def trained(self) -> DataFrame:
+        """The versions that were trained and saved in this workspace."""
+        return self.versions().dropna(subset=["bundle_path"])
+
     def aliases(self) -> DataFrame:
         """Per series, the ``version`` that its ``champion`` alias points at."""
         return self._aliases.read()
 
+    def champions(self) -> DataFrame:
+        """Per series, the entry behind its alias; of imported twins, the higher bundle id."""
+        entries = self.versions().join(self.aliases().drop("alias"), ["series_id", "version"])
+        return OrderedGroups(entries, ["series_id"], ["bundle_id"]).last(1).drop("from_end")
+
+    def catalog(self, imported: DataFrame) -> DataFrame:
+        """All that requests can be routed to by time: ``imported`` bundles and trained versions."""
+        trained = self.trained().selectExpr(
+            "bundle_id", "series_id", "registered_at AS saved_at", "'regressor' AS kind", "version"
+        )
+        return imported.select(*trained.columns).unionByName(trained)
+
     def register(
         self, entries: DataFrame, bundles: DataFrame, order: Sequence[str] = ("origin",)
     ) -> DataFrame:
         """Give ``entries`` their series' next versions in ``order``; return them with ``version``.
 
-        Entries hold ``series_id``, ``origin``, ``model_name`` and ``bundle_path``. Versions that
+        Entries hold ``series_id``, ``origin``, ``model_name`` and ``bundle_path``. They may bring a
+        ``member_id`` other than their series and a ``registered_at`` other than now. Versions that
         ``bundles`` already carry are taken into the registry first. Raises ``TimeoutError`` if
         another writer does not finish in time.
         """
@@ -67,6 +90,7 @@ class ModelRegistry:
                 "series_id",
                 "CAST(version AS bigint) AS version",
                 "concat('bundle:', bundle_id) AS origin",
+                "bundle_id",
                 "saved_at AS registered_at",
             )
             .join(registered, _IDENTITY, "left_anti")
@@ -76,13 +100,18 @@ class ModelRegistry:
             .groupBy("series_id")
             .agg(F.max("version").alias("highest"))
         )
+        defaults = {
+            "bundle_id": F.xxhash64(*_IDENTITY),
+            "member_id": F.col("series_id"),
+            "registered_at": utc_now(),
+        }
         pending = entries.join(registered, _IDENTITY, "left_anti")
         numbered = OrderedGroups(pending, ["series_id"], order, like=entries).numbered()
         added = (
             HotKeys(entries, ["series_id"])
             .join(numbered, highest, spread_by=["origin"], how="left")
             .withColumn("version", F.zeroifnull("highest") + F.col("position"))
-            .withColumn("registered_at", utc_now())
+            .withColumns({name: defaults[name] for name in defaults.keys() - entries.columns})
         )
         return added.unionByName(adopted, allowMissingColumns=True).select(*registered.columns)
 

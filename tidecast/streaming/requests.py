@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.plans.serving import serve_requests
 from tidecast.plans.store_updates import apply_requests
+from tidecast.sources.registry import ModelRegistry
+from tidecast.sources.runs import Run
 from tidecast.sources.series_store import SeriesStore
 from tidecast.sources.workspace import Workspace
 from tidecast.streaming.runner import start_job
@@ -33,13 +35,13 @@ def start_realtime_scoring(
     load_bundles: Callable[[], DataFrame],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Answer and log each realtime request once. Bundles are loaded anew for every batch.
+    """Answer and log each realtime request once. Models are loaded anew for every batch.
 
     The log itself tells which requests were answered before, so the job keeps no state.
     """
 
-    def handle(batch: DataFrame, _: str) -> None:
-        serve_requests(workspace, batch, load_bundles())
+    def handle(batch: DataFrame, label: str) -> None:
+        serve_requests(workspace, batch, ModelRegistry(Run(workspace, label)), load_bundles())
 
     realtime = requests.where(F.col("endpoint") == "realtime")
     return start_job(realtime, workspace, "realtime_scoring", handle, interval)
