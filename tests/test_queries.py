@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_same_rows, expected_table, write_inputs
-from tidecast.cli import available_queries, main
+from tidecast.cli import available_queries, main, query_options
 from tidecast.queries import sql
 
 QUERIES = available_queries()
@@ -49,3 +49,23 @@ def test_command_line_runs_a_query(spark, small_data, tmp_path, monkeypatch):
 def test_command_line_refuses_an_option_that_the_query_lacks(small_data):
     with pytest.raises(SystemExit):
         main(["run", "request_rate", small_data, "--run-id", "nightly"])
+
+
+def test_settings_are_changed_by_their_path():
+    changes = ["drift.threshold=0.4", "training.candidates=seasonal", "retrain_every=60"]
+    changes += ["training.models.leafwise_trees.max_depth=3", "source.series_id=5"]
+    options = query_options(QUERIES["retrain_from_sources"], changes)
+    settings = options["settings"]
+    assert (settings.drift.threshold, settings.drift.window) == (0.4, 14)
+    assert settings.training.candidates == ("seasonal",)
+    assert settings.retrain_every.total_seconds() == 60
+    assert settings.training.models["leafwise_trees"].max_depth == 3
+    assert options["source"].series_id == 5
+    options = query_options(QUERIES["forecast_at_frequency"], ["frequency=month", "horizon=3"])
+    assert (options["frequency"], options["horizon"]) == ("month", 3)
+
+
+@pytest.mark.parametrize("change", ["drift.no=1", "drift=1", "drift.window=x", "drift.window=0"])
+def test_a_setting_that_does_not_fit_is_refused(change):
+    with pytest.raises(ValueError):
+        query_options(QUERIES["retrain_run"], [change])

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,14 +17,28 @@ from tidecast.queries import (
     drift,
     features,
     ingestion,
+    lifecycle,
     monitoring,
     serving,
     streams,
     training,
 )
 from tidecast.session import build_session
+from tidecast.settings import SourceSettings
 
-_QUERY_MODULES = (ingestion, features, training, serving, drift, canary, monitoring, streams)
+_QUERY_MODULES = (
+    ingestion,
+    features,
+    training,
+    serving,
+    drift,
+    canary,
+    monitoring,
+    streams,
+    lifecycle,
+)
+_SET_HELP = """change a setting, such as drift.threshold=0.3, training.candidates=seasonal,
+    frequency=month or source.uri=sales.csv; lists take commas, spans of time seconds"""
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -33,6 +51,28 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def query_options(query: Callable[..., DataFrame], changes: Sequence[str]) -> dict[str, Any]:
+    """The keyword arguments of ``query`` after ``changes``, each of the form ``path=value``.
+
+    A path names a parameter, or a field of the parameter ``settings``, and then fields within it.
+    Raises ``ValueError`` for a path that leads nowhere or a value that doesn't fit.
+    """
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    options = {parameter.name: parameter.default for parameter in parameters}
+    for change in changes:
+        path, _, text = change.partition("=")
+        names = path.split(".")
+        names = names if names[0] in options else ["settings", *names]
+        try:
+            current = options[names[0]]
+            if names[0] == "source":
+                current = current or SourceSettings()
+            options[names[0]] = _changed(current, names, text)
+        except (AttributeError, KeyError, TypeError) as error:
+            raise ValueError(f"{query.__name__} has no setting {path}") from error
+    return options
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, by default the process's arguments."""
     queries = available_queries()
@@ -45,9 +85,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     query = queries[arguments.query]
     given = {"output_dir": arguments.output_dir, "run_id": arguments.run_id}
-    options = {name: value for name, value in given.items() if value is not None}
-    for name in options.keys() - inspect.signature(query).parameters.keys():
-        parser.error(f"{arguments.query} does not take --{name.replace('_', '-')}")
+    changes = [f"{name}={value}" for name, value in given.items() if value is not None]
+    try:
+        options = query_options(query, changes + arguments.set)
+    except ValueError as error:
+        parser.error(str(error))
     result = query(build_session(arguments.master), arguments.data_dir, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
@@ -55,6 +97,31 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
+def _changed(value: Any, names: list[str], text: str) -> Any:
+    """``value``, which goes by the first name, with the setting at the other names replaced."""
+    name, *inner = names
+    if not inner:
+        return _parsed(text, name, value)
+    if isinstance(value, Mapping):
+        return {**value, inner[0]: _changed(value.get(inner[0], ""), inner, text)}
+    return dataclasses.replace(value, **{inner[0]: _changed(getattr(value, inner[0]), inner, text)})
+
+
+def _parsed(text: str, name: str, current: Any) -> Any:
+    """``text`` as a value like the ``current`` one. An unset one is told by its name."""
+    if isinstance(current, tuple):
+        return tuple(filter(None, text.split(",")))
+    if isinstance(current, timedelta):
+        return timedelta(seconds=float(text))
+    if name.endswith("_at"):
+        return datetime.fromisoformat(text)
+    if isinstance(current, bool) or name.startswith("max_") or name == "series_id":
+        return json.loads(text)
+    if dataclasses.is_dataclass(current):
+        raise TypeError(name)
+    return text if current is None else type(current)(text)
+
+
 def _parser(query_names: list[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidecast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -64,6 +131,7 @@ def _parser(query_names: list[str]) -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--output-dir", help="workspace that the job writes to and resumes from")
     run.add_argument("--run-id", help="name of the run; repeating a name continues that run")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help=_SET_HELP)
     run.add_argument("--result", help="new folder for the result as Parquet, instead of a preview")
     run.add_argument("--master", help="Spark master, unless spark-submit provides one")
     return parser

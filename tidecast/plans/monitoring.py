@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.times import utc_now
 from tidecast.operators import exposition
-from tidecast.operators.canary import gate_reports, metrics_reports, rollout_plan
+from tidecast.operators.canary import decide_reports, metrics_reports, rollout_plan, round_measures
 from tidecast.operators.drift import check_drift
 from tidecast.operators.service_metrics import latency_histogram
 from tidecast.operators.skew import salted_join
@@ -20,7 +20,7 @@ from tidecast.operators.telemetry import (
 )
 from tidecast.session import materialize
 from tidecast.settings import CanarySettings, DriftSettings
-from tidecast.sources.runs import Run, events_about
+from tidecast.sources.runs import Run, events_about, recorded_events
 from tidecast.sources.workspace import Workspace
 
 DRIFT_TASK = "run_drift_check"
@@ -54,14 +54,14 @@ def canary_task(
     table = run.folder.table("decisions")
     if not run.has_finished(CANARY_TASK):
         with run.task(CANARY_TASK) as events:
-            decided = gate_reports(reports, settings)
+            decided = decide_reports(reports, settings)
             decisions = table.overwrite(decided.withColumn("checked_at", utc_now()))
             is_invalid = F.col("reason") == "invalid_report"
             kpis = {field: F.col(name) for field, name in _KPIS.items()}
             failure = {"task_name": CANARY_TASK, "success": False}
             events.append(events_about(decisions.where(~is_invalid), "report_id", "kpi", **kpis))
             events.append(events_about(decisions.where(is_invalid), "report_id", "task", **failure))
-    return table.read()
+    return round_measures(table.read())
 
 
 def rollout_task(
@@ -102,6 +102,20 @@ def export_run_metrics(workspace: Workspace, events: DataFrame) -> DataFrame:
     return samples
 
 
+def export_own_metrics(workspace: Workspace) -> DataFrame:
+    """Write what all runs of the workspace recorded as metric text, and return the samples.
+
+    A sample with a ``series_id`` is about that series within its run, any other about a whole run.
+    """
+    events = recorded_events(workspace)
+    states = run_states(events, "series_id")
+    samples = exposition.run_samples(states, lock_summary(events), "series_id")
+    samples = workspace.table("own_metric_samples").overwrite(samples)
+    text = exposition.run_metrics_text(samples, "series_id")
+    workspace.table("own_metrics", file_format="text").overwrite(text)
+    return samples
+
+
 def export_service_metrics(workspace: Workspace, request_events: DataFrame) -> DataFrame:
     """Write the prediction counter and the latency histogram as metric text; return the samples."""
     samples = materialize(exposition.service_samples(latency_histogram(request_events)))

@@ -17,22 +17,19 @@ from tidecast.session import literal_rows
 from tidecast.sources.inputs import SCHEMAS
 from tidecast.sources.workspace import Workspace
 
-# ``subject_id`` is the series, file or report that an event is about; null means the whole run.
-EVENT_SCHEMA = SCHEMAS["run_events"] + ", subject_id bigint"
+# ``subject_id`` is the series, file or report that an event is about, and ``series_id`` the series
+# that this belongs to. Both are null for the run as a whole.
+EVENT_SCHEMA = SCHEMAS["run_events"] + ", subject_id bigint, series_id bigint"
 
 
 def events_about(rows: DataFrame, subject: str, kind: str, **fields: Any) -> DataFrame:
     """One event per row. ``fields`` are event columns, given as constants or expressions."""
     values = [F.lit(value).alias(name) for name, value in {"kind": kind, **fields}.items()]
-    return rows.select(F.col(subject).alias("subject_id"), *values)
+    return rows.select(F.col(subject).alias("subject_id"), "series_id", *values)
 
 
 def recorded_events(workspace: Workspace) -> DataFrame:
-    """The events of all runs of a workspace, ready for ``tidecast.operators.telemetry``.
-
-    A run records model metrics and KPIs for many subjects, while its folded state holds only one
-    set. Filter on ``subject_id`` first to choose whose.
-    """
+    """The events of all runs of a workspace, ready for ``tidecast.operators.telemetry``."""
     return workspace.table("runs/*/events", EVENT_SCHEMA).read()
 
 
@@ -51,8 +48,8 @@ class Run:
 
     def event(self, kind: str, **fields: Any) -> DataFrame:
         """One event about the run as a whole."""
-        subject = literal_rows(self.spark, [(None,)], "subject_id bigint")
-        return events_about(subject, "subject_id", kind, **fields)
+        subject = literal_rows(self.spark, [(None,)], "series_id bigint")
+        return events_about(subject, "series_id", kind, **fields)
 
     def record(self, *events: DataFrame, label: str | None = None) -> None:
         """Append events in one step, stamped with the run, the time and ids; once per ``label``."""
@@ -62,7 +59,7 @@ class Run:
             literal_rows(self.spark, [], EVENT_SCHEMA),
         )
         stamps = {
-            "event_id": F.xxhash64(F.lit(uuid.uuid4().hex), "kind", "subject_id"),
+            "event_id": F.xxhash64(F.lit(uuid.uuid4().hex), "kind", "task_name", "subject_id"),
             "event_time": utc_now(),
             "run_id": F.lit(self.run_id),
         }
