@@ -242,9 +242,10 @@ def _join_tiles(entries: DataFrame, sets: DataFrame, settings: JaccardSettings)
         return moved.filter(after != before)
 
     tile = ["hood", "slice", "batch"]
+    entries = entries.select(*tile, "id", "root", "anchor", "probes", "indexed")
     return (
-        entries.select(*tile, "id", "root", "anchor", "probes", "indexed")
-        .join(sets.drop("size"), "id")
+        sets.drop("size")
+        .join(broadcast_if_small(entries), "id")
         .groupBy(*tile)
         .applyInArrow(new_roots, entries.select("hood", "id", "root").schema)
     )

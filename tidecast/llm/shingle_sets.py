@@ -10,8 +10,9 @@ from tidecast.llm.words import Words, non_blanks, run_sums, scramble
 
 # The common shingles are kept as a bitmap of 8 MB. Whatever else it admits only changes an order.
 _BITMAP_BITS = 26
-_RANK_BITS = 3
-_LOWEST_RANK = (1 << _RANK_BITS) - 1
+# A key begins with two counts of its group's shingles, the rare and all, each in this many bits.
+_COUNT_BITS = 4
+_MOST = (1 << _COUNT_BITS) - 1
 
 
 def common_bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -55,8 +56,9 @@ class ShingleSets:
         Shingles are hashed into groups, and a key stands for the whole content of one group. A set
         differs from a similar one in ``d`` shingles at most, and so in at most ``d`` groups. With
         all keys in one order, the first key that the two share is thus among the first ``d + 1`` of
-        either. Groups with many shingles that aren't ``common`` come first, since unrelated texts
-        don't agree on those. A key without any such shingle may be crowded, and is negative.
+        either. Groups with many shingles that aren't ``common`` come first, and then the fuller
+        ones, since unrelated texts don't agree on those. A key with only common shingles may be
+        crowded, and is negative.
 
         The number of groups follows the size of the larger set, so a set also takes keys for every
         greater number that a partner of it can have.
@@ -74,7 +76,7 @@ class ShingleSets:
             owners.append(owners_of(taken))
             keys.append(ranked[ranges(bounds_of(n_groups)[:-1], taken)])
         owners, keys = np.concatenate(owners), np.concatenate(keys)
-        crowded = keys >> np.uint64(64 - _RANK_BITS) == _LOWEST_RANK
+        crowded = keys >> np.uint64(64 - _COUNT_BITS) == _MOST
         keys = (keys >> np.uint64(1)).view(np.int64)
         keys, order = np.where(crowded, ~keys, keys), np.argsort(owners, kind="stable")
         return lists_by_owner(owners, len(self.sizes), keys[order])
@@ -87,9 +89,11 @@ class ShingleSets:
         group = bounds[owners] + (shingles.view(np.int64) & (n_groups[owners] - 1))
         content = scramble(ranges(n_groups, n_groups))
         np.add.at(content, group, shingles)
-        n_rare = np.bincount(group[rare[used]], minlength=bounds[-1])
-        rank = np.maximum(_LOWEST_RANK - n_rare, 0).astype(np.uint64)
-        keys = rank << np.uint64(64 - _RANK_BITS) | scramble(content) >> np.uint64(_RANK_BITS)
+        keys = scramble(content)
+        for counted in (group, group[rare[used]]):
+            lacking = np.maximum(_MOST - np.bincount(counted, minlength=len(keys)), 0)
+            keys >>= np.uint64(_COUNT_BITS)
+            keys |= lacking.astype(np.uint64) << np.uint64(64 - _COUNT_BITS)
         _sort_runs(keys, n_groups)
         return keys
 
