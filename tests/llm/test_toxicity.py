@@ -48,8 +48,20 @@ def test_an_insult_is_found_at_every_position_and_in_an_unseen_form(spark, model
     assert all("GRUMBLING" in row.text[row.worst_start : row.worst_end] for row in rows[:70])
 
 
+def test_the_network_learns_what_only_the_order_of_words_tells(spark):
+    def saying(phrase, seeds):
+        return [f"{made_up_text(n, n % 7)} {phrase} {made_up_text(-n, 3)}" for n in seeds]
+
+    clean, toxic = saying("not grumble", range(300)), saying("grumble not", range(300, 600))
+    model = fit(pa.array(clean), pa.array(toxic), ToxicitySettings())
+    texts = saying("not grumble", range(600, 650)) + saying("grumble not", range(600, 650))
+    rows = in_order(score_toxicity(documents(spark, texts), model))
+    assert [row.score >= 0.5 for row in rows] == [False] * 50 + [True] * 50
+
+
 def test_odd_rows(spark, model):
-    rows = [*enumerate(WORDLESS), (3, made_up_text(1, 400_000) + " grumble"), *[(None, "ka lo")] * 2]
+    long = f"{made_up_text(1, 400_000)} grumble"
+    rows = [*enumerate([*WORDLESS, long]), *[(None, "ka lo")] * 2]
     docs = spark.createDataFrame([(*row, "extra") for row in rows], f"{DOCS}, score string")
     scores = [row.score for row in in_order(score_toxicity(docs, model))]
     assert scores[:3] == [0, 0, 0] and scores[3] > 0.5 > scores[4] == pytest.approx(scores[5])

@@ -5,12 +5,14 @@ over to forms it has never seen. Both inputs are a learned embedding plus one co
 evidence that the training documents give for it. A text is as toxic as its worst window.
 
 Labels belong to whole documents, so training picks the windows to learn from anew in each epoch:
-the worst one of every document, and a random one of every clean document.
+the worst ones of toxic and of clean documents, and random ones of clean documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,11 @@ from tidecast.llm.batches import annotate, bounds_of, chunks, owners_of, ranges,
 from tidecast.llm.words import Words, character_grams, letters_and_digits, string_hashes
 from tidecast.session import as_table
 
-_ORDERS, _GRAM_BITS = (4, 6, 8), 21
+_ORDERS, _GRAM_BITS = (4, 6, 8), 31
 # Only the shortest n-grams have embeddings, and many share one; evidence is kept for each.
 _GRAM_ROWS = 1 << 14
-_MIN_WORD_DOCUMENTS = 3
+_MIN_WORD_USES, _MIN_GRAM_USES = 3, 2
+_DISCOUNT_POWER = 3
 _SCORING_WINDOWS = 1024
 
 
@@ -37,6 +40,7 @@ class ToxicitySettings:
     Training reads a seeded sample of at most ``sample_documents`` whole documents and
     ``sample_bytes`` of text for each label. Scoring reads every window of every text. Labels can be
     wrong, so an epoch passes over the ``doubtful_share`` of toxic documents that look least toxic.
+    Of the clean documents' worst windows it dwells on the ``hard_windows`` that look most toxic.
     """
 
     window_words: int = 32
@@ -45,13 +49,15 @@ class ToxicitySettings:
     hidden_size: int = 8
     sample_documents: int = 2500
     sample_bytes: int = 10_000_000
-    epochs: int = 3
-    steps_per_epoch: int = 100
+    epochs: int = 5
+    steps_per_epoch: int = 60
     batch_windows: int = 96
     learning_rate: float = 0.02
+    embedding_rate: float = 0.5
     word_dropout: float = 0.25
-    embedding_noise: float = 0.05
-    doubtful_share: float = 0.1
+    embedding_noise: float = 0.2
+    doubtful_share: float = 0.05
+    hard_windows: int = 400
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -59,12 +65,19 @@ class ToxicitySettings:
             raise ValueError("The stride must be positive and leave no gap between windows")
 
 
+class Vocabulary(NamedTuple):
+    """The hashes of the words and n-grams that a model knows."""
+
+    words: pa.Array
+    grams: pa.Array
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained network. Row 0 of the word tables stands for all words outside ``known_words``."""
+    """A trained network. Row 0 of its tables stands for all that is not in the ``vocabulary``."""
 
     settings: ToxicitySettings
-    known_words: np.ndarray
+    vocabulary: Vocabulary
     word_evidence: np.ndarray
     gram_evidence: np.ndarray
     word_embeddings: np.ndarray
@@ -99,7 +112,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
 
     def scores(texts: pa.Array) -> list:
-        reading = _Reading(texts, model.settings)
+        reading = _Reading(Words(texts, letters_and_digits), model.vocabulary, model.settings)
         text, window, logit = reading.worst(reading.logits(model))
         score, span = np.zeros(len(texts)), np.zeros((2, len(texts)), np.int32)
         score[text] = recurrent.sigmoid(logit.astype(np.float64))
@@ -114,8 +127,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 def fit(clean: pa.Array, toxic: pa.Array, settings: ToxicitySettings) -> ToxicityModel:
     """Train on clean and toxic texts that are in memory."""
     random = np.random.default_rng(settings.seed)
-    readings = [_Reading(_without_near_copies(texts), settings) for texts in (clean, toxic)]
-    model, evidence = _initial_model(readings, settings, random)
+    samples = [Words(_without_near_copies(texts), letters_and_digits) for texts in (clean, toxic)]
+    vocabulary = _vocabulary(*samples)
+    readings = [_Reading(words, vocabulary, settings) for words in samples]
+    *evidence, for_new_texts = _evidence(readings, vocabulary)
+    model = ToxicityModel(
+        settings,
+        vocabulary,
+        *for_new_texts,
+        np.zeros((settings.embedding_size, 1 + len(vocabulary.words)), np.float32),
+        np.zeros((settings.embedding_size, _GRAM_ROWS), np.float32),
+        recurrent.initial_weights(2 * (1 + settings.embedding_size), settings.hidden_size, random),
+    )
     if not len(readings[1].first):
         model.weights["output"][:], model.weights["output_bias"][:] = 0, -10
         return model
@@ -126,15 +149,16 @@ def fit(clean: pa.Array, toxic: pa.Array, settings: ToxicitySettings) -> Toxicit
         for label, reading in enumerate(readings):
             rate_windows = reading.logits if epoch else reading.strongest_evidence
             _, windows, ratings = reading.worst(rate_windows(model, evidence[label]))
-            n_doubtful = int(label * settings.doubtful_share * len(windows))
-            pools.append((label, windows[np.argsort(ratings, kind="stable")[n_doubtful:]]))
+            first = int(settings.doubtful_share * len(windows)) if label else -settings.hard_windows
+            pools.append((label, windows[np.argsort(ratings, kind="stable")[first:]]))
         pools = [(label, windows) for label, windows in pools if len(windows)]
         size = settings.batch_windows // len(pools)
-        rate = settings.learning_rate * (1 - epoch / settings.epochs)
+        decay = 1 - epoch / settings.epochs
         for _ in range(settings.steps_per_epoch):
+            drawn = [(label, random.choice(pool, size)) for label, pool in pools]
             parts = [
-                _Examples(readings[label], random.choice(pool, size), model, evidence[label], random)
-                for label, pool in pools
+                _Examples(readings[label], windows, model, evidence[label], random)
+                for label, windows in drawn
             ]
             grads, d_inputs = recurrent.gradients(
                 model.weights,
@@ -142,23 +166,25 @@ def fit(clean: pa.Array, toxic: pa.Array, settings: ToxicitySettings) -> Toxicit
                 np.concatenate([part.present for part in parts], axis=1),
                 np.repeat([label for label, _ in pools], size),
             )
-            optimizer.step(grads, rate)
+            optimizer.step(grads, decay * settings.learning_rate)
             for part, d_part in zip(parts, np.split(d_inputs, len(parts), axis=1), strict=True):
-                part.update_embeddings(model, rate * d_part)
+                part.update_embeddings(model, decay * settings.embedding_rate * d_part)
     return model
 
 
-_Evidence = tuple[np.ndarray, np.ndarray]
+# The evidence for each word and for each n-gram.
+_Evidence = Sequence[np.ndarray]
 
 
 class _Reading:
     """Texts as the network reads them: distinct words with their n-grams, and windows of words."""
 
-    def __init__(self, texts: pa.Array, settings: ToxicitySettings):
-        self.words = words = Words(texts, letters_and_digits)
+    def __init__(self, words: Words, vocabulary: Vocabulary, settings: ToxicitySettings):
+        self.words = words
         lowered = pc.utf8_lower(words.vocabulary)
-        self.hashes = string_hashes(lowered)
-        self._grams, self._gram_bounds = character_grams(lowered, _ORDERS, _GRAM_BITS)
+        grams, self._gram_bounds = character_grams(lowered, _ORDERS, _GRAM_BITS)
+        self.rows = _rows_in(vocabulary.words, string_hashes(lowered))
+        self._grams = np.stack([_rows_in(vocabulary.grams, of_order) for of_order in grams])
         self._width = settings.window_words
         beyond_first = np.maximum(words.counts - settings.window_words, 0)
         n_windows = (words.counts > 0) - (-beyond_first // settings.stride_words)
@@ -177,14 +203,14 @@ class _Reading:
         lengths = self._gram_bounds[codes + 1] - self._gram_bounds[codes]
         return self._grams.take(ranges(self._gram_bounds[codes], lengths), axis=1), lengths
 
-    def rows(self, codes: np.ndarray, known_words: np.ndarray) -> np.ndarray:
-        """The rows of some words in the word tables."""
-        rows = np.searchsorted(known_words, self.hashes[codes], "right") - 1
-        return rows * (known_words[rows] == self.hashes[codes])
+    def features_by_text(self, first_gram: int) -> Iterator[np.ndarray]:
+        """The rows of each text's words, and those of its n-grams counted from ``first_gram``."""
+        for codes in np.split(self.words.codes, self.words.bounds[1:-1]):
+            yield np.append(self.rows[codes], first_gram + self.grams(codes)[0])
 
     def vectors(self, codes: np.ndarray, model: ToxicityModel, evidence: _Evidence) -> np.ndarray:
         """The inputs for some words: evidence and embedding of the word, then of its n-grams."""
-        rows, (grams, lengths) = self.rows(codes, model.known_words), self.grams(codes)
+        rows, (grams, lengths) = self.rows[codes], self.grams(codes)
         starts, shared = bounds_of(lengths)[:-1], (grams[0] & (_GRAM_ROWS - 1)).astype(np.intp)
         strongest = np.maximum.reduceat(evidence[1].take(grams).max(axis=0), starts)
         summed = [np.add.reduceat(table.take(shared), starts) for table in model.gram_embeddings]
@@ -214,7 +240,7 @@ class _Reading:
 
     def _all_vectors(self, model: ToxicityModel, evidence: _Evidence) -> np.ndarray:
         """The inputs of all distinct words, and a last row of zeros for the code -1."""
-        return np.pad(self.vectors(np.arange(len(self.hashes)), model, evidence), ((0, 1), (0, 0)))
+        return np.pad(self.vectors(np.arange(len(self.rows)), model, evidence), ((0, 1), (0, 0)))
 
 
 class _Examples:
@@ -246,12 +272,18 @@ class _Examples:
         """Pass a step against the inputs' gradient on to the embeddings they were made of."""
         d_word, d_grams = np.split(change[self.present], 2, axis=1)
         d_grams = d_grams * (1 - self._of_grams**2)
-        rows = self._reading.rows(self._codes, model.known_words)
+        rows = self._reading.rows[self._codes]
         grams, lengths = self._reading.grams(self._codes)
         for table, step in zip(model.word_embeddings, (d_word * self._shown).T[1:], strict=True):
             np.subtract.at(table, rows, step)
         for table, step in zip(model.gram_embeddings, d_grams.T[1:], strict=True):
             np.subtract.at(table, grams[0] & (_GRAM_ROWS - 1), np.repeat(step, lengths))
+        # Being unknown must say nothing about a word.
+        model.word_embeddings[:, 0] = model.gram_embeddings[:, 0] = 0
+
+
+def _rows_in(known: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    return pc.index_in(hashes, known).fill_null(-1).to_numpy() + 1
 
 
 def _sample(texts: DataFrame, marks: DataFrame, settings: ToxicitySettings) -> list[pa.Array]:
@@ -285,49 +317,45 @@ def _without_near_copies(texts: pa.Array) -> pa.Array:
     return texts.take(np.sort(np.unique(np.concatenate(smallest), return_index=True)[1]))
 
 
-def _initial_model(
-    readings: list[_Reading], settings: ToxicitySettings, random: np.random.Generator
-) -> tuple[ToxicityModel, list[_Evidence]]:
-    """An untrained model, and the evidence that training shows for clean and for toxic texts.
+def _vocabulary(clean: Words, toxic: Words) -> Vocabulary:
+    """The words that recur in the sample, and the n-grams that recur in its toxic texts."""
 
-    That evidence leaves the text itself out of the counts, as it will be for a new text.
+    def recurring(hashes: np.ndarray, uses: np.ndarray, min_uses: int) -> np.ndarray:
+        distinct, index = np.unique(hashes, return_inverse=True)
+        return distinct[np.bincount(index, uses) >= min_uses]
+
+    lowered = [pc.utf8_lower(words.vocabulary) for words in (clean, toxic)]
+    uses = [np.bincount(words.codes) for words in (clean, toxic)]
+    words = recurring(string_hashes(pa.concat_arrays(lowered)), np.hstack(uses), _MIN_WORD_USES)
+    by_order, bounds = character_grams(lowered[1], _ORDERS, _GRAM_BITS)
+    gram_uses = np.repeat(uses[1], np.diff(bounds))
+    grams = np.hstack([recurring(hashes, gram_uses, _MIN_GRAM_USES) for hashes in by_order])
+    return Vocabulary(pa.array(words), pa.array(grams))
+
+
+def _evidence(readings: list[_Reading], vocabulary: Vocabulary) -> list[_Evidence]:
+    """How much each word and n-gram speaks for toxicity, to a clean, a toxic and a new text.
+
+    That is the toxic share of the texts that have it, with clean ones weighted as if there were
+    nine for every toxic one. A training text is left out of the counts it sees, as a new one is. A
+    feature is discounted if its toxic texts all have a much better one that explains their label.
     """
-    by_word, by_gram = zip(*map(_document_counts, readings), strict=True)
-    hashes, word = np.unique(np.concatenate([each.hashes for each in readings]), return_inverse=True)
-    common = np.bincount(word, np.concatenate(by_word)) >= _MIN_WORD_DOCUMENTS
-    known_words = np.concatenate([np.zeros(1, np.uint64), hashes[common]])
-    by_row = np.zeros((2, len(known_words)), np.float32)
-    for row, reading, counts in zip(by_row, readings, by_word, strict=True):
-        np.add.at(row, reading.rows(np.arange(len(counts)), known_words), counts)
-    by_row[:, 0] = 0
-
-    # Clean texts are weighted as if there were nine of them for every toxic one.
+    first_gram = 1 + len(vocabulary.words)
+    counts = np.zeros((2, first_gram + 1 + len(vocabulary.grams)), np.float32)
+    for row, reading in zip(counts, readings, strict=True):
+        for features in reading.features_by_text(first_gram):
+            # An index that repeats within one assignment is raised only once.
+            row[features] += 1
+    counts[:, [0, first_gram]] = 0
     n_clean, n_toxic = (max(len(reading.words.counts), 1) for reading in readings)
 
-    def evidence(counts: np.ndarray, without: int | None) -> np.ndarray:
+    def share(without: int | None) -> np.ndarray:
         clean = np.maximum(counts[0] - (without == 0), 0) * (9 * n_toxic / n_clean)
         toxic = np.maximum(counts[1] - (without == 1) - 1, 0)
-        return (toxic / (toxic + clean + 2)) ** 2
+        return toxic / (toxic + clean + 2)
 
-    size = settings.embedding_size
-    model = ToxicityModel(
-        settings,
-        known_words,
-        evidence(by_row, None),
-        evidence(by_gram, None),
-        np.zeros((size, len(known_words)), np.float32),
-        np.zeros((size, _GRAM_ROWS), np.float32),
-        recurrent.initial_weights(2 * (1 + size), settings.hidden_size, random),
-    )
-    return model, [(evidence(by_row, label), evidence(by_gram, label)) for label in (0, 1)]
-
-
-def _document_counts(reading: _Reading) -> tuple[np.ndarray, np.ndarray]:
-    """In how many texts each distinct word and each n-gram occurs."""
-    by_word = np.zeros(len(reading.hashes), np.float32)
-    by_gram = np.zeros(1 << _GRAM_BITS, np.float32)
-    for codes in np.split(reading.words.codes, reading.words.bounds[1:-1]):
-        # An index that repeats within one assignment is raised only once.
-        by_word[codes] += 1
-        by_gram[reading.grams(codes)[0]] += 1
-    return by_word, by_gram
+    plain, rivals = share(None), np.zeros_like(counts[1])
+    for features in readings[1].features_by_text(first_gram):
+        rivals[features] += plain[features].max(initial=0)
+    discount = (plain * counts[1] / np.maximum(rivals, 1e-9)) ** _DISCOUNT_POWER
+    return [np.split(discount * share(without), [first_gram]) for without in (0, 1, None)]
