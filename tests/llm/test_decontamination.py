@@ -27,7 +27,8 @@ SYMBOLS = st.sampled_from([1, 2, 5, 70_000])
 @given(st.lists(SYMBOLS, max_size=150), st.lists(SYMBOLS, min_size=1, max_size=4))
 def test_index_locates_every_occurrence(symbols, phrase):
     text = [*symbols, 0]
-    assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+    by_suffix = sorted(range(len(text)), key=lambda at: text[at:])
+    assert suffix_array(np.array(text)).tolist() == by_suffix
     index = FMIndex(np.array(symbols), sample_every=5)
     (first,), (count,) = index.search(np.array([phrase]), np.array([len(phrase)]))
     expected = [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]
@@ -65,7 +66,8 @@ def test_odd_rows(spark):
     texts = [*WORDLESS, "ends in two", "words begin", "two " * 600_000 + "words"]
     rows = [*enumerate(texts), *[(None, "a nameless one")] * 2]
     docs = spark.createDataFrame([(*row, "x") for row in rows], f"{DOCS}, n_hit string").coalesce(1)
-    found = [(row.n_hit, row.item_ids) for row in in_order(find_benchmark_passages(docs, benchmark))]
+    searched = in_order(find_benchmark_passages(docs, benchmark))
+    found = [(row.n_hit, row.item_ids) for row in searched]
     assert found == [(0, [])] * 5 + [(2, ["10", "9"]), (1, []), (1, [])]
     short = docs.where("doc_id is distinct from 5")
     assert in_order(drop_contaminated(short, benchmark)) == in_order(short)[:5]

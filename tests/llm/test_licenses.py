@@ -24,7 +24,8 @@ def test_bands_are_the_fewest_that_keep_the_promise(similarity):
 
 def test_every_notice_is_found_at_every_offset_and_told_from_its_relatives(spark):
     cases = [(name, wording, offset) for name, wording in NOTICES for offset in range(17)]
-    texts = [f"{made_up_text(n, n)} {wording.upper()} {made_up_text(1, 60)}" for _, wording, n in cases]
+    after = made_up_text(1, 60)
+    texts = [f"{made_up_text(n, n)} {wording.upper()} {after}" for _, wording, n in cases]
     found = [row.licenses for row in in_order(scan_licenses(documents(spark, texts)))]
     assert [[(at.license, at.containment) for at in each] for each in found] == [
         [(name, 1.0)] for name, _, _ in cases
@@ -63,5 +64,6 @@ def test_query_finds_the_notices_of_the_corpus(spark, medium_data):
     cues |= {"All rights reserved": "LicenseRef-All-Rights-Reserved", "MIT License": "MIT"}
     texts = pq.read_table(f"{medium_data}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     expected = [",".join(name for cue, name in cues.items() if cue in text) for text in texts]
-    assert [row.licenses for row in in_order(queries.license_notices(spark, medium_data))] == expected
+    found = in_order(queries.license_notices(spark, medium_data))
+    assert [row.licenses for row in found] == expected
     assert any(expected)

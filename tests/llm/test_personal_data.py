@@ -45,7 +45,8 @@ def core_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-PIECES = [*"aZ0129.@+- (é😀İ", "a@b.c", "1.2.3", "255.", "256", "007", CARD, "+1 (555) 010-", "4242 "]
+PIECES = [*"aZ0129.@+- (é😀İ", "a@b.c", "1.2.3", "255.", "256", "007"]
+PIECES += [CARD, "+1 (555) 010-", "4242 "]
 
 
 @settings(max_examples=1500, deadline=None, database=None)

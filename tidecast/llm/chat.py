@@ -48,7 +48,7 @@ class Turn(NamedTuple):
 class ChatTemplate:
     """A turn reads ``opening``, role, ``separator``, text, ``closing`` and a line break.
 
-    Roles are shown by their ``labels``, or as they are. The loss covers the texts of ``loss_roles``.
+    Roles show as their ``labels``, or as they are. The loss covers the texts of ``loss_roles``.
     """
 
     opening: str = "### "
@@ -158,7 +158,7 @@ def format_conversations(
 
     An ordinary conversation is one segment. A longer one is spread over tasks in parts of
     ``part_turns`` turn numbers, and a part is cut between turns into pieces of about
-    ``piece_chars``; its text is that of its segments by ``part`` and ``piece``. No turn is ever cut.
+    ``piece_chars``; its text is that of its segments by ``part`` and ``piece``. No turn is cut.
     ``loss_spans`` are the stretches of a segment's ``text`` to learn from.
 
     A null text or role is empty, rows without a turn number come last, and rows without an id form

@@ -135,7 +135,7 @@ class _Windows:
 
 
 def _blocks(benchmark: DataFrame, settings: DecontaminationSettings) -> Iterator[_Windows]:
-    items = benchmark.select(F.col("item_id").cast("string"), text_of("text")).toDF("item_id", "text")
+    items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     n_blocks = math.ceil(size / settings.benchmark_block_bytes)
     for block in range(n_blocks):

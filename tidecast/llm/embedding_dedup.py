@@ -34,8 +34,8 @@ _MATRIX_ENTRIES = 1 << 20
 class RangeJoinSettings:
     """Vectors link from a cosine of ``min_cosine``. The other settings change no result.
 
-    A label gets a pivot for every ``cell_rows`` vectors, up to ``max_pivots``. A cell with more than
-    ``tile_rows`` vectors is cut into tiles, so that no task compares more than that with as many.
+    A label gets a pivot for every ``cell_rows`` vectors, up to ``max_pivots``. A larger cell than
+    ``tile_rows`` is cut into tiles, so that no task compares more vectors than that with as many.
     """
 
     min_cosine: float = 0.98
@@ -72,7 +72,9 @@ def link_embeddings(
     distinct = as_table(
         rows.where(F.col("key").isNotNull())
         .groupBy("key", "label", F.size("vector").alias("length"))
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        )
     )
     found = as_table(_join_cells(as_table(_place(distinct, settings)), settings))
     totals = as_table(

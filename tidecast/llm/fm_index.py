@@ -96,7 +96,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of positive symbols, with every ``sample_every``-th position."""
+    """The Burrows-Wheeler transform of positive symbols, and every ``sample_every``-th position."""
 
     def __init__(self, symbols: np.ndarray, sample_every: int):
         text = np.append(symbols, 0).astype(np.int32)

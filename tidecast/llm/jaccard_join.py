@@ -4,8 +4,8 @@ One tree cannot hold a corpus, and every tree would have to be asked about every
 documents are first dealt into neighbourhoods in a way that cannot part two similar sets:
 
 1. Equal sets are reduced to one representative.
-2. Representatives that share a meeting key (see ``ShingleSets.meeting_keys``) form a cell, and cells
-   with mostly the same members form a neighbourhood. Most documents are in none.
+2. Representatives that share a meeting key (see ``ShingleSets.meeting_keys``) form a cell, and
+   cells with mostly the same members form a neighbourhood. Most documents are in none.
 3. In each neighbourhood a ``CountTree`` bounds the overlaps and the surviving pairs are verified.
 4. The links, at most one per document and tile, are closed into connected components.
 

@@ -97,7 +97,7 @@ class LanguageSettings:
     smoothing: float = 0.02
     max_word_evidence: float = 6.0
     switch_penalty: float = 10.0
-    max_languages: int = 64
+    max_languages: int = 256
 
 
 @dataclass(frozen=True)

@@ -44,11 +44,9 @@ def route_words(
     """
     network, useful = _Network(quotas), list(supply)
     for step in range(max_repeats * COST_STEPS):
-        offers = {
-            pattern: supply[pattern] * (step + 1) // COST_STEPS - supply[pattern] * step // COST_STEPS
-            for pattern in useful
-        }
-        useful = [pattern for pattern, words in offers.items() if network.push(pattern, words)]
+        # Within each pass these shares add up to exactly the pattern's words.
+        shares = {each: (supply[each] + step % COST_STEPS) // COST_STEPS for each in useful}
+        useful = [pattern for pattern, words in shares.items() if network.push(pattern, words)]
     return {
         (pattern, source): words
         for source, givers in network.received.items()

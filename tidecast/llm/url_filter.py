@@ -62,7 +62,7 @@ def filter_urls(
     redirects: DataFrame | None = None,
     id_col: str = "page_id",
 ) -> DataFrame:
-    """Judge the ``url`` of every page: id, ``host``, ``path``, ``rule``, ``verdict``, ``alias_rule``.
+    """Judge every page's ``url``: id, ``host``, ``path``, ``rule``, ``verdict``, ``alias_rule``.
 
     A rule (``RULES_SCHEMA``) fits its host and all subdomains where the path starts with its own.
     The longest fitting rule decides, and of equally long ones an allow. A page that no rule fits is

@@ -72,7 +72,8 @@ class Words:
             return offsets - np.searchsorted(continuations, offsets)
 
         base = characters(self._text_starts[text] + 1)
-        return characters(self._edges[2 * first]) - base, characters(self._edges[2 * end - 1]) - base
+        starts, ends = self._edges[2 * first], self._edges[2 * end - 1]
+        return characters(starts) - base, characters(ends) - base
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all runs of ``width`` words, in order, and their number per text.
