@@ -20,13 +20,14 @@ from tidecast.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
-# Unless the session says otherwise, state lives on disk and off the heap, and only its changes are
-# uploaded after each batch.
+# Unless the session says otherwise, state lives on disk and off the heap, only its changes are
+# uploaded after each batch, and the many small stores reserve no space ahead.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # By the name of an input: its rows, and the column that orders their arrival.
