@@ -19,6 +19,11 @@ from tidecast.sources.workspace import Workspace
 def spark():
     config = {
         "spark.driver.memory": "4g",
+        # The tests run thousands of short jobs, for which optimizing compilation doesn't pay.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
