@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2_000_000
 
+# Spark's default lets a batch of texts grow to 64 MB, which is then held in several buffers on both
+# sides of the pipe to Python.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "7m"
+
 
 def text_of(name: str) -> Column:
     """A column as valid UTF-8 text: null is empty, and a broken byte is U+FFFD."""
@@ -46,8 +51,11 @@ def annotate(
     """Add the columns ``fields``, which ``compute`` derives from a chunk of whole texts.
 
     Only the texts leave the JVM and nothing is shuffled. A column of ``rows`` that is named like
-    one of ``fields`` is replaced; all others pass through.
+    one of ``fields`` is replaced; all others pass through. Unless the session limits the bytes of
+    an Arrow batch already, this sets a limit of a few chunks.
     """
+    conf = rows.sparkSession.conf
+    conf.set(_BATCH_BYTES_SETTING, conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
