@@ -2,7 +2,7 @@
 
 Each task cuts its documents into shards, indexes the words of a shard, searches all benchmark
 windows backwards in it and locates those that occur. Words are compared as they are spelled, not by
-hash, and the corpus is never shuffled.
+hash, and the search shuffles nothing.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ class DecontaminationSettings:
 
     The other settings change no result. A shard holds ``shard_bytes`` of whole documents, and its
     index remembers every ``sample_every``-th position. Tasks get about ``benchmark_block_bytes`` of
-    the benchmark at a time; a larger benchmark takes one pass over the corpus per block.
+    the benchmark at a time; a larger benchmark takes one pass over the corpus per block, of which
+    only the hits are kept and then joined to the documents, all at once.
     """
 
     window_words: int = 10
@@ -69,15 +71,8 @@ def find_benchmark_passages(
     """
     blocks = _blocks(benchmark, settings)
     rows = _search(docs, text_col, next(blocks), settings)
-    for windows in blocks:
-        name = unused_name()
-        rows = as_table(rows.withColumn(name, F.struct("item_ids", "passages")))
-        earlier = F.col(name)
-        combined = {
-            "item_ids": F.array_union(earlier["item_ids"], "item_ids"),
-            "passages": _merged(F.concat(earlier["passages"], "passages")),
-        }
-        rows = _search(rows, text_col, windows, settings).withColumns(combined).drop(name)
+    if further := [_hits_by_text(docs, text_col, windows, settings) for windows in blocks]:
+        rows = _with_hits(rows, text_col, reduce(DataFrame.union, further))
     n_hit = F.aggregate(
         "passages", F.lit(0).cast("long"), lambda n, each: n + each["end_word"] - each["first_word"]
     )
@@ -155,6 +150,32 @@ def _search(
     return annotate(docs, text_col, _FINDINGS, findings, settings.shard_bytes)
 
 
+def _hits_by_text(
+    docs: DataFrame, text_col: str, windows: _Windows, settings: DecontaminationSettings
+) -> DataFrame:
+    """A table of what one block finds, with a row for the ``digest`` of each text that it hits."""
+    found = _search(docs.select(text_col).toDF("text"), "text", windows, settings)
+    hit = found.where(F.size("passages") > 0)
+    return as_table(hit.select(_digest("text").alias("digest"), "item_ids", "passages").distinct())
+
+
+def _with_hits(rows: DataFrame, text_col: str, hits: DataFrame) -> DataFrame:
+    """Merge the ``hits`` of further blocks, at most one per block and text, into searched rows."""
+    digest, items, passages = unused_name(), unused_name(), unused_name()
+    gathered = [F.flatten(F.collect_list(name)) for name in ("item_ids", "passages")]
+    hits = as_table(hits.groupBy("digest").agg(*gathered).toDF(digest, items, passages))
+    combined = {
+        "item_ids": F.coalesce(F.array_union("item_ids", items), "item_ids"),
+        "passages": F.coalesce(_merged(F.concat("passages", passages)), "passages"),
+    }
+    joined = rows.join(hits, _digest(text_col) == F.col(digest), "left")
+    return joined.withColumns(combined).drop(*hits.columns)
+
+
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(text_of(text_col), 256))
+
+
 def _occurrences(
     words: Words, windows: _Windows, sample_every: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
