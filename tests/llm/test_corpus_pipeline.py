@@ -57,3 +57,10 @@ def test_stage_on_no_rows_and_on_a_row_of_nulls(spark, data_dir, name, stage):
     assert stage(spark, nulls.limit(0), data_dir).isEmpty()
     stays = name not in ("language_id", "source_mixing")
     assert stage(spark, nulls, data_dir).collect() == nulls.collect() * stays
+
+
+def test_a_corpus_without_language_labels_keeps_its_prose(spark, data_dir):
+    texts = [made_up_text(1, 40), "Ωμέγα", "12 34", *WORDLESS]
+    docs = spark.createDataFrame([(n, text, *[None] * 7) for n, text in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.identify_language(spark, docs, data_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]

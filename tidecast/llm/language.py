@@ -162,7 +162,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose text has a main language with a score of ``min_score`` or more."""
+    """The rows, unchanged, whose text has a main language with a score of ``min_score`` or more.
+
+    Null texts and texts without letters always go. A model without languages has no grounds to
+    reject any other text, and keeps them all.
+    """
+    if not model.languages:
+        return docs.where(text_of(text_col).rlike(r"\p{L}"))
     name = unused_name()
     scored = annotate(
         docs, text_col, f"{name} double", lambda texts: [_label(texts, model)[1]], _chunk(model)
