@@ -23,8 +23,8 @@ from tidecast.session import as_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages which ``lang`` gives examples of.
 
-    Null texts and texts without letters go. A null ``lang`` teaches nothing but is no reason to go.
-    Repeated rows share their fate.
+    Null texts and texts without letters go. A null ``lang`` teaches nothing but is no reason to go;
+    if every ``lang`` is null, all texts with letters stay. Repeated rows share their fate.
     """
     return keep_identified(docs, train_language_model(docs))
 
