@@ -54,21 +54,26 @@ FROM docs LEFT JOIN hits USING (doc_id)
 NEAR_COPY_GROUPS = rf"""
 WITH RECURSIVE docs AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents
+), copies AS MATERIALIZED (
+    SELECT *, CASE WHEN len(w) > 0 THEN min(doc_id) OVER (PARTITION BY w) END AS original FROM docs
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(list_transform(
+    SELECT DISTINCT original, unnest(list_transform(
         range(greatest(len(w) - 3, 1)), lambda i: array_to_string(w[i + 1:i + 4], ' '))) AS shingle
-    FROM docs WHERE len(w) > 0
+    FROM copies WHERE doc_id = original
+), sizes AS MATERIALIZED (
+    SELECT original, count(*) AS size FROM shingles GROUP BY original
 ), sized AS (
-    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+    SELECT * FROM shingles JOIN sizes USING (original)
 ), links AS MATERIALIZED (
-    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    SELECT a.original, b.original AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.original, b.original, a.size, b.size
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), reach AS (
-    SELECT doc_id, doc_id AS other FROM docs
-    UNION SELECT r.doc_id, l.other FROM reach r JOIN links l ON r.other = l.doc_id
+    SELECT original, original AS root FROM links GROUP BY original HAVING original = min(other)
+    UNION SELECT other, root FROM reach JOIN links USING (original)
+), roots AS (
+    SELECT original, min(root) AS root FROM reach GROUP BY original
 )
-SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
-       min(other) AS component_id
-FROM reach r GROUP BY doc_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(root, doc_id) AS component_id
+FROM copies LEFT JOIN sizes USING (original) LEFT JOIN roots USING (original)
 """
