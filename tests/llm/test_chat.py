@@ -61,6 +61,17 @@ def test_odd_rows_and_a_conversation_that_spans_segments(spark):
     assert queries.chat_digests(turns.limit(0)).isEmpty()
 
 
+def test_only_a_conversation_in_one_segment_is_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 4], 3: [5, 6], 4: [-1, 0], 5: [0, None], 6: [0, 1, 2, 3]}
+    rows = [(conv_id, n, "user", "hello") for conv_id, turns in numbers.items() for n in turns]
+    turns = spark.createDataFrame(rows, TURNS)
+    segments = format_conversations(turns, part_turns=4, piece_chars=20)
+    assert [row.conv_id for row in segments.where("whole").collect()] == [1]
+    assert [row[:5] for row in in_order(read_back(segments.repartition(5)), "conv_id")] == [
+        digests(conv_id, [("user", "hello")] * len(turns)) for conv_id, turns in numbers.items()
+    ]
+
+
 def test_stored_conversations_read_back_as_their_rows(spark, medium_data):
     table = pq.read_table(f"{medium_data}/conversations.parquet")
     rows = table.sort_by([("conv_id", "ascending"), ("turn", "ascending")]).to_pylist()

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tidecast.llm.batches import text_of
+from tidecast.session import as_table
 
 _SEGMENTS = """
-    part bigint, piece int, n_turns int, n_escaped int, text string,
+    part bigint, piece int, whole boolean, n_turns int, n_escaped int, text string,
     loss_spans array<struct<start:int,end:int>>"""
 _DIGESTS = """
     n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
@@ -156,8 +157,8 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows ``conv_id``, ``turn``, ``role``, ``text`` as segments of training text.
 
-    An ordinary conversation is one segment. A longer one is spread over tasks in parts of
-    ``part_turns`` turn numbers, and a part is cut between turns into pieces of about
+    An ordinary conversation is one segment, marked ``whole``. A longer one is spread over tasks in
+    parts of ``part_turns`` turn numbers, and a part is cut between turns into pieces of about
     ``piece_chars``; its text is that of its segments by ``part`` and ``piece``. No turn is cut.
     ``loss_spans`` are the stretches of a segment's ``text`` to learn from.
 
@@ -169,55 +170,78 @@ def format_conversations(
     rows = turns.select("conv_id", part, "turn", text_of("role"), text_of("text")).toDF(
         "conv_id", "part", "turn", "role", "text"
     )
+    # A row without a text tells part 0, in which it sorts first, that there are other parts.
+    notices = rows.where(F.col("part") != 0).select("conv_id", F.lit(0).alias("part")).distinct()
     schema = _keyed_schema(rows, _SEGMENTS)
 
     def segments(records: Iterator[tuple]) -> Iterator[dict]:
         grammar = Grammar(template)
         for (conv_id, part), group in groupby(records, itemgetter(0, 1)):
-            spoken = (Turn(role, text) for *_, role, text in group)
-            for number, piece in enumerate(_pieces(spoken, piece_chars)):
+            first = next(group)
+            only_part = part == 0 and first[-1] is not None
+            said = (Turn(*row[-2:]) for row in chain([first], group) if row[-1] is not None)
+            for number, (piece, is_last) in enumerate(_pieces(said, piece_chars)):
                 key = {"conv_id": conv_id, "part": part, "piece": number, "n_turns": len(piece)}
-                yield key | grammar.render(piece)._asdict()
+                whole = only_part and number == 0 and is_last
+                yield key | {"whole": whole} | grammar.render(piece)._asdict()
 
-    return (
-        rows.repartition("conv_id", "part")
-        .sortWithinPartitions(*rows.columns)
-        .mapInArrow(lambda batches: _batches(segments(_records(batches)), schema), schema)
-    )
+    parts = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "part")
+    return _map_rows(parts.sortWithinPartitions(*rows.columns), segments, schema)
 
 
 def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Audit rendered segments: one row per conversation, derived from their text and spans alone.
 
     ``turns_sha256`` covers role, line break, text, line break of each parsed turn. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss spans. A digest has to be taken in
-    order, so the segments of a conversation stream through one task, which holds a batch at a time.
+    and ``loss_sha256`` cover the unescaped text under the loss spans. A ``whole`` segment is read
+    where it lies. A digest has to be taken in order, so the segments of any other conversation
+    stream through one task, which holds a batch at a time.
     """
-    schema = _keyed_schema(segments, _DIGESTS)
+    segments = segments.select("conv_id", "part", "piece", "whole", "text", "loss_spans")
+    columns, schema = segments.columns, _keyed_schema(segments, _DIGESTS)
+    either = StructType([*segments.schema.toNullable(), *StructType.fromDDL(_DIGESTS)])
+
+    def digest_whole(records: Iterator[tuple]) -> Iterator[dict]:
+        grammar = Grammar(template)
+        for record in records:
+            row = dict(zip(columns, record, strict=True))
+            yield _digest(grammar, row["conv_id"], [record]) if row["whole"] else row
 
-    def digests(records: Iterator[tuple]) -> Iterator[dict]:
+    def digest_in_order(records: Iterator[tuple]) -> Iterator[dict]:
         grammar = Grammar(template)
-        for conv_id, group in groupby(records, itemgetter(0)):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-            for *_, text, spans in group:
-                turns = grammar.parse(text)
-                if turns is None:
-                    raise ValueError(f"Conversation {conv_id} doesn't follow the template")
-                loss = "".join(grammar.unescape(text[at["start"] : at["end"]]) for at in spans)
-                of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
-                of_loss.update(loss.encode())
-                row["n_turns"] += len(turns)
-                row["loss_chars"] += len(loss)
-                row["formatted_chars"] += len(text)
-            yield row | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
-
-    return (
-        segments.select("conv_id", "part", "piece", "text", "loss_spans")
+        return (_digest(grammar, *conversation) for conversation in groupby(records, itemgetter(0)))
+
+    seen = as_table(_map_rows(segments, digest_whole, either))
+    spread = (
+        seen.where(F.col("n_turns").isNull())
+        .select(*columns)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part", "piece")
-        .mapInArrow(lambda batches: _batches(digests(_records(batches)), schema), schema)
     )
+    finished = seen.where(F.col("n_turns").isNotNull()).select(*schema.names)
+    return finished.union(_map_rows(spread, digest_in_order, schema))
+
+
+def _digest(grammar: Grammar, conv_id: object, segments: Iterable[tuple]) -> dict:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for *_, text, spans in segments:
+        turns = grammar.parse(text)
+        if turns is None:
+            raise ValueError(f"Conversation {conv_id} doesn't follow the template")
+        loss = "".join(grammar.unescape(text[at["start"] : at["end"]]) for at in spans)
+        of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
+        of_loss.update(loss.encode())
+        row["n_turns"] += len(turns)
+        row["loss_chars"] += len(loss)
+        row["formatted_chars"] += len(text)
+    return row | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+
+
+def _map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[dict]], schema: StructType
+) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _batches(convert(_records(batches)), schema), schema)
 
 
 def _keyed_schema(rows: DataFrame, fields: str) -> StructType:
@@ -225,15 +249,17 @@ def _keyed_schema(rows: DataFrame, fields: str) -> StructType:
     return StructType([key, *StructType.fromDDL(fields)])
 
 
-def _pieces(turns: Iterator[Turn], max_chars: int) -> Iterator[list[Turn]]:
+def _pieces(turns: Iterator[Turn], max_chars: int) -> Iterator[tuple[list[Turn], bool]]:
+    """Runs of turns with about ``max_chars``, and whether each is the last."""
     piece, size = [], 0
     for turn in turns:
         if size >= max_chars:
-            yield piece
+            yield piece, False
             piece, size = [], 0
         piece.append(turn)
         size += len(turn.role) + len(turn.text) + 1
-    yield piece
+    if piece:
+        yield piece, True
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
