@@ -66,33 +66,8 @@ class BoostedTrees:
         regressors: Sequence[str] = (),
         generations: DataFrame | None = None,
     ) -> BoostedTrees:
-        """Learn ``y`` from feature rows. The rows are read several times and should be cheap.
-
-        ``generations`` has one more column per ``series_id``; series that differ in it never share
-        a forest, so that a snapshot learns nothing from a later one.
-        """
-        names, schema = feature_names(regressors), StructType.fromDDL(_FOREST_SCHEMA)
-        series = _measure_series(rows, regressors).withColumn("first_forest", F.lit(0).cast("long"))
-        if generations is not None:
-            first = F.shiftright(F.xxhash64("generation"), 1)
-            series = series.join(generations.toDF("series_id", "generation"), "series_id")
-            series = series.withColumn("first_forest", first).drop("generation")
-        placed, members = _form_cohorts(rows, as_table(series), settings)
-        n_tasks = min(_count_cohorts(members, settings), 4 * shuffle_partitions(rows))
-        forests = (
-            placed.select(
-                F.pmod("forest_id", F.lit(n_tasks)).cast("int").alias("task"),
-                "forest_id",
-                "series_id",
-                "row_id",
-                _scaled_inputs(names).alias("inputs"),
-                _in_scale_units(F.col("y") - F.col(_LEVEL)).alias("target"),
-            )
-            .repartitionById(n_tasks, "task")
-            .groupBy("task", "forest_id")
-            .applyInArrow(_cohort_trainer(names, settings, to_arrow_schema(schema)), schema)
-        )
-        return cls(members.drop("n_rows"), materialize(forests), tuple(names), settings)
+        """Learn ``y`` from feature rows, which are dealt into ``Cohorts`` for it."""
+        return Cohorts(rows, settings, regressors, generations).train(settings)
 
     def clipped_series(self) -> DataFrame:
         """The series of which training saw a value that was undefined or too large once scaled."""
@@ -155,6 +130,55 @@ class BoostedTrees:
         )
 
 
+class Cohorts:
+    """Feature rows, scaled and dealt into cohorts, for all models with the same ``layout``.
+
+    The rows are read several times and should be cheap. ``generations`` has one more column per
+    ``series_id``; series that differ in it never share a forest, so that a snapshot learns nothing
+    from a later one.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        settings: BoostingSettings,
+        regressors: Sequence[str] = (),
+        generations: DataFrame | None = None,
+    ):
+        series = _measure_series(rows, regressors).withColumn("first_forest", F.lit(0).cast("long"))
+        if generations is not None:
+            first = F.shiftright(F.xxhash64("generation"), 1)
+            series = series.join(generations.toDF("series_id", "generation"), "series_id")
+            series = series.withColumn("first_forest", first).drop("generation")
+        self._names = feature_names(regressors)
+        self._placed, self._members = _form_cohorts(rows, as_table(series), settings)
+        self._n_tasks = min(_count_cohorts(self._members, settings), 4 * shuffle_partitions(rows))
+
+    @staticmethod
+    def layout(settings: BoostingSettings) -> tuple[int, ...]:
+        """The settings that cohorts depend on."""
+        return settings.n_cohorts, settings.piece_rows, settings.max_cohort_rows
+
+    def train(self, settings: BoostingSettings) -> BoostedTrees:
+        """Grow one forest per cohort."""
+        names, schema = self._names, StructType.fromDDL(_FOREST_SCHEMA)
+        forests = (
+            self._placed.select(
+                F.pmod("forest_id", F.lit(self._n_tasks)).cast("int").alias("task"),
+                "forest_id",
+                "series_id",
+                "row_id",
+                _scaled_inputs(names).alias("inputs"),
+                _in_scale_units(F.col("y") - F.col(_LEVEL)).alias("target"),
+            )
+            .repartitionById(self._n_tasks, "task")
+            .groupBy("task", "forest_id")
+            .applyInArrow(_cohort_trainer(names, settings, to_arrow_schema(schema)), schema)
+        )
+        members = self._members.drop("n_rows")
+        return BoostedTrees(members, materialize(forests), tuple(names), settings)
+
+
 def _measure_series(rows: DataFrame, regressors: Sequence[str]) -> DataFrame:
     """Each series' size and scaling.
 

@@ -6,9 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -78,6 +80,17 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """The results of ``work`` on a few independent items, whose Spark jobs share the cluster.
+
+    The jobs keep the caller's job group and pool. An error is raised once all items have ended.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [each.result() for each in started]
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A handful of rows, or none, as a relation whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
