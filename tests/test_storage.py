@@ -18,10 +18,11 @@ from tidecast.plans.store_updates import (
     merge_load,
     replace_load,
 )
-from tidecast.session import as_table, literal_rows, shared_folder
+from tidecast.session import as_table, literal_rows, shared_folder, side_by_side
 from tidecast.sources import tables
 from tidecast.sources.files import safe_name
 from tidecast.sources.lock import exclusive
+from tidecast.sources.prediction_log import PredictionLog
 from tidecast.sources.runs import Run, recorded_events
 from tidecast.sources.series_store import SeriesStore
 
@@ -200,6 +201,28 @@ def test_the_claim_of_a_crashed_holder_expires(workspace):
         assert claim.exists()
 
 
+def test_the_prediction_log_merges_its_appends_and_leaves_other_months_alone(
+    spark, workspace, monkeypatch
+):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    schema = "row_id long, bundle_id long, series_id long, ds timestamp_ntz, version int"
+    log, files = PredictionLog(workspace), []
+    for row_id, days in [(1, 0), (2, 0), (3, 90), (4, 90), (1, 0)]:
+        scored = literal_rows(spark, [(row_id, 1, 1, day(days), 1)], schema)
+        log.add_points(scored.withColumn("prediction", F.lit(1.0)), "stream", f"batch-{row_id}")
+        files.append(set(log.read().inputFiles()))
+    assert sorted(row.source_id for row in log.read().collect()) == [1, 2, 3, 4]
+    assert [len(each) for each in files] == [1, 1, 2, 2, 2]
+    assert files[1] < files[-1]
+    assert len(log.superseded()) == 4
+
+
+def test_work_side_by_side_keeps_its_order_and_raises_its_errors(spark):
+    assert side_by_side(spark, lambda n: spark.range(n).count(), [3, 0, 2]) == [3, 0, 2]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda n: 1 / n, [1, 0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
