@@ -16,7 +16,7 @@ from tidecast.llm.jaccard_join import drop_near_copies
 from tidecast.llm.language import keep_identified, train_language_model
 from tidecast.llm.mixing import apply_mix, plan_mix
 from tidecast.llm.personal_data import mask_personal_data
-from tidecast.llm.queries import MIX, NEAR_COPIES, mix_weights, read_table
+from tidecast.llm.queries import MIX, mix_weights, read_table
 from tidecast.session import as_table
 
 
@@ -33,8 +33,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies.
 
     One of the rows that repeat that id stays. Rows without an id or without words are in no group.
+    Near copies are texts whose sets of five-word shingles overlap in at least 80% of their union.
     """
-    return drop_near_copies(docs, NEAR_COPIES)
+    return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

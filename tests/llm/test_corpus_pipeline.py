@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import WORDLESS, made_up_text
+from tests.llm.support import WORDLESS, documents, made_up_text
 from tidecast.session import as_table
 
 SCHEMA = """doc_id bigint, text string, lang string, source string, n_chars bigint,
@@ -45,6 +45,17 @@ def test_each_stage_removes_or_changes_just_what_it_should(spark, data_dir):
     assert added == [(1, masked, "aa", "s1", len(masked), *"wxyz")]
 
 
+def test_near_copies_share_four_fifths_of_their_five_word_shingles(spark, data_dir):
+    def text(stem, edited=()):
+        return " ".join("edit" if n in edited else f"{stem}{n}" for n in range(100))
+
+    # The first pair shares 86 of 106 shingles (0.81). The second shares 85 of 107 (0.79), but
+    # 88 of 106 (0.83) if shingles had four words.
+    docs = documents(spark, [text("a"), text("a", (30, 60)), text("b"), text("b", (0, 30, 60))])
+    kept = corpus_pipeline.deduplicate(spark, docs, data_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+
+
 def test_run_mixes_what_is_left(spark, data_dir):
     copies = Counter(row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect())
     assert set(copies) == {None, 0, 1, *range(3, 12)}
