@@ -24,8 +24,6 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 _WORD = r"[^\x20\x09-\x0D]+"
 _QUOTAS = "source string, source_size bigint, target double, routed bigint"
 _ROUTES = "sources array<string>, source string, words bigint"
-# The documents that follow the last one to fit, of which some are picked to close the gap it left.
-_FILLERS = 256
 
 
 @dataclass(frozen=True)
@@ -141,10 +139,12 @@ def _pattern(docs: DataFrame, source_col: str) -> Column:
 
 def _draw(sizes: DataFrame, demands: DataFrame, settings: MixSettings) -> DataFrame:
     """Add ``copies``: a pattern's full ``passes``, and one more for documents in its remainder."""
-    lined_up = as_table(_running_sizes(sizes.where(F.col("size") > 0), settings))
+    units = sizes.where(F.col("size") > 0).groupBy("pattern", "id").agg(F.sum("size").alias("size"))
+    lined_up = as_table(_running_sizes(units, ["pattern"], settings))
     lined_up = lined_up.join(demands, "pattern").where(F.col("remainder") > 0)
     fits = F.col("reach") <= F.col("remainder")
-    extra = lined_up.where(fits).select("pattern", "id").union(_fillers(lined_up.where(~fits)))
+    fillers = _fillers(lined_up.where(~fits), settings)
+    extra = lined_up.where(fits).select("pattern", "id").union(fillers)
     extra = extra.toDF("extra_pattern", "extra_id")
     same = (F.col("pattern") == F.col("extra_pattern")) & F.col("id").eqNullSafe(F.col("extra_id"))
     copies = F.col("passes") + F.col("extra_pattern").isNotNull().cast("int")
@@ -155,59 +155,66 @@ def _draw(sizes: DataFrame, demands: DataFrame, settings: MixSettings) -> DataFr
     )
 
 
-def _running_sizes(sizes: DataFrame, settings: MixSettings) -> DataFrame:
-    """``reach``: the words of a pattern up to and including a document, in the seeded order.
+def _running_sizes(units: DataFrame, keys: Sequence[str], settings: MixSettings) -> DataFrame:
+    """Add ``reach``: the words with the same ``keys`` up to and including a row, in seeded order.
 
     The sum runs within ranges of the order, each of which starts from the total of those before,
-    so a pattern is spread over tasks however large it is.
+    so a group is spread over tasks however large it is.
     """
-    units = (
-        sizes.groupBy("pattern", "id")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("draw", F.xxhash64(F.lit(settings.seed), "id"))
-        .withColumn("range", F.shiftright("draw", 64 - settings.range_bits))
-    )
-    earlier_ranges = Window.partitionBy("pattern").orderBy("range")
+    draw = F.xxhash64(F.lit(settings.seed), "id")
+    drawn = units.withColumns({"draw": draw, "range": F.shiftright(draw, 64 - settings.range_bits)})
+    earlier_ranges = Window.partitionBy(*keys).orderBy("range")
     starts = (
-        units.groupBy("pattern", "range")
+        drawn.groupBy(*keys, "range")
         .agg(F.sum("size").alias("words"))
         .withColumn("start", F.sum("words").over(earlier_ranges) - F.col("words"))
     )
-    within = Window.partitionBy("pattern", "range").orderBy("draw", "id")
+    within = Window.partitionBy(*keys, "range").orderBy("draw", "id")
     reach = F.col("start") + F.sum("size").over(within)
-    return units.join(starts, ["pattern", "range"]).select(
-        "pattern", "id", "size", reach.alias("reach")
-    )
+    return drawn.join(starts, [*keys, "range"]).select(*units.columns, reach.alias("reach"))
+
+
+def _fillers(left_over: DataFrame, settings: MixSettings) -> DataFrame:
+    """``pattern`` and ``id`` of the documents that close a pattern's gap, out of all left over.
+
+    Of documents with the same size, those first in the seeded order are taken.
+    """
+    keys = ["pattern", "size"]
+    candidates = as_table(left_over.select(*keys, "id").join(_filling_sizes(left_over), keys))
+    lined_up = _running_sizes(candidates, keys, settings)
+    return lined_up.where(F.col("reach") <= F.col("wanted")).select("pattern", "id")
 
 
-def _fillers(left_over: DataFrame) -> DataFrame:
-    """``pattern`` and ``id`` of the next documents in line that best close a pattern's gap.
+def _filling_sizes(left_over: DataFrame) -> DataFrame:
+    """The words that are ``wanted`` from documents of each ``size`` to close a pattern's gap.
 
     The largest that still fit are taken, and then the smallest of the rest if that comes closer.
+    The choice needs one total per size, and n words have fewer than sqrt(2n) different sizes.
     """
 
-    def consider(state: Column, document: Column) -> Column:
-        taken = state.withField("gap", state["gap"] - document["size"]).withField(
-            "taken", F.array_append(state["taken"], document)
+    def consider(state: Column, stock: Column) -> Column:
+        words = F.least(stock["words"], state["gap"] - state["gap"] % stock["size"])
+        taken = F.array_append(state["taken"], stock.withField("words", words))
+        passed = F.array(stock.withField("words", stock["size"]))
+        return F.struct(
+            (state["gap"] - words).alias("gap"),
+            F.when(words > 0, taken).otherwise(state["taken"]).alias("taken"),
+            F.when(words < stock["words"], passed).otherwise(state["passed"]).alias("passed"),
         )
-        passed = state.withField("passed", F.array(document))
-        return F.when(document["size"] <= state["gap"], taken).otherwise(passed)
 
     def finish(state: Column) -> Column:
         closer = F.filter(state["passed"], lambda document: document["size"] < 2 * state["gap"])
         return F.concat(state["taken"], closer)
 
-    place = F.row_number().over(Window.partitionBy("pattern").orderBy("reach"))
-    next_in_line = (
-        left_over.withColumn("place", place)
-        .where(F.col("place") <= _FILLERS)
-        .groupBy("pattern")
-        .agg(
-            F.max(F.col("remainder") - F.col("reach") + F.col("size")).alias("gap"),
-            F.sort_array(F.collect_list(F.struct("size", "id")), asc=False).alias("documents"),
-        )
+    by_size = left_over.groupBy("pattern", "size").agg(
+        F.max(F.col("remainder") - F.col("reach") + F.col("size")).alias("gap"),
+        F.sum("size").alias("words"),
+    )
+    by_pattern = by_size.groupBy("pattern").agg(
+        F.max("gap").alias("gap"),
+        F.sort_array(F.collect_list(F.struct("size", "words")), asc=False).alias("stocks"),
     )
-    none = F.slice("documents", 1, 0)
+    none = F.slice("stocks", 1, 0)
     start = F.struct("gap", none.alias("taken"), none.alias("passed"))
-    picked = F.aggregate("documents", start, consider, finish)
-    return next_in_line.select("pattern", F.inline(picked)).select("pattern", "id")
+    picked = by_pattern.select("pattern", F.inline(F.aggregate("stocks", start, consider, finish)))
+    return picked.groupBy("pattern", "size").agg(F.sum("words").alias("wanted"))
