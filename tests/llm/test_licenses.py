@@ -48,6 +48,38 @@ def test_edited_templates_match_just_when_enough_of_them_is_left(spark):
     assert 50 < sum(map(len, expected)) < 250
 
 
+def test_whole_licenses_and_identifier_lines_are_reported_under_their_own_names(spark):
+    # The holder Acme is made up for the test.
+    terms = """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: 1. Redistributions of source code
+        must retain the above copyright notice, this list of conditions and the following
+        disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution."""
+    third = """3. Neither the name of Acme nor the names of any of its staff may be used to endorse
+        or promote products derived from this software without specific prior written permission."""
+    disclaimer = """This software is provided by Acme "as is" and any express or implied warranties,
+        including, but not limited to, the implied warranties of merchantability and fitness for a
+        particular purpose are disclaimed. In no event shall Acme be liable for any direct,
+        indirect, incidental, special, exemplary, or consequential damages (including, but not
+        limited to, procurement of substitute goods or services; loss of use, data, or profits; or
+        business interruption) however caused and on any theory of liability, whether in contract,
+        strict liability, or tort (including negligence or otherwise) arising in any way out of the
+        use of this software, even if advised of the possibility of such damage."""
+    mit = max((wording for name, wording in NOTICES if name == "MIT"), key=len)
+    cases = {
+        f"{terms} {disclaimer}": ["BSD-2-Clause"],
+        f"{terms} {third} {disclaimer}": ["BSD-3-Clause"],
+        f"{mit} {terms} {disclaimer} {mit}": ["MIT", "BSD-2-Clause", "MIT"],
+        f"{terms} {disclaimer} {terms} {third} {disclaimer}": ["BSD-2-Clause", "BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL-3.0-or-later"],
+        "Every file needs an SPDX-License-Identifier line.": [],
+    }
+    found = in_order(scan_licenses(documents(spark, cases)))
+    assert [[at.license for at in row.licenses] for row in found] == list(cases.values())
+
+
 def test_odd_rows(spark):
     long = "é word " * 150_000 + "Released under the MIT License."
     rows = [*enumerate(WORDLESS), (3, long), *[(None, "CC BY 4.0")] * 2]

@@ -1,7 +1,9 @@
 """The wording by which texts commonly declare their license."""
 
+from importlib.resources import files
+
 # SPDX identifier and wording: one-line declarations, then the notices that the licenses prescribe.
-NOTICES = (
+_DECLARATIONS = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "under the MIT License"),
     ("ISC", "under the ISC License"),
@@ -68,3 +70,19 @@ NOTICES = (
         copy, modify, publish, use, compile, sell, or distribute this software""",
     ),
 )
+
+# Whole licenses, each in a file that is named after its identifier.
+_BODIES = sorted(
+    (file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+    for file in (files("tidecast.llm") / "license_texts").iterdir()
+    if file.name.endswith(".txt")
+)
+
+# Without lines of their own, the two "or later" grants would pass for their "only" relatives.
+_IDENTIFIERS = {name for name, _ in _DECLARATIONS} | {"LGPL-3.0-or-later", "AGPL-3.0-or-later"}
+
+NOTICES = (
+    *_DECLARATIONS,
+    *_BODIES,
+    *((name, f"SPDX-License-Identifier: {name}") for name in sorted(_IDENTIFIERS)),
+)

@@ -25,6 +25,8 @@ _MATCHES = "licenses array<struct<license:string,start:int,end:int,containment:d
 # Every hash function sweeps a chunk's shingles, so a chunk is small enough for the CPU's cache.
 _CHUNK_BYTES = 500_000
 _FILTER_BITS = 16
+# What a passage loses per foreign shingle; one found shingle outweighs the gap of an edited word.
+_GAP_COST = 0.25
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,7 @@ class _Template:
     hashes: np.ndarray
     shingles: frozenset[tuple[str, ...]]
     needed: int
+    positions: dict[tuple[str, ...], list[int]]
 
 
 def bands_needed(similarity: float, band_rows: int, miss_probability: float) -> int:
@@ -73,9 +76,10 @@ def scan_licenses(
     """Add ``licenses``: the (license, start, end, containment) of every notice, in text order.
 
     ``templates`` are pairs of a license name and a wording. Punctuation and the case of A to Z
-    don't count. Of overlapping matches the most complete one stays, then the longest, then the
-    first by name. Null and empty texts have no matches. Every row is scanned whole and on its own,
-    so repeated rows repeat and no rows give no rows. A column ``licenses`` is replaced.
+    don't count. Of overlapping matches the one stays whose found shingles most outnumber its
+    missing ones, then the longest, then the first by name. Null and empty texts have no matches.
+    Every row is scanned whole and on its own, so repeated rows repeat and no rows give no rows. A
+    column ``licenses`` is replaced.
     """
     scales = [_Scale(group, settings) for group in _by_length(_prepare(templates, settings))]
 
@@ -140,10 +144,13 @@ def _prepare(templates: Sequence[tuple[str, str]], settings: LicenseSettings) ->
             raise ValueError(f"The template of {name} is shorter than a shingle")
         if n_words > settings.max_template_words:
             raise ValueError(f"The templates have over {settings.max_template_words} words")
-        shingles = frozenset(_spelled(words, 0, len(words.codes), settings.shingle_words))
+        positions = {}
+        for at, shingle in enumerate(_spelled(words, 0, len(words.codes), settings.shingle_words)):
+            positions.setdefault(shingle, []).append(at)
+        shingles = frozenset(positions)
         hashes = words.shingles(settings.shingle_words)[0].astype(np.uint32)
         needed = max(1, math.ceil(settings.containment * len(shingles) - 1e-9))
-        prepared.append(_Template(name, hashes, shingles, needed))
+        prepared.append(_Template(name, hashes, shingles, needed, positions))
     return prepared
 
 
@@ -173,21 +180,43 @@ def _scan(words: Words, scales: list[_Scale], width: int) -> list[list[_Match]]:
             window = _spelled(words, first, end, width)
             shared = template.shingles.intersection(window)
             if len(shared) >= template.needed:
-                inside = [place for place, shingle in enumerate(window, first) if shingle in shared]
-                places.append((text, inside[0], inside[-1] + width))
-                confirmed.append((text, template.license, len(shared) / len(template.shingles)))
+                found, start, stop = _passage(window, template)
+                places.append((text, first + start, first + stop + width - 1))
+                share, lead = len(shared) / len(template.shingles), 2 * found - len(template.hashes)
+                confirmed.append((text, template.license, share, lead))
 
     matches = [[] for _ in counts]
     starts, ends = words.character_spans(*np.array(places, np.int64).reshape(-1, 3).T)
-    for (text, name, share), start, end in zip(confirmed, starts, ends, strict=True):
-        matches[text].append(_Match(name, int(start), int(end), share))
+    for (text, name, share, lead), start, end in zip(confirmed, starts, ends, strict=True):
+        matches[text].append((lead, _Match(name, int(start), int(end), share)))
     return [_best_apart(found) for found in matches]
 
 
-def _best_apart(matches: list[_Match]) -> list[_Match]:
-    """The best matches that don't overlap, in text order."""
-    kept, taken = [], np.zeros(max((match.end for match in matches), default=0), bool)
-    for match in sorted(matches, key=lambda each: (-each.containment, each.start - each.end, each)):
+def _passage(window: list[tuple[str, ...]], template: _Template) -> tuple[int, int, int]:
+    """How many shingles of a template a window holds in order, and where they start and stop.
+
+    Licenses have phrases in common, so a window's first and last hit may belong to a neighbour. The
+    passage is the best chain of hits in the template's order, where gaps count against a chain.
+    """
+    # Slot n + 1 has the best chain that ends with the template's shingle n; slot 0 begins a chain.
+    scores, chains = np.full(len(template.hashes) + 1, -np.inf), {}
+    best, passage = 0, None
+    for place, shingle in enumerate(window):
+        for at in reversed(template.positions.get(shingle, ())):
+            scores[0], chains[0] = _GAP_COST * place, (0, place)
+            before = int(scores[: at + 1].argmax())
+            score, (found, start) = scores[before] - _GAP_COST * place + 1, chains[before]
+            if (carried := score + _GAP_COST * (place + 1)) > scores[at + 1]:
+                scores[at + 1], chains[at + 1] = carried, (found + 1, start)
+            if score > best:
+                best, passage = score, (found + 1, start, place + 1)
+    return passage
+
+
+def _best_apart(matches: list[tuple[int, _Match]]) -> list[_Match]:
+    """The best matches that don't overlap, in text order. Each comes with its lead in shingles."""
+    kept, taken = [], np.zeros(max((match.end for _, match in matches), default=0), bool)
+    for *_, match in sorted((-lead, each.start - each.end, each) for lead, each in matches):
         if not taken[match.start : match.end].any():
             taken[match.start : match.end] = True
             kept.append(match)
