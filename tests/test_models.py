@@ -196,8 +196,8 @@ def test_limits_of_training_are_refused_or_reported(spark):
     columns = {"row_id": F.col("id"), "series_id": F.col("id") % 2, "y": F.lit(2.0)}
     columns |= dict.fromkeys(FEATURES, F.lit(1.0)) | {"lag_7": F.col("id") % 2 * 1e30}
     rows = spark.range(10).withColumns(columns)
-    with pytest.raises(ValueError, match="n_cohorts"):
-        BoostedTrees.fit(rows, replace(FEW_TREES, max_cohort_rows=4))
+    divided = BoostedTrees.fit(rows, replace(FEW_TREES, max_cohort_rows=4))
+    assert_same_rows(divided.predict(rows).select("prediction"), [(2.0,)] * 10)
     assert_same_rows(BoostedTrees.fit(rows, FEW_TREES).clipped_series(), [(1,)])
 
 

@@ -2,7 +2,8 @@
 
 Boosting is sequential: one model over all rows would take thousands of passes over the data.
 Series are therefore hashed into a set number of cohorts, each cohort's rows are shuffled once to
-one task, and all cohorts train at the same time. A series affects no cohort but its own.
+one task, and all cohorts train at the same time. A series affects no cohort but its own. A cohort
+that is too large for a task is divided, so a larger fleet gets more tasks and not larger ones.
 
 A long series is first split by its recent level into ranges of equal size, as
 if by the top of a tree, and each range joins a cohort of its own. So every row is learned from,
@@ -21,7 +22,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,9 +33,8 @@ from tidecast.models.recursion import forecast_steps, tree_sums
 from tidecast.models.tree_growth import boost
 from tidecast.operators.features import CALENDAR_FEATURES, FEATURES, feature_names, latest_history
 from tidecast.operators.ordering import OrderedGroups, max_as_of
-from tidecast.operators.points import join_series
 from tidecast.operators.skew import HotKeys, shuffle_partitions
-from tidecast.session import as_table, materialize
+from tidecast.session import as_table, broadcast_if_small, materialize
 from tidecast.settings import BoostingSettings
 from tidecast.sources.workspace import Workspace
 
@@ -42,6 +42,8 @@ _FOREST_SCHEMA = f"forest_id bigint, base_score double, nodes {NODES_TYPE}, clip
 _LEVEL = "roll_mean_7"
 # Scaled values are clipped here, so that an overflow in one series cannot spoil a whole cohort.
 _LARGEST_SCALED = 1e12
+# No piece of a series takes more than this share of the rows that one task may hold.
+_PIECE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ class Cohorts:
             series = series.withColumn("first_forest", first).drop("generation")
         self._names = feature_names(regressors)
         self._placed, self._members = _form_cohorts(rows, as_table(series), settings)
-        self._n_tasks = min(_count_cohorts(self._members, settings), 4 * shuffle_partitions(rows))
+        self._n_tasks = _count_tasks(self._members, settings)
 
     @staticmethod
     def layout(settings: BoostingSettings) -> tuple[int, ...]:
@@ -160,11 +162,11 @@ class Cohorts:
         return settings.n_cohorts, settings.piece_rows, settings.max_cohort_rows
 
     def train(self, settings: BoostingSettings) -> BoostedTrees:
-        """Grow one forest per cohort."""
+        """Grow one forest per cohort, or per part of a divided one."""
         names, schema = self._names, StructType.fromDDL(_FOREST_SCHEMA)
         forests = (
             self._placed.select(
-                F.pmod("forest_id", F.lit(self._n_tasks)).cast("int").alias("task"),
+                F.pmod("turn", F.lit(self._n_tasks)).cast("int").alias("task"),
                 "forest_id",
                 "series_id",
                 "row_id",
@@ -175,7 +177,7 @@ class Cohorts:
             .groupBy("task", "forest_id")
             .applyInArrow(_cohort_trainer(names, settings, to_arrow_schema(schema)), schema)
         )
-        members = self._members.drop("n_rows")
+        members = self._members.drop("n_rows", "turn")
         return BoostedTrees(members, materialize(forests), tuple(names), settings)
 
 
@@ -196,38 +198,71 @@ def _measure_series(rows: DataFrame, regressors: Sequence[str]) -> DataFrame:
 def _form_cohorts(
     rows: DataFrame, series: DataFrame, settings: BoostingSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows with their scaling and ``forest_id``, and one member per piece of a series."""
+    """The rows with their scaling, ``forest_id`` and ``turn``, and one member per series piece."""
     n_cohorts = F.lit(settings.n_cohorts)
-    n_pieces = F.least(F.ceil(F.col("n_rows") / settings.piece_rows), n_cohorts)
+    n_pieces = F.greatest(
+        F.least(F.ceil(F.col("n_rows") / settings.piece_rows), n_cohorts),
+        F.ceil(F.col("n_rows") / _largest_piece(settings)),
+    )
     series = series.withColumns({"n_pieces": n_pieces, "piece": F.lit(0)})
-    scaled, is_long = join_series(rows, series), F.col("n_pieces") > 1
+    hot, is_long = HotKeys(rows, ["series_id"]), F.col("n_pieces") > 1
+    scaled = hot.join(rows, broadcast_if_small(series.where(is_long)), ["row_id"])
     pieces = as_table(
-        OrderedGroups(scaled.where(is_long), ["series_id"], [_LEVEL, "row_id"], like=rows)
+        OrderedGroups(scaled, ["series_id"], [_LEVEL, "row_id"], like=rows)
         .running_sum(position=F.lit(1))
         .withColumn("piece", F.floor((F.col("position") - 1) / F.col("n_rows") * F.col("n_pieces")))
     )
     cohort = (F.pmod(F.xxhash64("series_id"), n_cohorts) + F.col("piece")) % n_cohorts
-    forest_id = F.col("first_forest") + cohort
-    placed = pieces.unionByName(scaled.where(~is_long), allowMissingColumns=True)
     from_level = F.when(F.col("piece") > 0, F.min(_LEVEL))
     members = as_table(
         pieces.groupBy(*series.drop("n_rows").columns)
         .agg(from_level.alias("from_level"), F.count("*").alias("n_rows"))
         .unionByName(series.where(~is_long), allowMissingColumns=True)
         .fillna({"from_level": -math.inf})
-        .withColumn("forest_id", forest_id)
-        .drop("n_pieces", "first_forest")
+        .withColumn("forest_id", F.col("first_forest") + cohort)
+        .drop("first_forest")
     )
-    return placed.withColumn("forest_id", forest_id), members
+    members = as_table(_with_turns(_divide_cohorts(members, settings)))
+    piece = ["series_id", "piece"]
+    of_long = pieces.join(members.where(is_long).select(*piece, "forest_id", "turn"), piece)
+    of_short = hot.join(rows, broadcast_if_small(members.where(~is_long)), ["row_id"])
+    return of_long.unionByName(of_short, allowMissingColumns=True), members.drop("n_pieces")
+
+
+def _largest_piece(settings: BoostingSettings) -> int:
+    return math.ceil(_PIECE_SHARE * settings.max_cohort_rows)
 
 
-def _count_cohorts(members: DataFrame, settings: BoostingSettings) -> int:
-    """How many cohorts have rows. Raises ``ValueError`` if one is too large for a task."""
-    sizes = members.groupBy("forest_id").agg(F.sum("n_rows").alias("n_rows"))
-    count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("n_rows"))).first()
-    if largest > settings.max_cohort_rows:
-        raise ValueError(f"A cohort would hold {largest} rows; raise the setting n_cohorts")
-    return max(count, 1)
+def _divide_cohorts(members: DataFrame, settings: BoostingSettings) -> DataFrame:
+    """Deal the members of each oversized cohort into even parts with their own ``forest_id``.
+
+    A member goes where its first row falls, so parts leave room for one piece to reach over.
+    """
+    room = max(settings.max_cohort_rows - _largest_piece(settings), 1)
+    lined_up = OrderedGroups(
+        members.withColumn("draw", F.xxhash64("series_id", "piece")),
+        ["forest_id"],
+        ["draw", "series_id", "piece"],
+    ).running_sum(filled=F.col("n_rows"))
+    part = F.expr(f"(filled - n_rows) * ceil(filled_total / {room}) div filled_total")
+    part = F.when(F.col("filled_total") > settings.max_cohort_rows, part).otherwise(0)
+    forest_id = F.col("forest_id") + settings.n_cohorts * part
+    return lined_up.withColumn("forest_id", forest_id).select(*members.columns)
+
+
+def _with_turns(members: DataFrame) -> DataFrame:
+    """Number the forests from 0 as their ``turn``, largest first, so that tasks get even work."""
+    sizes = members.groupBy("forest_id").agg(F.sum("n_rows").alias("size"))
+    turn = F.row_number().over(Window.orderBy(F.desc("size"), "forest_id")) - 1
+    turns = sizes.select("forest_id", turn.alias("turn"))
+    return members.join(turns, "forest_id").select(*members.columns, "turn")
+
+
+def _count_tasks(members: DataFrame, settings: BoostingSettings) -> int:
+    """A task for every forest, unless there are many small ones, which then share tasks."""
+    n_forests, n_rows = members.agg(F.max("turn") + 1, F.zeroifnull(F.sum("n_rows"))).first()
+    by_size = math.ceil(2 * n_rows / settings.max_cohort_rows)
+    return min(n_forests or 1, max(4 * shuffle_partitions(members), by_size))
 
 
 def _in_scale_units(distance: Column) -> Column:

@@ -63,12 +63,12 @@ class CanarySettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Boosted regression trees. These settings alone define the model, whatever the fleet's size.
+    """Boosted regression trees. Without ``max_depth``, trees end at ``DEEPEST_TREE``.
 
-    Series are hashed into ``n_cohorts`` cohorts that each share a forest; plan one for every
-    100,000 rows or so. A series is cut into a piece for every ``piece_rows`` of its own rows, and
-    its pieces join different cohorts. One task trains a cohort, so a fit in which one would hold
-    more than ``max_cohort_rows`` is refused. Without ``max_depth``, trees end at ``DEEPEST_TREE``.
+    Series are hashed into ``n_cohorts`` cohorts that each share a forest. A series is cut into a
+    piece for every ``piece_rows`` of its own rows, and its pieces join different cohorts. One task
+    trains a forest, so a cohort of more than ``max_cohort_rows`` is divided into parts within that
+    size, each with a forest of its own. Every row is learned from either way.
     """
 
     n_trees: int
@@ -87,8 +87,8 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         if self.max_depth is not None and not 1 <= self.max_depth <= DEEPEST_TREE:
             raise ValueError(f"The depth must be from 1 to {DEEPEST_TREE}, not {self.max_depth}")
-        if min(self.n_trees, self.n_cohorts, self.piece_rows) < 1:
-            raise ValueError("Trees, cohorts and the rows of a piece must be positive in number")
+        if min(self.n_trees, self.n_cohorts, self.piece_rows, self.max_cohort_rows) < 1:
+            raise ValueError("Trees, cohorts and the rows of a piece or cohort must be positive")
 
 
 DEPTHWISE_TREES = BoostingSettings(
