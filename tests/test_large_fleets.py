@@ -50,3 +50,7 @@ def test_no_forest_gets_too_many_rows_and_no_row_is_left_out(spark):
     forests = [row[1] for row in placed.groupBy("forest_id").agg(F.array_agg("row_id")).collect()]
     assert max(map(len, forests)) <= 200
     assert sorted(row_id for forest in forests for row_id in forest) == list(range(6000))
+
+
+def test_leafwise_trees_divide_an_oversized_cohort(spark, fleet):
+    assert_exact_holdout(training.forecast_leafwise_trees(spark, fleet, settings=ROUTINE))
