@@ -54,3 +54,8 @@ def test_no_forest_gets_too_many_rows_and_no_row_is_left_out(spark):
 
 def test_leafwise_trees_divide_an_oversized_cohort(spark, fleet):
     assert_exact_holdout(training.forecast_leafwise_trees(spark, fleet, settings=ROUTINE))
+
+
+def test_trees_with_regressors_divide_an_oversized_cohort(spark, fleet):
+    settings = replace(ROUTINE, regressors=REGRESSORS)
+    assert_exact_holdout(training.forecast_with_regressors(spark, fleet, settings=settings))
