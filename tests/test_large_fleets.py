@@ -59,3 +59,9 @@ def test_leafwise_trees_divide_an_oversized_cohort(spark, fleet):
 def test_trees_with_regressors_divide_an_oversized_cohort(spark, fleet):
     settings = replace(ROUTINE, regressors=REGRESSORS)
     assert_exact_holdout(training.forecast_with_regressors(spark, fleet, settings=settings))
+
+
+def test_a_divided_cohort_serves_requests(spark, fleet):
+    answers = lifecycle.ingest_train_serve(spark, fleet, settings=ROUTINE).collect()
+    assert sorted(row.series_id for row in answers) == list(SERIES)
+    assert all(row.is_new and math.isfinite(row.prediction) for row in answers)
