@@ -65,3 +65,8 @@ def test_a_divided_cohort_serves_requests(spark, fleet):
     answers = lifecycle.ingest_train_serve(spark, fleet, settings=ROUTINE).collect()
     assert sorted(row.series_id for row in answers) == list(SERIES)
     assert all(row.is_new and math.isfinite(row.prediction) for row in answers)
+
+
+def test_every_fold_divides_an_oversized_cohort(spark, fleet):
+    folds = training.learned_rolling_backtest(spark, fleet, settings=ROUTINE)
+    assert_same_rows(folds.select("series_id", "rmse"), EXACT * 3)
