@@ -70,3 +70,8 @@ def test_a_divided_cohort_serves_requests(spark, fleet):
 def test_every_fold_divides_an_oversized_cohort(spark, fleet):
     folds = training.learned_rolling_backtest(spark, fleet, settings=ROUTINE)
     assert_same_rows(folds.select("series_id", "rmse"), EXACT * 3)
+
+
+def test_the_errors_of_a_divided_cohort_are_exported(spark, fleet):
+    samples = lifecycle.retrain_and_export_metrics(spark, fleet, settings=RunSettings(ROUTINE))
+    assert_same_rows(samples.select("series_id", "model_rmse"), EXACT)
