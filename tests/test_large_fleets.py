@@ -75,3 +75,10 @@ def test_every_fold_divides_an_oversized_cohort(spark, fleet):
 def test_the_errors_of_a_divided_cohort_are_exported(spark, fleet):
     samples = lifecycle.retrain_and_export_metrics(spark, fleet, settings=RunSettings(ROUTINE))
     assert_same_rows(samples.select("series_id", "model_rmse"), EXACT)
+
+
+def test_candidates_compete_on_a_divided_cohort(spark, fleet):
+    settings = replace(ROUTINE, candidates=("depthwise_trees", "leafwise_trees"))
+    results = training.train_and_register(spark, fleet, settings=settings)
+    assert_same_rows(results.select("series_id", "rmse"), EXACT * 2)
+    assert results.where("model_version = '1'").count() == len(SERIES)
