@@ -82,3 +82,8 @@ def test_candidates_compete_on_a_divided_cohort(spark, fleet):
     results = training.train_and_register(spark, fleet, settings=settings)
     assert_same_rows(results.select("series_id", "rmse"), EXACT * 2)
     assert results.where("model_version = '1'").count() == len(SERIES)
+
+
+def test_a_run_registers_every_series_of_a_divided_cohort(spark, fleet):
+    summary = training.retrain_run(spark, fleet, settings=RunSettings(ROUTINE))
+    assert_same_rows(summary.where("version = 1").select("series_id", "rmse"), EXACT)
