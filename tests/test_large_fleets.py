@@ -87,3 +87,10 @@ def test_candidates_compete_on_a_divided_cohort(spark, fleet):
 def test_a_run_registers_every_series_of_a_divided_cohort(spark, fleet):
     summary = training.retrain_run(spark, fleet, settings=RunSettings(ROUTINE))
     assert_same_rows(summary.where("version = 1").select("series_id", "rmse"), EXACT)
+
+
+def test_a_divided_cohort_is_saved_and_loaded(spark, fleet, workspace):
+    points = usable_points(read_input(spark, fleet, "series_points"))
+    forecasting.train_final_model(workspace, points, CROWDED["depthwise_trees"])
+    loaded = BoostedTrees.load(workspace).predict(forecasting.upcoming_rows(points))
+    assert_same_rows(loaded.selectExpr("series_id", "prediction - 180 * series_id"), EXACT)
