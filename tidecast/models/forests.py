@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ NODES_TYPE = "array<struct<tree:int,node:int,feature:string,threshold:double,lea
 
 # How many (row, tree) walks advance together; small enough for their arrays to stay in cache.
 _WALKS_AT_ONCE = 100_000
+# About how many nodes are unpacked together, however many forests share an Arrow batch.
+_NODES_AT_ONCE = 200_000
 
 
 class ForestBatch:
@@ -153,9 +156,13 @@ def _score_partition(
         last_forest = forests[-1:]
         if len(forest_of_row):
             rows = batch.drop_columns(["forest"]).filter(~is_forest)
-            used, forest_of_row = np.unique(forest_of_row, return_inverse=True)
-            results = evaluate(ForestBatch(forests.take(used), forest_of_row), rows["inputs"])
-            yield rows.drop_columns(["inputs"]).append_column("result", results)
+            sizes = _integers(pc.list_value_length(forests.field("nodes")), 0)
+            chunk_of_row = (np.cumsum(sizes) // _NODES_AT_ONCE)[forest_of_row]
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(chunk_of_row)) + 1, len(rows)]):
+                used, its_forest = np.unique(forest_of_row[start:end], return_inverse=True)
+                chunk = rows.slice(start, end - start)
+                results = evaluate(ForestBatch(forests.take(used), its_forest), chunk["inputs"])
+                yield chunk.drop_columns(["inputs"]).append_column("result", results)
 
 
 def _integers(values: pa.Array, if_null: int) -> np.ndarray:
