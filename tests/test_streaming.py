@@ -225,3 +225,12 @@ def test_the_loop_follows_event_time_hours_however_they_are_batched(
         answer = champion.predict(features_from_values(posted, "ys")).first()
         by_model[request_id] = answer.prediction
     assert served == pytest.approx(by_model)
+
+
+def test_state_stores_are_closed_with_their_tasks(spark, workspace, feed):
+    events = [{"event_id": 1, "event_time": day(0), "run_id": "nightly", "kind": "artifact"}]
+    for _ in range(2):
+        feed(dashboards.start_run_telemetry, run_events=events)
+    assert spark.conf.get("spark.sql.streaming.stateStore.unloadOnCommit") == "true"
+    states = dashboards.read_dashboard(workspace, "run_states")
+    assert_same_rows(states.select("run_id", "artifacts_created_total"), [("nightly", 1)])

@@ -21,13 +21,16 @@ from tidecast.sources.workspace import Workspace
 REPLAY_BATCHES = 3
 
 # Unless the session says otherwise, state lives on disk and off the heap, only its changes are
-# uploaded after each batch, and the many small stores reserve no space ahead.
+# uploaded after each batch, and the many small stores reserve no space ahead. An open store keeps
+# its recent writes in native memory, so each is closed with its task and has small write buffers.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 # By the name of an input: its rows, and the column that orders their arrival.
