@@ -56,6 +56,14 @@ def tiny_blocks(spark):
     spark.conf.unset(BLOCK_ROWS_SETTING)
 
 
+@pytest.fixture
+def no_auto_broadcast(spark):
+    """Plan joins as for tables that Spark does not know to be small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     """An empty workspace whose path needs escaping wherever it becomes a URI."""

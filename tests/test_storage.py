@@ -227,3 +227,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_some_series_are_read_in_place_and_as_in_a_whole_read(spark, workspace, no_auto_broadcast):
+    points = [(key, day(at), 1.0) for key in range(4) for at in range(3)]
+    store = SeriesStore(workspace).create(literal_rows(spark, points, POINTS))
+    wanted = spark.range(3).toDF("series_id")
+    assert "SortMergeJoin" not in physical_plan(store.read(wanted))
+
+    merge_load(Run(workspace, "one"), store, literal_rows(spark, [(1, day(1), 2.0)], POINTS))
+    replace_load(Run(workspace, "two"), store, literal_rows(spark, [(2, day(2), 3.0)], POINTS))
+    expected = [(0, 1.0)] * 3 + [(1, 1.0), (1, 2.0), (1, 1.0), (2, 3.0)]
+    assert_same_rows(store.read(wanted).select("series_id", "y"), expected)

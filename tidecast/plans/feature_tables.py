@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.features import WARM_UP, build_features, feature_names
-from tidecast.operators.points import in_series_order, join_series, usable_points, with_row_id
-from tidecast.operators.skew import salted_join
-from tidecast.session import materialize
+from tidecast.operators.points import in_series_order, usable_points
+from tidecast.operators.skew import lookup_join
+from tidecast.session import as_table
 from tidecast.sources.series_store import SeriesStore
 from tidecast.sources.workspace import Workspace
 
@@ -43,20 +43,21 @@ class StoreFeatures:
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Redo each series from the earliest point a merge changed, and return the new rows."""
-        cuts = materialize(
+        cuts = as_table(
             changes.where(F.col("change_kind").isin("inserted", "updated"))
             .groupBy("series_id")
             .agg(F.min("ds").alias("cut"))
         )
         from_cut = F.col("ds") >= F.col("cut")
-        touched = join_series(materialize(self._points(cuts)), cuts)
+        touched = lookup_join(as_table(self._points(cuts)), cuts, ["series_id"], ["ds"])
         # With exactly one warm-up before the cut, the first feature row is the one at the cut.
         warm_up = in_series_order(touched.where(~from_cut)).last(WARM_UP).drop("from_end")
-        affected = materialize(warm_up.unionByName(touched.where(from_cut)))
-        fresh = materialize(build_features(affected).drop("row_id"))
-        replaced = salted_join(self._table.read(), cuts, ["series_id"], ["ds"]).where(from_cut)
+        affected = as_table(warm_up.unionByName(touched.where(from_cut)))
+        fresh = as_table(build_features(affected).drop("row_id"))
+        replaced = lookup_join(self._table.read(), cuts, ["series_id"], ["ds"]).where(from_cut)
         self._table.upsert(fresh, deleted=replaced.join(fresh, ["series_id", "ds"], "left_anti"))
         return fresh
 
     def _points(self, series: DataFrame | None = None) -> DataFrame:
-        return usable_points(with_row_id(self._store.read(series)))
+        # Stored timestamps are unique within a series, so no row id has a tie to break.
+        return usable_points(self._store.read(series).withColumn("row_id", F.lit(0)))
