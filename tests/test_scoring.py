@@ -11,12 +11,15 @@ from tests.support import (
     assert_same_rows,
     day,
     expected_table,
+    physical_plan,
     realtime_request,
     records,
     series_rows,
     stump_bundle,
 )
+from tidecast.models.scoring import score_history
 from tidecast.operators.features import FEATURES
+from tidecast.operators.points import usable_points
 from tidecast.plans.serving import UNANSWERED
 from tidecast.queries import serving, sql
 from tidecast.sources.prediction_log import PredictionLog
@@ -162,3 +165,10 @@ def test_posted_features_are_checked_against_the_bundle_of_the_chosen_stage(spar
     )
     expected = [(0, "ok", 12.0), (1, "bad_features", None), (2, "bad_features", None)]
     assert_same_rows(found, [*expected, (3, "rejected", None)])
+
+
+def test_feature_rows_find_their_champion_without_a_shuffle(make_input, no_auto_broadcast):
+    points = usable_points(make_input("series_points", series_rows({1: [5.0] * 29, 2: [5.0] * 29})))
+    scored = score_history(points, make_input("model_bundles", [stump_bundle(1, 1, 0, 10.0)]))
+    assert "SortMergeJoin" not in physical_plan(scored)
+    assert_same_rows(scored.select("series_id", "prediction"), [(1, 11.0)])
