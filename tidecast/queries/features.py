@@ -12,13 +12,15 @@ from tidecast.operators.points import daily_calendar
 from tidecast.plans.feature_tables import StoreFeatures, write_features
 from tidecast.plans.store_updates import merge_load
 from tidecast.queries._common import open_run, open_store, read_points, read_upstream_records
+from tidecast.session import as_table, small_tasks
 from tidecast.sources.inputs import REGRESSORS, read_input
 from tidecast.sources.workspace import Workspace
 
 
 def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each series: points, repeats, gaps, and whether it can be trained and watched."""
-    return splits.profile_series(read_input(spark, data_dir, "series_points"))
+    with small_tasks(spark):
+        return as_table(splits.profile_series(read_input(spark, data_dir, "series_points")))
 
 
 def regularize_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +28,12 @@ _DEFAULT_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -80,6 +88,33 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 500_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+@contextmanager
+def small_tasks(
+    spark: SparkSession, task_bytes: int = 8 * 2**20, partitions: int = 1024
+) -> Iterator[None]:
+    """Give each task of the enclosed jobs about ``task_bytes`` of compressed input at most.
+
+    Grouping narrow rows by an almost unique key takes some thirty times their compressed size in
+    memory. Shuffles start with many ``partitions``, which Spark merges again where they are small.
+    Finer settings of the session stay, and all are restored afterwards.
+    """
+    conf = spark.conf
+    usual = conf.get(_FIRST_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
+    wanted = {name: min(task_bytes, _as_bytes(conf.get(name))) for name in _TASK_SIZES}
+    wanted[_FIRST_PARTITIONS] = max(partitions, int(usual))
+    before = {name: conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """The results of ``work`` on a few independent items, whose Spark jobs share the cluster.
 
@@ -96,3 +131,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | Struc
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
