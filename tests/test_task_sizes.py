@@ -1,8 +1,10 @@
 """Jobs that group by almost unique keys run in small tasks."""
 
 from tests.support import assert_same_rows, series_rows
+from tidecast.plans.ingestion import ingest_source
 from tidecast.queries import features
-from tidecast.session import as_table, small_tasks
+from tidecast.session import as_table, materialize, small_tasks
+from tidecast.settings import SourceSettings
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -31,3 +33,12 @@ def test_series_are_profiled_in_small_tasks(spark, make_data, monkeypatch):
     profile = features.series_readiness(spark, data)
     assert_same_rows(profile.select("n_rows", "n_points", "missing_days"), [(3, 2, 1)])
     assert sizes == [SMALL, SMALL]
+
+
+def test_a_source_query_runs_in_small_tasks(workspace, monkeypatch):
+    sizes, query = [], "SELECT id AS series_id, DATE '2025-01-01' AS ds, 2 AS y FROM range(2)"
+    noted = noting_sizes(materialize, sizes)
+    monkeypatch.setattr("tidecast.operators.normalize.materialize", noted)
+    points = ingest_source(workspace, SourceSettings("table", query=query))
+    assert_same_rows(points.select("series_id", "y"), [(0, 2.0), (1, 2.0)])
+    assert sizes == [SMALL, SMALL]
