@@ -26,8 +26,8 @@ EXACT = [(key, 0.0) for key in SERIES]
 
 @pytest.fixture
 def fleet(make_data):
-    """Straight lines, which have drifted and which any forest predicts exactly."""
-    rows = series_rows({key: [float(key * at) for at in range(180)] for key in SERIES})
+    """Parallel lines, which have drifted and which any forest predicts exactly."""
+    rows = series_rows({key: [1000.0 * key + at for at in range(180)] for key in SERIES})
     return make_data(
         series_points=[row | {"price": 2.0, "promo": 0} for row in rows],
         predict_requests=[realtime_request(key, key, 181) for key in SERIES],
@@ -93,4 +93,4 @@ def test_a_divided_cohort_is_saved_and_loaded(spark, fleet, workspace):
     points = usable_points(read_input(spark, fleet, "series_points"))
     forecasting.train_final_model(workspace, points, CROWDED["depthwise_trees"])
     loaded = BoostedTrees.load(workspace).predict(forecasting.upcoming_rows(points))
-    assert_same_rows(loaded.selectExpr("series_id", "prediction - 180 * series_id"), EXACT)
+    assert_same_rows(loaded.selectExpr("series_id", "prediction - 180 - 1000 * series_id"), EXACT)
