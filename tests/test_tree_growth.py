@@ -1,6 +1,7 @@
 """The shortcuts for small and for large cohorts grow the trees that the plain way does."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -18,6 +19,11 @@ def grown(n_rows, settings):
     return sorted(nodes)
 
 
+def watching(method):
+    original = getattr(tree_growth._Grower, method)
+    return patch.object(tree_growth._Grower, method, autospec=True, side_effect=original)
+
+
 @pytest.mark.parametrize("n_rows", [1, 25, 3000])
 def test_growing_by_level_gives_the_very_same_trees(monkeypatch, n_rows):
     by_level = grown(n_rows, DEPTHWISE_TREES)
@@ -29,3 +35,15 @@ def test_bundled_inputs_give_the_same_trees(monkeypatch):
     plain = grown(20_000, LEAFWISE_TREES)
     monkeypatch.setattr(tree_growth, "_LARGE_COHORT", 0)
     assert_same_rows(grown(20_000, LEAFWISE_TREES), plain)
+
+
+@pytest.mark.parametrize(
+    ("changes", "n_counted"), [({}, 1), ({"row_share": 0.9}, 8), ({"max_depth": 3}, 8)]
+)
+def test_a_root_is_counted_only_if_the_tree_before_cannot_tell_it(monkeypatch, changes, n_counted):
+    settings = replace(LEAFWISE_TREES, **changes)
+    plain = grown(20_000, settings)
+    monkeypatch.setattr(tree_growth, "_LARGE_COHORT", 0)
+    with watching("_root_histogram") as counted:
+        assert_same_rows(grown(20_000, settings), plain)
+    assert counted.call_count == n_counted

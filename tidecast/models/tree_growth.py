@@ -28,6 +28,8 @@ _LARGE_COHORT = 100_000
 _BUNDLE_CODES = 2048
 # A mask takes a bit for every row of the cohort, so it suits only trees of up to this many leaves.
 _MASKED_LEAVES = 256
+# A root that is derived from the tree before is counted anew this often, lest rounding builds up.
+_RECOUNT_EVERY = 16
 
 
 class Node(NamedTuple):
@@ -195,6 +197,7 @@ class _Grower:
         has_few_leaves = (settings.max_leaves or self._last_level) <= _MASKED_LEAVES
         is_masked = has_few_leaves and len(inputs) > _SMALL_COHORT
         self._rows = (_RowMasks if is_masked else _RowLists)(cells_by_input)
+        self._next_root: np.ndarray | None = None
 
     def grow(self, tree: int) -> Iterator[Node]:
         """Grow one tree on a sample of the rows and inputs.
@@ -217,7 +220,8 @@ class _Grower:
     ) -> Iterator[Node]:
         """Split one leaf at a time, the most rewarding first."""
         settings, rows = self._settings, self._rows.root(is_sampled)
-        leaves = [self._assess(1, rows, self._root_histogram(is_sampled), min_rows)]
+        root = self._root_histogram(is_sampled) if self._next_root is None else self._next_root
+        leaves = [self._assess(1, rows, root, min_rows)]
         while leaves[0].loss_change < -_MIN_GAIN and len(leaves) != settings.max_leaves:
             parent = heapq.heappop(leaves)
             cell = parent.best_cell
@@ -226,6 +230,9 @@ class _Grower:
                 heapq.heappush(leaves, child)
         values = [self._value(leaf.total) for leaf in leaves]
         self._residual -= np.take(values, self._rows.leaf_of_row(leaves))
+        self._next_root = None
+        if self._bundles is not None and settings.row_share == 1 and (tree + 1) % _RECOUNT_EVERY:
+            self._next_root = _root_after(root, leaves, values)
         for leaf, value in zip(leaves, values, strict=True):
             yield Node(tree, leaf.number, leaf=value)
 
@@ -337,6 +344,13 @@ class _Grower:
         ]
 
 
+def _root_after(root: np.ndarray, leaves: list[_Leaf], values: list[float]) -> np.ndarray | None:
+    """The histogram of a tree's rows less their leaves' ``values``, if every leaf was counted."""
+    if any(leaf.histogram is None for leaf in leaves):
+        return None
+    return root - sum(v * leaf.histogram.imag for v, leaf in zip(values, leaves, strict=True))
+
+
 def _leaves(tree: int, numbers: np.ndarray, values: np.ndarray) -> Iterator[Node]:
     for number, value in zip(numbers.tolist(), values.tolist(), strict=True):
         yield Node(tree, number, leaf=value)
