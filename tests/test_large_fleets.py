@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, realtime_request, series_rows
+from tidecast.models import boosting
 from tidecast.models.boosting import BoostedTrees, Cohorts
+from tidecast.models.evaluation import Holdout
 from tidecast.operators.features import FEATURES
 from tidecast.operators.points import usable_points
 from tidecast.plans import forecasting
 from tidecast.queries import lifecycle, training
+from tidecast.session import materialize
 from tidecast.settings import DEPTHWISE_TREES, MODELS, RunSettings, TrainingSettings
 from tidecast.sources.inputs import REGRESSORS, read_input
 
@@ -34,6 +37,26 @@ def fleet(make_data):
     )
 
 
+@pytest.fixture
+def waves(make_input):
+    rows = series_rows({key: [key * math.sin(at) + at % 7 for at in range(120)] for key in SERIES})
+    return usable_points(make_input("series_points", rows))
+
+
+@pytest.fixture
+def training_plans(monkeypatch):
+    """The physical plans of the jobs that grow forests."""
+    plans = []
+
+    def noting(rows):
+        if "nodes" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(boosting, "materialize", noting)
+    return plans
+
+
 def assert_exact_holdout(predictions):
     assert_same_rows(predictions.selectExpr("series_id", "prediction - y"), EXACT * 14)
 
@@ -94,3 +117,13 @@ def test_a_divided_cohort_is_saved_and_loaded(spark, fleet, workspace):
     forecasting.train_final_model(workspace, points, CROWDED["depthwise_trees"])
     loaded = BoostedTrees.load(workspace).predict(forecasting.upcoming_rows(points))
     assert_same_rows(loaded.selectExpr("series_id", "prediction - 180 - 1000 * series_id"), EXACT)
+
+
+def test_tree_candidates_share_a_shuffle_but_not_their_forests(waves, training_plans):
+    holdout, names = Holdout(waves), ["leafwise_trees", "depthwise_trees"]
+    together = holdout.evaluate_all({name: CROWDED[name] for name in names})
+    assert len(training_plans) == 1
+    for name in names:
+        alone = holdout.evaluate(CROWDED[name])
+        assert together[name].model.settings == CROWDED[name]
+        assert_same_rows(together[name].predictions, alone.predictions)
