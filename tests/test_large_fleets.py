@@ -127,3 +127,10 @@ def test_tree_candidates_share_a_shuffle_but_not_their_forests(waves, training_p
         alone = holdout.evaluate(CROWDED[name])
         assert together[name].model.settings == CROWDED[name]
         assert_same_rows(together[name].predictions, alone.predictions)
+
+
+def test_a_fold_shuffles_its_rows_once_and_unscaled(waves, training_plans):
+    Holdout(waves, min_points=71).evaluate(CROWDED["depthwise_trees"], fold_no=3)
+    after_shuffle, shuffle = training_plans[0].split("Exchange ", 1)
+    assert shuffle.startswith("shufflepartitionidpassthrough")
+    assert " AS inputs#" in after_shuffle
