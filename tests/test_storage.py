@@ -6,11 +6,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, ingest_request, physical_plan
+from tidecast.operators.upserts import apply_writes, load_writes
 from tidecast.plans.store_updates import (
     VOIDED_REQUESTS,
     apply_requests,
@@ -19,7 +21,7 @@ from tidecast.plans.store_updates import (
     replace_load,
 )
 from tidecast.session import as_table, literal_rows, shared_folder, side_by_side
-from tidecast.sources import tables
+from tidecast.sources import series_store, tables
 from tidecast.sources.files import safe_name
 from tidecast.sources.lock import exclusive
 from tidecast.sources.prediction_log import PredictionLog
@@ -239,3 +241,13 @@ def test_some_series_are_read_in_place_and_as_in_a_whole_read(spark, workspace,
     replace_load(Run(workspace, "two"), store, literal_rows(spark, [(2, day(2), 3.0)], POINTS))
     expected = [(0, 1.0)] * 3 + [(1, 1.0), (1, 2.0), (1, 1.0), (2, 3.0)]
     assert_same_rows(store.read(wanted).select("series_id", "y"), expected)
+
+
+def test_a_whole_read_joins_only_the_points_that_writes_can_reach(spark, workspace):
+    stored = [(key, day(at), 1.0) for key in (1, 2) for at in range(5)]
+    store = SeriesStore(workspace).create(literal_rows(spark, stored, POINTS))
+    corrected = (2, day(4), 2.0)
+    store.write(load_writes(literal_rows(spark, [corrected], POINTS), F.lit("2030-01-01")))
+    with patch.object(series_store, "apply_writes", wraps=apply_writes) as applied:
+        assert_same_rows(store.read().select("series_id", "ds", "y"), [*stored[:-1], corrected])
+    assert applied.call_args.args[0].count() == 1
