@@ -2,9 +2,12 @@
 
 from tests.support import assert_same_rows, series_rows
 from tidecast.plans.ingestion import ingest_source
+from tidecast.plans.retraining import _snapshot_task
 from tidecast.queries import features
 from tidecast.session import as_table, materialize, small_tasks
-from tidecast.settings import SourceSettings
+from tidecast.settings import RunSettings, SourceSettings
+from tidecast.sources.runs import Run
+from tidecast.sources.tables import Table
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 SHUFFLE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -42,3 +45,19 @@ def test_a_source_query_runs_in_small_tasks(workspace, monkeypatch):
     points = ingest_source(workspace, SourceSettings("table", query=query))
     assert_same_rows(points.select("series_id", "y"), [(0, 2.0), (1, 2.0)])
     assert sizes == [SMALL, SMALL]
+
+
+def test_a_snapshot_is_taken_in_small_tasks(workspace, make_input, monkeypatch):
+    sizes, overwrite = {}, Table.overwrite
+
+    def noted(table, rows):
+        sizes[table.path] = [table.spark.conf.get(name) for name in (SCAN, SHUFFLE)]
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", noted)
+    run, rows = Run(workspace), series_rows({1: [1.0, None, 3.0], 2: [None]})
+    rows = make_input("series_points", [rows[0] | {"row_id": 10**9, "y": 9.0}, *rows])
+    series, snapshot = _snapshot_task(run, rows, RunSettings())
+    assert_same_rows(series, [(1, 2), (2, 0)])
+    assert_same_rows(snapshot.select("y"), [(1.0,), (3.0,)])
+    assert sizes[run.folder.path("snapshot")] == [SMALL, SMALL]
