@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, realtime_request, series_rows
+from tests.support import assert_same_rows, physical_plan, realtime_request, series_rows
 from tidecast.models import boosting
 from tidecast.models.boosting import BoostedTrees, Cohorts
 from tidecast.models.evaluation import Holdout
@@ -119,6 +119,15 @@ def test_a_divided_cohort_is_saved_and_loaded(spark, fleet, workspace):
     assert_same_rows(loaded.selectExpr("series_id", "prediction - 180 - 1000 * series_id"), EXACT)
 
 
+def test_saved_forests_are_shuffled_only_to_meet_their_rows(waves, workspace, no_auto_broadcast):
+    fresh = forecasting.train_final_model(workspace, waves, CROWDED["depthwise_trees"])
+    upcoming = forecasting.upcoming_rows(waves)
+    loaded = BoostedTrees.load(workspace).predict(upcoming)
+    assert "SortMergeJoin" not in physical_plan(loaded)
+    assert loaded.count() == len(SERIES)
+    assert_same_rows(loaded, fresh.predict(upcoming))
+
+
 def test_tree_candidates_share_a_shuffle_but_not_their_forests(waves, training_plans):
     holdout, names = Holdout(waves), ["leafwise_trees", "depthwise_trees"]
     together = holdout.evaluate_all({name: CROWDED[name] for name in names})

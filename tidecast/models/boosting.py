@@ -34,7 +34,7 @@ from tidecast.models.tree_growth import boost
 from tidecast.operators.features import CALENDAR_FEATURES, FEATURES, feature_names, latest_history
 from tidecast.operators.ordering import OrderedGroups, max_as_of
 from tidecast.operators.skew import HotKeys, lookup_join, shuffle_partitions
-from tidecast.session import as_table, materialize
+from tidecast.session import as_table, broadcast_if_small, materialize
 from tidecast.settings import BoostingSettings
 from tidecast.sources.workspace import Workspace
 
@@ -99,8 +99,7 @@ class BoostedTrees:
             .withColumn("inputs", _scaled_inputs(self.feature_cols))
             .select(*rows.drop(*FEATURES).columns, "_row", "forest_id", "scale", _LEVEL, "inputs")
         )
-        forests = self.forests.join(routed.select("forest_id").distinct(), "forest_id", "left_semi")
-        forests = forests.withColumn("input_names", F.lit(list(self.feature_cols)))
+        forests = self._forests_of(routed).withColumn("input_names", F.lit(list(self.feature_cols)))
         hot = HotKeys(routed, ["forest_id"])
         return (
             apply_forests(routed, forests, "forest_id", hot=hot, spread_by=["_row"])
@@ -113,7 +112,7 @@ class BoostedTrees:
         members, forests = self.members, self.forests
         if series is not None:
             members = members.join(series, "series_id", "left_semi")
-            forests = forests.join(members, "forest_id", "left_semi")
+            forests = self._forests_of(members)
         folder.table("members").overwrite(members)
         folder.table("forests").overwrite(forests)
         described = {"feature_cols": self.feature_cols, "frequency": self.frequency}
@@ -131,6 +130,11 @@ class BoostedTrees:
             described["frequency"],
         )
 
+    def _forests_of(self, rows: DataFrame) -> DataFrame:
+        """The forests that ``rows`` name, picked where they lie, since each takes megabytes."""
+        used = broadcast_if_small(rows.select("forest_id").distinct())
+        return self.forests.join(used, "forest_id", "left_semi")
+
 
 class Cohorts:
     """Feature rows, scaled and dealt into cohorts, for all models with the same ``layout``.
